@@ -1,0 +1,83 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+They run in Python workers, one key at a time, and keep only a few scalars
+of state per key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+
+DELIVERY_COLUMNS = [
+    "update_id",
+    "player_id",
+    "updated_at",
+    "club",
+    "position",
+    "overall",
+    "value",
+    "wage",
+    "received_at",
+]
+
+
+def first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Pass an update on once: its earliest delivery in the first micro-batch
+    that holds it. Later redeliveries find the key's state and emit nothing."""
+    rows = pd.concat(list(batches), ignore_index=True)
+    if state.exists or rows.empty:
+        return
+    state.update((True,))
+    earliest = rows.sort_values("received_at", kind="stable").head(1)
+    yield earliest[DELIVERY_COLUMNS]
+
+
+TRANSITION_COLUMNS = [
+    "player_id",
+    "had_update",
+    "old_club",
+    "old_position",
+    "old_wage",
+    "new_club",
+    "new_position",
+    "new_wage",
+]
+
+
+def player_transition(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Track a player's effective update (greatest updated_at, then
+    update_id) and emit (old, new) when a micro-batch changes it. Late
+    updates older than the stored one and redeliveries emit nothing."""
+    rows = pd.concat(list(batches), ignore_index=True)
+    if rows.empty:
+        return
+    best = rows.sort_values(["updated_us", "update_id"], kind="stable").iloc[-1]
+    candidate = (int(best["updated_us"]), int(best["update_id"]))
+    had = state.exists
+    if had:
+        old = state.get
+        if (old[0], old[1]) >= candidate:
+            return
+        old_club, old_position, old_wage = old[2], old[3], old[4]
+    else:
+        old_club = old_position = old_wage = None
+    new = (candidate[0], candidate[1], _text(best["club"]), _text(best["position"]), _text(best["wage"]))
+    state.update(new)
+    yield pd.DataFrame(
+        {
+            "player_id": [int(key[0])],
+            "had_update": [had],
+            "old_club": [old_club],
+            "old_position": [old_position],
+            "old_wage": [old_wage],
+            "new_club": [new[2]],
+            "new_position": [new[3]],
+            "new_wage": [new[4]],
+        }
+    )
+
+
+def _text(v):
+    return None if v is None or (isinstance(v, float) and pd.isna(v)) else str(v)
