@@ -63,24 +63,28 @@ def snake_case(name: Column) -> Column:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: the raw first line, its normalized text, its field
-    names, and for every player column the 1-based field index that holds it
-    (0 when the file lacks the column)."""
-    first = lines.groupBy("file_name").agg(
-        F.min_by(F.struct("line_number", "line"), F.col("line_number")).alias("_h")
-    )
-    text = normalized_text(F.col("_h.line"))
+    """One row per file: the raw first line (line_number 1, a filter the
+    Parquet scan applies), its normalized text, its field names, the integer
+    type each field must hold (null for text fields), and for every player
+    column the 1-based field index that holds it (0 when the file lacks it)."""
+    first = lines.where(F.col("line_number") == F.lit(1))
+    text = normalized_text(F.col("line"))
     names = F.transform(split_fields(text), lambda n: F.coalesce(n, F.lit("")))
     out = first.select(
         "file_name",
-        F.col("_h.line_number").alias("header_line_number"),
-        F.col("_h.line").alias("header_raw"),
+        F.col("line_number").alias("header_line_number"),
+        F.col("line").alias("header_raw"),
         text.alias("header_text"),
         names.alias("header_names"),
-    ).withColumn("header_fields", F.size("header_names"))
-    snake = F.transform(F.col("header_names"), snake_case)
-    return out.select(
-        "*", *[F.array_position(snake, c).cast("int").alias(f"_i_{c}") for c, _ in PLAYER_COLUMNS]
+    ).withColumns(
+        {"header_fields": F.size("header_names"), "_snake": F.transform(F.col("header_names"), snake_case)}
+    )
+    keep = [f"`{c}`" for c in out.columns if c != "_snake"]
+    type_map = ", ".join(f"'{c}', '{t}'" for c, t in PLAYER_COLUMNS if t in ("int", "bigint"))
+    return out.selectExpr(
+        *keep,
+        f"transform(_snake, n -> element_at(map({type_map}), n)) AS header_int_types",
+        *[f"cast(array_position(_snake, '{c}') as int) as _i_{c}" for c, _ in PLAYER_COLUMNS],
     )
 
 
@@ -104,40 +108,44 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.col("_text").rlike(LINE_GRAMMAR).alias("_well_formed"),
         split_fields(F.col("_text")).alias("_fields"),
     )
-    values = {
-        c: F.when(F.col(f"_i_{c}") > 0, F.try_element_at(F.col("_fields"), F.col(f"_i_{c}")))
-        for c, _ in PLAYER_COLUMNS
-    }
-    types = dict(PLAYER_COLUMNS)
-    integers_ok = F.lit(True)
-    for c in INTEGER_COLUMNS:
-        v = values[c]
-        integers_ok = integers_ok & (v.isNull() | _is_integer(v, types[c]))
-    id_ok = values["player_id"].isNotNull()
-    count_ok = F.col("_well_formed") & (F.size("_fields") == F.col("header_fields"))
-    kind = (
-        F.when(F.col("_text") == F.lit(""), F.lit("blank"))
-        .when(F.col("_text") == F.col("header_text"), F.lit("header"))
-        .when(count_ok & id_ok & integers_ok, F.lit("valid"))
-        .otherwise(F.lit("bad"))
+    # The per-column projections are written as SQL expressions: one
+    # selectExpr call instead of hundreds of Column calls from Python. The
+    # checks walk the field array once (zip_with against the header's
+    # integer types), so the split is not repeated per column when Spark
+    # pushes the validity filter below this projection.
+    checked = with_fields.selectExpr(
+        "*",
+        "_well_formed AND size(_fields) = header_fields AS _count_ok",
+        f"""forall(zip_with(_fields, header_int_types, (v, t) -> t IS NULL OR v IS NULL
+            OR (v RLIKE '{INTEGER_TEXT}' AND CASE t WHEN 'int' THEN try_cast(v AS int) IS NOT NULL
+                ELSE try_cast(v AS bigint) IS NOT NULL END)), ok -> ok) AS _ints_ok""",
+        "_i_player_id > 0 AND try_element_at(_fields, _i_player_id) IS NOT NULL AS _id_ok",
+    ).selectExpr(
+        "*",
+        "CASE WHEN _text = '' THEN 'blank' WHEN _text = header_text THEN 'header' "
+        "WHEN _count_ok AND _id_ok AND _ints_ok THEN 'valid' ELSE 'bad' END AS kind",
     )
-    reason = F.when(kind == F.lit("bad"), F.when(count_ok, F.lit("bad_integer")).otherwise(F.lit("field_count")))
     typed = [
-        (values[c].try_cast(t) if t in ("int", "bigint") else values[c]).alias(c) for c, t in PLAYER_COLUMNS
+        f"CASE WHEN _i_{c} > 0 THEN {_typed_field(c, t)} END AS {c}" for c, t in PLAYER_COLUMNS
     ]
-    return with_fields.select(
+    return checked.selectExpr(
         "file_name",
         "line_number",
         "line",
         "header_fields",
-        F.col("_fields").alias("fields"),
-        F.col("_well_formed").alias("well_formed"),
-        kind.alias("kind"),
-        reason.alias("reason"),
+        "_fields AS fields",
+        "_well_formed AS well_formed",
+        "kind",
+        "CASE WHEN kind = 'bad' THEN CASE WHEN _count_ok THEN 'bad_integer' ELSE 'field_count' END END AS reason",
         *typed,
     )
 
 
+def _typed_field(name: str, sql_type: str) -> str:
+    value = f"try_element_at(_fields, _i_{name})"
+    return f"try_cast({value} AS {sql_type})" if sql_type in ("int", "bigint") else value
+
+
 def typed_players(classified: DataFrame) -> DataFrame:
     """The valid lines as typed player rows, in player table column order."""
     return classified.where(F.col("kind") == F.lit("valid")).select(*[c for c, _ in PLAYER_COLUMNS])
