@@ -87,23 +87,45 @@ def best_assignment_total(slots: list, edges: Iterable[tuple]) -> int | None:
     return total
 
 
-def solve_club_lineups(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """applyInPandas body: one (formation, club) group of pruned candidates in,
-    at most one (formation, club, slots, total_overall) row out."""
-    for pdf in groups:
-        if pdf.empty:
-            continue
-        slots = sorted(set(pdf["formation_slots"].iloc[0]))
+def _solve_groups(pdf: pd.DataFrame) -> pd.DataFrame:
+    out = {"formation": [], "club": [], "slots": [], "total_overall": []}
+    for (formation, club), group in pdf.groupby(["formation", "club"], sort=False):
+        slots = sorted(set(group["formation_slots"].iloc[0]))
         total = best_assignment_total(
-            slots, zip(pdf["slot"], pdf["player_id"], pdf["score"].astype("int64"))
+            slots, zip(group["slot"], group["player_id"], group["score"].astype("int64"))
         )
         if total is None:
             continue
-        yield pd.DataFrame(
-            {
-                "formation": [pdf["formation"].iloc[0]],
-                "club": [pdf["club"].iloc[0]],
-                "slots": [len(slots)],
-                "total_overall": [int(total)],
-            }
-        )
+        out["formation"].append(formation)
+        out["club"].append(club)
+        out["slots"].append(len(slots))
+        out["total_overall"].append(int(total))
+    return pd.DataFrame(
+        {
+            "formation": pd.Series(out["formation"], dtype=object),
+            "club": pd.Series(out["club"], dtype=object),
+            "slots": pd.Series(out["slots"], dtype="int64"),
+            "total_overall": pd.Series(out["total_overall"], dtype="int64"),
+        }
+    )
+
+
+def solve_club_lineups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """mapInPandas body over a partition sorted by (formation, club): each
+    (formation, club) group of pruned candidates gives at most one
+    (formation, club, slots, total_overall) row. A group that continues into
+    the next Arrow batch is carried over, so groups are never split and only
+    one batch plus one group is held in memory."""
+    carry = None
+    for pdf in batches:
+        if carry is not None and not carry.empty:
+            pdf = pd.concat([carry, pdf], ignore_index=True)
+        if pdf.empty:
+            continue
+        last = (pdf["formation"] == pdf["formation"].iloc[-1]) & (pdf["club"] == pdf["club"].iloc[-1])
+        carry = pdf[last]
+        done = pdf[~last]
+        if not done.empty:
+            yield _solve_groups(done)
+    if carry is not None and not carry.empty:
+        yield _solve_groups(carry)

@@ -114,7 +114,8 @@ def distinct_player_lineups(
     one of its top candidates would be unused, since the other slots seat at
     most ``slots - 1`` of them, and swapping it in does not lower the total.)
     So each (formation, club) group reaches the per-club solver with at most
-    slots x slots rows, however large the club is. ``max_slots`` is the
+    slots x slots rows, however large the club is; partitions clustered and
+    sorted by (formation, club) are solved one Arrow batch at a time. ``max_slots`` is the
     largest slot count of any formation; it is read from the slot table when
     not given.
     """
@@ -132,9 +133,14 @@ def distinct_player_lineups(
         F.collect_set("slot").alias("formation_slots"), F.count_distinct("slot").alias("slots")
     )
     grouped = pruned.join(F.broadcast(slot_lists), "formation").where(F.col("_rn") <= F.col("slots"))
-    return grouped.select(
-        "formation", "club", "slot", "player_id", "score", "formation_slots"
-    ).groupBy("formation", "club").applyInPandas(
+    # Cluster each (formation, club) group in one partition, sorted, and
+    # solve a whole partition per Python call instead of one call per club.
+    clustered = (
+        grouped.select("formation", "club", "slot", "player_id", "score", "formation_slots")
+        .repartition("formation", "club")
+        .sortWithinPartitions("formation", "club")
+    )
+    return clustered.mapInPandas(
         solve_club_lineups,
         schema="formation string, club string, slots bigint, total_overall bigint",
     )

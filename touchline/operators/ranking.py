@@ -64,17 +64,18 @@ def competition_rank(
     rank_col: str,
     partition_by: Sequence[str] = (),
     descending: bool = True,
-    buckets: int = 64,
+    buckets: int = 32,
 ) -> DataFrame:
     """Add ``rank_col``: 1 plus the number of rows of the same partition with a
     strictly better ``value`` (greater when ``descending``). Null values rank
     after all others, tied among themselves.
 
-    The ranks are computed on the distinct values. These are cut into
-    ``buckets`` ranges at approximate quantiles; each range is ranked by its
-    own window task, and a small prefix sum over the per-range counts gives
-    each range its offset. Equal values always fall in the same range, so the
-    ranks are exact; only the balance of the ranges is approximate.
+    No window sorts a whole partition in one task. Approximate quantiles cut
+    the values into ``buckets`` ranges; each range is ranked by its own window
+    task, and a prefix sum over the per-range row counts (one small row per
+    range) gives each range its offset. Equal values always fall in the same
+    range, so the ranks are exact; only the balance of the ranges is
+    approximate.
     """
     keys = list(partition_by)
     base = df
@@ -82,59 +83,64 @@ def competition_rank(
         base = df.withColumn("_rank_group", F.lit(0))
         keys = ["_rank_group"]
     v = F.col(value)
-    distinct = (
-        base.where(v.isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
     fractions = [i / buckets for i in range(1, buckets)]
-    bounds = distinct.groupBy(*keys).agg(
+    stats = base.groupBy(*keys).agg(
         F.percentile_approx(value, fractions, 1000).alias("_bounds"),
-        F.sum("_n").alias("_total"),
+        F.count(value).alias("_total"),
     )
     if descending:
-        bucket = F.size(F.filter(F.col("_bounds"), lambda b: b > v))
+        in_range = F.size(F.filter(F.col("_bounds"), lambda b: b > v))
         order = v.desc()
     else:
-        bucket = F.size(F.filter(F.col("_bounds"), lambda b: b < v))
+        in_range = F.size(F.filter(F.col("_bounds"), lambda b: b < v))
         order = v.asc()
-    bucketed = distinct.join(bounds.select(*keys, "_bounds"), keys).select(
-        *keys, value, "_n", bucket.alias("_b")
+    # Nulls go to a range after the last one, so they never shift an offset.
+    bucketed = base.join(stats, keys).withColumn(
+        "_b", F.when(v.isNull(), F.lit(buckets)).otherwise(in_range)
     )
-    earlier = Window.unboundedPreceding
+    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         bucketed.groupBy(*keys, "_b")
-        .agg(F.sum("_n").alias("_bn"))
-        .withColumn(
-            "_off",
-            F.coalesce(
-                F.sum("_bn").over(Window.partitionBy(*keys).orderBy("_b").rowsBetween(earlier, -1)),
-                F.lit(0),
-            ),
-        )
+        .agg(F.count(F.lit(1)).alias("_bn"))
+        .withColumn("_off", F.coalesce(F.sum("_bn").over(earlier), F.lit(0)))
         .drop("_bn")
     )
-    ranked = (
-        bucketed.withColumn(
-            "_before",
-            F.coalesce(
-                F.sum("_n").over(Window.partitionBy(*keys, "_b").orderBy(order).rowsBetween(earlier, -1)),
-                F.lit(0),
-            ),
-        )
-        .join(offsets, keys + ["_b"])
-        .select(*keys, value, (F.lit(1) + F.col("_off") + F.col("_before")).alias("_r"))
-    )
-    totals = bounds.select(*keys, "_total")
-    out = (
-        base.join(ranked, keys + [value], "left")
-        .join(totals, keys, "left")
-        .withColumn(
-            rank_col,
-            F.coalesce(F.col("_r"), F.lit(1) + F.coalesce(F.col("_total"), F.lit(0))).cast("int"),
-        )
-        .drop("_r", "_total")
+    local = bucketed.withColumn("_local", F.rank().over(Window.partitionBy(*keys, "_b").orderBy(order)))
+    out = local.join(offsets, keys + ["_b"]).withColumn(
+        rank_col,
+        F.when(v.isNull(), F.lit(1) + F.col("_total")).otherwise(F.col("_off") + F.col("_local")).cast("int"),
     )
+    out = out.drop("_bounds", "_total", "_b", "_off", "_local")
     if "_rank_group" in out.columns:
         out = out.drop("_rank_group")
     return out
+
+
+def competition_ranks(
+    df: DataFrame,
+    key: Sequence[str],
+    ranks: dict[str, str],
+    descending: bool = True,
+) -> DataFrame:
+    """Competition ranks of several metrics of one table in a single ranking
+    pass: the metrics are unpivoted to (key, metric, value), ranked within
+    each metric by ``competition_rank``, and folded back to one row per
+    ``key`` with a column per rank. ``ranks`` maps metric column to rank
+    column; ``key`` must identify the rows of ``df``."""
+    keys = list(key)
+    long = df.select(
+        *keys,
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(metric).alias("_metric"), F.col(metric).cast("double").alias("_value"))
+                    for metric in ranks
+                ]
+            )
+        ).alias("_m"),
+    ).select(*keys, "_m._metric", "_m._value")
+    ranked = competition_rank(long, "_value", "_rank", partition_by=["_metric"], descending=descending)
+    folded = ranked.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("_metric") == F.lit(metric), F.col("_rank"))).alias(col) for metric, col in ranks.items()]
+    )
+    return df.join(folded, keys)

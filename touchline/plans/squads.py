@@ -15,7 +15,7 @@ from touchline.functions.dates import parse_join_date
 from touchline.functions.money import money_euros_exact, money_magnitude_exact
 from touchline.operators.cleaning import cleaned_players
 from touchline.operators.profiles import attribute_means, rank_attributes
-from touchline.operators.ranking import best_row_per_group, competition_rank
+from touchline.operators.ranking import best_row_per_group, competition_ranks
 from touchline.schema import SKILLS
 from touchline.sources.tables import read_players
 
@@ -32,9 +32,11 @@ def club_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(money_magnitude_exact("value")).cast("double").alias("total_value"),
         F.sum(money_magnitude_exact("wage")).cast("double").alias("total_wage"),
     )
-    ranked = competition_rank(totals, "head_count", "head_count_rank")
-    ranked = competition_rank(ranked, "total_value", "value_rank")
-    ranked = competition_rank(ranked, "total_wage", "wage_rank")
+    ranked = competition_ranks(
+        totals,
+        ["club"],
+        {"head_count": "head_count_rank", "total_value": "value_rank", "total_wage": "wage_rank"},
+    )
     return ranked.select(
         "club", "head_count", "total_value", "total_wage", "head_count_rank", "value_rank", "wage_rank"
     )
@@ -46,8 +48,7 @@ def position_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("player_id").alias("head_count"),
         F.avg(money_magnitude_exact("wage")).cast("double").alias("avg_wage"),
     )
-    ranked = competition_rank(totals, "head_count", "head_count_rank")
-    ranked = competition_rank(ranked, "avg_wage", "wage_rank")
+    ranked = competition_ranks(totals, ["position"], {"head_count": "head_count_rank", "avg_wage": "wage_rank"})
     return ranked.select("position", "head_count", "avg_wage", "head_count_rank", "wage_rank")
 
 
@@ -59,8 +60,7 @@ def nationality_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("nationality")
         .agg(F.count_distinct("player_id").alias("players"), F.avg("overall").alias("mean_overall"))
     )
-    ranked = competition_rank(totals, "players", "players_rank")
-    ranked = competition_rank(ranked, "mean_overall", "overall_rank")
+    ranked = competition_ranks(totals, ["nationality"], {"players": "players_rank", "mean_overall": "overall_rank"})
     return ranked.select("nationality", "players", "mean_overall", "players_rank", "overall_rank")
 
 
