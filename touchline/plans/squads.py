@@ -223,12 +223,17 @@ def position_attribute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_attributes(means, ["position"]).select("position", "attribute", "mean", "rank")
 
 
-def approx_distinct_players_per_club(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct players per club (relative standard
-    deviation ``rsd``); sketches merge map-side, so no club's ids are
-    gathered in one place."""
+def approx_distinct_players_per_club(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """Distinct players per club from mergeable HyperLogLog sketches
+    (Apache DataSketches, 2^``lg_config_k`` buckets once a sketch is large).
+
+    Sketches merge map-side, so no club's ids are gathered in one place.
+    Small clubs keep a compact list of hashed ids, which is near exact and
+    costs memory in proportion to the club; only large clubs switch to the
+    fixed-size estimator (relative error about 1.04 / 2^(lg_config_k/2)).
+    """
     return _cleaned(spark, data_dir).groupBy("club").agg(
-        F.approx_count_distinct("player_id", rsd).alias("approx_players")
+        F.hll_sketch_estimate(F.hll_sketch_agg("player_id", lg_config_k)).alias("approx_players")
     )
 
 
