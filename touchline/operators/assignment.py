@@ -88,18 +88,29 @@ def best_assignment_total(slots: list, edges: Iterable[tuple]) -> int | None:
 
 
 def _solve_groups(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Solve every (formation, club) group of a frame sorted by those keys,
+    walking contiguous slices rather than building a frame per group."""
+    formation = pdf["formation"].tolist()
+    club = pdf["club"].tolist()
+    slot = pdf["slot"].tolist()
+    player = pdf["player_id"].tolist()
+    score = pdf["score"].astype("int64").tolist()
+    slot_lists = pdf["formation_slots"].tolist()
     out = {"formation": [], "club": [], "slots": [], "total_overall": []}
-    for (formation, club), group in pdf.groupby(["formation", "club"], sort=False):
-        slots = sorted(set(group["formation_slots"].iloc[0]))
-        total = best_assignment_total(
-            slots, zip(group["slot"], group["player_id"], group["score"].astype("int64"))
-        )
-        if total is None:
-            continue
-        out["formation"].append(formation)
-        out["club"].append(club)
-        out["slots"].append(len(slots))
-        out["total_overall"].append(int(total))
+    start = 0
+    n = len(formation)
+    while start < n:
+        end = start + 1
+        while end < n and formation[end] == formation[start] and club[end] == club[start]:
+            end += 1
+        slots = sorted(set(slot_lists[start]))
+        total = best_assignment_total(slots, zip(slot[start:end], player[start:end], score[start:end]))
+        if total is not None:
+            out["formation"].append(formation[start])
+            out["club"].append(club[start])
+            out["slots"].append(len(slots))
+            out["total_overall"].append(int(total))
+        start = end
     return pd.DataFrame(
         {
             "formation": pd.Series(out["formation"], dtype=object),

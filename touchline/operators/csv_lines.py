@@ -100,14 +100,18 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     headers = file_headers(lines)
     text = normalized_text(F.col("line"))
     joined = lines.join(headers, "file_name").where(F.col("line_number") != F.col("header_line_number"))
-    with_fields = joined.select(
-        "*",
-        text.alias("_text"),
-    ).select(
-        "*",
-        F.col("_text").rlike(LINE_GRAMMAR).alias("_well_formed"),
-        split_fields(F.col("_text")).alias("_fields"),
+    # The split runs once per line inside a generator: Spark cannot push the
+    # later validity filter below it and re-run the split for each test.
+    parsed = F.inline(
+        F.array(
+            F.struct(
+                text.alias("_text"),
+                text.rlike(LINE_GRAMMAR).alias("_well_formed"),
+                split_fields(text).alias("_fields"),
+            )
+        )
     )
+    with_fields = joined.select("*", parsed)
     # The per-column projections are written as SQL expressions: one
     # selectExpr call instead of hundreds of Column calls from Python. The
     # checks walk the field array once (zip_with against the header's
