@@ -24,12 +24,11 @@ from touchline.schema import PLAYER_COLUMNS
 
 def read_player_csv(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
     """Spark's CSV reader over ``path`` with a header row, UTF-8, empty fields
-    as null."""
+    as null; columns keep their export names. Types are inferred (one extra
+    pass) or every column is text; ``cast_export_columns`` binds and types
+    them by name."""
     reader = spark.read.option("header", True).option("encoding", "UTF-8")
-    if infer_types:
-        return reader.option("inferSchema", True).csv(path)
-    raw = reader.option("inferSchema", False).csv(path)
-    return cast_export_columns(raw)
+    return reader.option("inferSchema", infer_types).csv(path)
 
 
 def cast_export_columns(raw: DataFrame) -> DataFrame:
