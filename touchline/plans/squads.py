@@ -176,13 +176,7 @@ def longest_serving_players(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_valued_players_per_club(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The k most valuable players of every club (value in euros, a player's
     best row in the club), ties to the smaller id."""
-    values = (
-        _cleaned(spark, data_dir)
-        .select("club", "player_id", money_euros_exact("value").alias("_v"))
-        .where(F.col("_v").isNotNull())
-        .groupBy("club", "player_id")
-        .agg(F.max("_v").alias("_v"))
-    )
+    values = _player_values(_cleaned(spark, data_dir))
     w = Window.partitionBy("club").orderBy(F.col("_v").desc(), F.col("player_id").asc())
     return (
         values.withColumn("rank", F.row_number().over(w))
@@ -191,6 +185,41 @@ def top_valued_players_per_club(spark: SparkSession, data_dir: str, k: int = 3)
     )
 
 
+def _player_values(cleaned: DataFrame) -> DataFrame:
+    """Per club and player, the highest unit-aware value among its rows."""
+    return (
+        cleaned.select("club", "player_id", money_euros_exact("value").alias("_v"))
+        .where(F.col("_v").isNotNull())
+        .groupBy("club", "player_id")
+        .agg(F.max("_v").alias("_v"))
+    )
+
+
+def club_value_concentration(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Share of each club's squad value held by its k most valuable players.
+
+    A player's value in a club is its highest unit-aware value there; the
+    squad value sums those over the club's valued players. The top k come
+    from a row-limited window that Spark cuts map-side, so a very large club
+    sends only k rows per partition through the shuffle."""
+    values = _player_values(_cleaned(spark, data_dir))
+    w = Window.partitionBy("club").orderBy(F.col("_v").desc(), F.col("player_id").asc())
+    top = (
+        values.withColumn("_rank", F.row_number().over(w))
+        .where(F.col("_rank") <= F.lit(k))
+        .groupBy("club")
+        .agg(F.sum("_v").alias("_top"))
+    )
+    totals = values.groupBy("club").agg(F.count(F.lit(1)).alias("valued_players"), F.sum("_v").alias("_all"))
+    return totals.join(top, "club").select(
+        "club",
+        "valued_players",
+        F.col("_all").cast("double").alias("squad_value_euros"),
+        F.col("_top").cast("double").alias("top_value_euros"),
+        F.when(F.col("_all") > 0, F.col("_top").cast("double") / F.col("_all").cast("double")).alias("top_share"),
+    )
+
+
 def overall_percentile_in_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned row's share of rows of its position with a strictly lower
     rating (divided by the position's rows minus one; 0 for a lone row).
