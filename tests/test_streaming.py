@@ -71,3 +71,26 @@ def test_csv_files_are_ingested_once(spark, scratch):
     assert rows == [(1, "Al"), (2, "Cy")]
     quarantine = spark.read.parquet(f"{scratch}/q").collect()
     assert [(r.file_name, r.line_number, r.reason) for r in quarantine] == [("a.csv", 3, "bad_integer")]
+
+
+def test_hourly_counts_emit_each_window_once_across_restarts(spark, sf001, scratch):
+    u = _split_feed(spark, sf001, f"{scratch}/src")
+    os.makedirs(f"{scratch}/live")
+
+    def live():
+        return spark.readStream.schema(fs.UPDATE_SCHEMA).option("recursiveFileLookup", True).parquet(f"{scratch}/live")
+
+    for batch in ((1, 2), (3,), (4,)):
+        for p in batch:
+            shutil.copytree(f"{scratch}/src/feed_{p:02d}", f"{scratch}/live/feed_{p:02d}")
+        fs.start_hourly_update_counts(live(), f"{scratch}/out", f"{scratch}/ckpt")
+    emitted = spark.read.parquet(f"{scratch}/out")
+    assert emitted.count() == emitted.select("window_start").distinct().count()
+    got = fs.read_hourly_update_counts(spark, f"{scratch}/out", f"{scratch}/ckpt")
+    want = (
+        u.dropDuplicates(["update_id"])
+        .groupBy(F.window("updated_at", "1 hour").start.alias("window_start"))
+        .agg(F.count(F.lit(1)).alias("updates"))
+    )
+    ok, detail = same_rows(got.collect(), want.collect())
+    assert ok, detail

@@ -137,20 +137,39 @@ def hourly_update_counts_stream(updates: DataFrame, lateness: str = "10 days") -
 def start_hourly_update_counts(
     updates: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True, lateness: str = "10 days"
 ) -> StreamingQuery:
-    """Counts are written in update mode: a window's row is refreshed while
-    accepted updates can still reach it, and its last row is final."""
+    """Append mode: each window's count is written once, when the watermark
+    has passed the window's end and no accepted update can reach it. The
+    Parquet file sink commits through its own log, so a restart from the
+    checkpoint neither repeats nor drops a window."""
     stream = (
         hourly_update_counts_stream(updates, lateness)
-        .writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(output_dir))
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", output_dir)
     )
     return _run(stream, checkpoint_dir, available_now)
 
 
-def read_hourly_update_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Latest count per window (counts only grow, batch ids only increase)."""
-    rows = spark.read.parquet(output_dir)
-    return rows.groupBy("window_start").agg(F.max_by("updates", "batch_id").alias("updates"))
+def _aggregation_operator(spark: SparkSession, checkpoint_dir: str) -> int:
+    meta = spark.read.format("state-metadata").load(checkpoint_dir)
+    rows = meta.where(F.lower("operatorName").contains("aggregate")).select("operatorId").collect()
+    return rows[0][0] if rows else 0
+
+
+def read_hourly_update_counts(spark: SparkSession, output_dir: str, checkpoint_dir: str | None = None) -> DataFrame:
+    """Counts of the windows already emitted, plus, given the checkpoint, the
+    current counts of windows still open (read from the query's state
+    store), which is the complete picture once the input has ended."""
+    emitted = spark.read.parquet(output_dir).select("window_start", "updates")
+    if checkpoint_dir is None:
+        return emitted
+    state = spark.read.format("statestore").option(
+        "operatorId", _aggregation_operator(spark, checkpoint_dir)
+    ).load(checkpoint_dir)
+    pending = state.select(
+        F.col("key.window.start").alias("window_start"), F.col("value.count").alias("updates")
+    )
+    return emitted.unionByName(pending.join(emitted.select("window_start"), "window_start", "left_anti"))
 
 
 # Club wage bills kept current ----------------------------------------------

@@ -43,7 +43,7 @@ def stream_dedupe_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "hourly_update_counts")
     fs.start_hourly_update_counts(_feed(spark, data_dir), f"{run}/out", f"{run}/checkpoint")
-    return fs.read_hourly_update_counts(spark, f"{run}/out")
+    return fs.read_hourly_update_counts(spark, f"{run}/out", f"{run}/checkpoint")
 
 
 def stream_club_wage_bill(spark: SparkSession, data_dir: str) -> DataFrame:
