@@ -3,10 +3,10 @@
 Three readings exist side by side:
 
 * the *magnitude* ignores the unit, so '€600K' is 600 and '€110.5M' is 110.5
-  (the historic report semantics);
+  (what the report questions compare);
 * the *fixed-scale* amounts round the magnitude half up to a whole number and
   multiply by 1,000 (wage) or 1,000,000 (value) whatever the unit (the
-  historic relational load);
+  default relational load);
 * the *unit-aware* amount multiplies by 1,000 for a trailing 'K' and by
   1,000,000 for a trailing 'M', giving euros.
 
@@ -58,7 +58,7 @@ def money_fixed_scale(text: Column | str, factor: int) -> Column:
     """Magnitude rounded half up to a whole number, then times ``factor``.
 
     With factor 1,000 the result is decimal(15,0) and with 1,000,000 it is
-    decimal(18,0), as in the historic relational load.
+    decimal(18,0), the types of the relational load.
     """
     digits = money_digits(text)
     whole = F.when(_is_number(digits), digits.try_cast("decimal(10,0)"))

@@ -42,7 +42,7 @@ def club_money_totals(cleaned: DataFrame, unit_aware: bool = False) -> DataFrame
     """Per club, summed value and wage (exact decimal sums, returned as double).
 
     Without ``unit_aware`` the unit is ignored, so '€600K' adds 600 and
-    '€110.5M' adds 110.5, which is how the historic reports read money.
+    '€110.5M' adds 110.5: the report questions compare unit-less magnitudes.
     """
     amount = money_euros_exact if unit_aware else money_magnitude_exact
     return cleaned.groupBy("club").agg(

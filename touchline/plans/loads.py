@@ -29,7 +29,7 @@ from touchline.sources.tables import read_player_csv_lines, read_players
 def relational_rows(players: DataFrame, unit_aware: bool = False) -> DataFrame:
     """Rows with club and position, nine typed columns in load order.
 
-    By default money is read the historic way: the number is rounded half up
+    By default money is read at a fixed scale: the number is rounded half up
     and multiplied by 1,000 (wage) or 1,000,000 (value) whatever its unit,
     so '€600K' becomes a value of 600,000,000. With ``unit_aware`` the K and M
     units are applied and amounts are whole euros.
