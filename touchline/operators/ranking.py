@@ -70,12 +70,14 @@ def competition_rank(
     strictly better ``value`` (greater when ``descending``). Null values rank
     after all others, tied among themselves.
 
-    No window sorts a whole partition in one task. Approximate quantiles cut
-    the values into ``buckets`` ranges; each range is ranked by its own window
-    task, and a prefix sum over the per-range row counts (one small row per
-    range) gives each range its offset. Equal values always fall in the same
-    range, so the ranks are exact; only the balance of the ranges is
-    approximate.
+    No window sorts a whole partition in one task. Ranks are computed on the
+    distinct values with their row counts, so a value shared by a third of
+    all rows is one row. Approximate quantiles of the distinct values cut them
+    into ``buckets`` ranges; each range is ranked by its own window task, and a
+    prefix sum over the per-range row counts (one small row per range) gives
+    each range its offset. Equal values always fall in the same range, so the
+    ranks are exact; only the balance of the ranges is approximate. The ranks
+    are joined back on (partition, value), null-safe.
     """
     keys = list(partition_by)
     base = df
@@ -83,10 +85,11 @@ def competition_rank(
         base = df.withColumn("_rank_group", F.lit(0))
         keys = ["_rank_group"]
     v = F.col(value)
+    distinct = base.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
     fractions = [i / buckets for i in range(1, buckets)]
-    stats = base.groupBy(*keys).agg(
+    stats = distinct.groupBy(*keys).agg(
         F.percentile_approx(value, fractions, 1000).alias("_bounds"),
-        F.count(value).alias("_total"),
+        F.sum(F.when(v.isNotNull(), F.col("_n"))).alias("_total"),
     )
     if descending:
         in_range = F.size(F.filter(F.col("_bounds"), lambda b: b > v))
@@ -95,22 +98,34 @@ def competition_rank(
         in_range = F.size(F.filter(F.col("_bounds"), lambda b: b < v))
         order = v.asc()
     # Nulls go to a range after the last one, so they never shift an offset.
-    bucketed = base.join(stats, keys).withColumn(
+    bucketed = distinct.join(stats, keys).withColumn(
         "_b", F.when(v.isNull(), F.lit(buckets)).otherwise(in_range)
     )
-    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.unboundedPreceding
     offsets = (
         bucketed.groupBy(*keys, "_b")
-        .agg(F.count(F.lit(1)).alias("_bn"))
-        .withColumn("_off", F.coalesce(F.sum("_bn").over(earlier), F.lit(0)))
+        .agg(F.sum("_n").alias("_bn"))
+        .withColumn(
+            "_off",
+            F.coalesce(F.sum("_bn").over(Window.partitionBy(*keys).orderBy("_b").rowsBetween(earlier, -1)), F.lit(0)),
+        )
         .drop("_bn")
     )
-    local = bucketed.withColumn("_local", F.rank().over(Window.partitionBy(*keys, "_b").orderBy(order)))
-    out = local.join(offsets, keys + ["_b"]).withColumn(
-        rank_col,
-        F.when(v.isNull(), F.lit(1) + F.col("_total")).otherwise(F.col("_off") + F.col("_local")).cast("int"),
+    within = Window.partitionBy(*keys, "_b").orderBy(order).rowsBetween(earlier, -1)
+    ranked = (
+        bucketed.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+        .join(offsets, keys + ["_b"])
+        .select(
+            *[F.col(k).alias(f"_rk_{k}") for k in keys],
+            v.alias("_rk_value"),
+            F.when(v.isNull(), F.lit(1) + F.coalesce(F.col("_total"), F.lit(0)))
+            .otherwise(F.lit(1) + F.col("_off") + F.col("_before"))
+            .cast("int")
+            .alias(rank_col),
+        )
     )
-    out = out.drop("_bounds", "_total", "_b", "_off", "_local")
+    condition = [F.col(k) == F.col(f"_rk_{k}") for k in keys] + [v.eqNullSafe(F.col("_rk_value"))]
+    out = base.join(ranked, condition).drop(*[f"_rk_{k}" for k in keys], "_rk_value")
     if "_rank_group" in out.columns:
         out = out.drop("_rank_group")
     return out
