@@ -79,3 +79,26 @@ def test_late_update_report(spark):
     rows = {r.day: (r.updates, r.late_updates, r.max_delay_seconds) for r in feed.late_update_report(_updates(spark)).collect()}
     # Only update 3 arrives more than an hour after its change; 1 and 2 take exactly one hour.
     assert rows == {dt.date(2026, 7, 1): (6, 1, 298 * 3600)}
+
+
+def test_transfers_of_a_very_active_player_match_brute_force(spark):
+    import random
+
+    rng = random.Random(9)
+    rows = []
+    for i in range(400):
+        player = 1 if i % 3 else rng.randint(2, 5)  # one player holds most updates
+        at = dt.datetime(2026, 7, 1) + dt.timedelta(minutes=rng.randint(0, 60 * 24 * 20))
+        rows.append((1000 + i, player, at, at, rng.choice(["A", "B", None]), "ST", 60, None, None))
+    rows += [rows[5], rows[17]]  # redeliveries
+    u = spark.createDataFrame(rows, UPDATE_DDL)
+    got = sorted(tuple(r) for r in feed.club_transfers(u).collect())
+    want = []
+    by_player = {}
+    for r in sorted(set(rows), key=lambda r: (r[1], r[2], r[0])):
+        by_player.setdefault(r[1], []).append(r)
+    for seq in by_player.values():
+        for prev, cur in zip(seq, seq[1:]):
+            if prev[4] != cur[4]:
+                want.append((cur[0], cur[1], cur[2], prev[4], cur[4]))
+    assert got == sorted(want)

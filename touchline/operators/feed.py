@@ -78,18 +78,38 @@ def apply_updates(players: DataFrame, updates: DataFrame) -> DataFrame:
     return merged_existing.unionByName(new_players)
 
 
-def club_transfers(updates: DataFrame) -> DataFrame:
+def club_transfers(updates: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
     """Every update whose club differs from the same player's previous update
     (null differs from any name and equals null); first updates are never
-    transfers. Window partitions are single players, so they stay small."""
-    once = updates.select(*UPDATE_COLUMNS).dropDuplicates(["update_id"])
-    w = Window.partitionBy("player_id").orderBy("updated_at", "update_id")
-    with_prev = once.withColumn("_seq", F.row_number().over(w)).withColumn(
-        "from_club", F.lag("club").over(w)
+    transfers.
+
+    The previous update is found without a window over a player's whole
+    history: updates are ordered within (player, day) windows, and the club a
+    day starts from is carried over from the player's previous active day
+    through a summary of one row per player-day. A player with a huge number
+    of updates is thus spread over many small windows.
+    """
+    once = updates.select(*UPDATE_COLUMNS).dropDuplicates(["update_id"]).withColumn(
+        "_day", F.floor(F.unix_seconds("updated_at") / F.lit(bucket_seconds))
+    )
+    in_day = Window.partitionBy("player_id", "_day").orderBy("updated_at", "update_id")
+    within = once.withColumn("_seq", F.row_number().over(in_day)).withColumn("_prev", F.lag("club").over(in_day))
+    days = once.groupBy("player_id", "_day").agg(
+        F.max_by("club", F.struct("updated_at", "update_id")).alias("_last")
+    )
+    by_day = Window.partitionBy("player_id").orderBy("_day")
+    carried = days.select(
+        "player_id",
+        "_day",
+        F.lag("_last").over(by_day).alias("_carry"),
+        F.lag("_day").over(by_day).isNotNull().alias("_has_prev"),
+    )
+    joined = within.join(carried, ["player_id", "_day"])
+    from_club = F.when(F.col("_seq") > 1, F.col("_prev")).otherwise(F.col("_carry"))
+    has_previous = (F.col("_seq") > 1) | F.col("_has_prev")
+    return joined.where(has_previous & ~F.col("club").eqNullSafe(from_club)).select(
+        "update_id", "player_id", "updated_at", from_club.alias("from_club"), F.col("club").alias("to_club")
     )
-    return with_prev.where(
-        (F.col("_seq") > 1) & ~F.col("club").eqNullSafe(F.col("from_club"))
-    ).select("update_id", "player_id", "updated_at", "from_club", F.col("club").alias("to_club"))
 
 
 def late_update_report(updates: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
