@@ -15,10 +15,10 @@ from touchline.sources.tables import read_formation_slots, read_player_updates,
 
 def apply_player_updates(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The player table with the feed merged in; written to ``output_path``
-    (replacing an earlier merge) when given."""
+    when given (which must not exist yet)."""
     merged = feed.apply_updates(read_players(spark, data_dir), read_player_updates(spark, data_dir))
     if output_path is not None:
-        merged.write.mode("overwrite").parquet(output_path)
+        merged.write.mode("errorifexists").parquet(output_path)
     return merged
 
 

@@ -7,6 +7,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import csv_lines
+from touchline.sources.sinks import write_quarantine
 from touchline.sources.tables import read_player_csv_lines
 
 
@@ -17,15 +18,15 @@ def ingest_player_csv(
     quarantine_path: str | None = None,
 ) -> DataFrame:
     """Typed player rows from the raw export lines, columns bound by header
-    name. With paths given, the typed rows and the quarantined lines are
-    written from one classification pass."""
+    name. With paths given, the typed rows (to a new table) and the
+    quarantined lines are written from one classification pass."""
     classified = csv_lines.classify_lines(read_player_csv_lines(spark, data_dir))
     if output_path is not None or quarantine_path is not None:
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         if output_path is not None:
-            csv_lines.typed_players(classified).write.mode("overwrite").parquet(output_path)
+            csv_lines.typed_players(classified).write.mode("errorifexists").parquet(output_path)
         if quarantine_path is not None:
-            csv_lines.quarantined_lines(classified).write.mode("overwrite").parquet(quarantine_path)
+            write_quarantine(csv_lines.quarantined_lines(classified), quarantine_path)
     return csv_lines.typed_players(classified)
 
 

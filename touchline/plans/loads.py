@@ -22,7 +22,7 @@ from touchline.functions.money import (
 from touchline.operators.cleaning import cleaned_players, lowercase_columns
 from touchline.operators.csv_lines import classify_lines, quarantined_lines, typed_players
 from touchline.schema import RELATIONAL_COLUMNS
-from touchline.sources.sinks import CASSANDRA_FORMAT, write_relational, write_wide_column
+from touchline.sources.sinks import CASSANDRA_FORMAT, write_quarantine, write_relational, write_wide_column
 from touchline.sources.tables import read_player_csv_lines, read_players
 
 
@@ -87,7 +87,7 @@ def _csv_players(spark: SparkSession, data_dir: str, quarantine_dir: str | None)
     classified = classify_lines(read_player_csv_lines(spark, data_dir))
     if quarantine_dir is not None:
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-        quarantined_lines(classified).write.mode("overwrite").parquet(quarantine_dir)
+        write_quarantine(quarantined_lines(classified), quarantine_dir)
     return typed_players(classified)
 
 

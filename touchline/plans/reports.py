@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import questions
 from touchline.operators.cleaning import cleaned_players
-from touchline.operators.csv_lines import classify_lines, typed_players
+from touchline.operators.csv_lines import classify_lines, quarantined_lines, typed_players
 from touchline.operators.lineups import strongest_formation_club as _strongest
 from touchline.operators.lineups import strongest_formation_club_distinct as _strongest_distinct
 from touchline.operators.reports import report_lines
 from touchline.schema import SKILLS
-from touchline.sources.sinks import write_reports
+from touchline.sources.sinks import write_quarantine, write_reports
 from touchline.sources.tables import read_formation_slots, read_player_csv_lines, read_players
 
 # Columns the six questions read; the cleaned rows keep only these.
@@ -105,8 +105,6 @@ def run_reports_from_csv(
     become player rows, and bad lines are written to ``quarantine_dir``."""
     classified = classify_lines(read_player_csv_lines(spark, data_dir))
     if quarantine_dir is not None:
-        from touchline.operators.csv_lines import quarantined_lines
-
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-        quarantined_lines(classified).write.mode("overwrite").parquet(quarantine_dir)
+        write_quarantine(quarantined_lines(classified), quarantine_dir)
     return reports_for(typed_players(classified), read_formation_slots(spark, data_dir), output_dir)

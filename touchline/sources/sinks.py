@@ -18,11 +18,13 @@ def write_reports(reports: DataFrame, output_dir: str) -> None:
     """Write (report, line) rows as text: one folder partition per report
     (``report=<name>/``) holding its newline-terminated line. Partitions are
     named after the questions, so they read back as strings. A rerun
-    replaces the earlier reports."""
+    replaces the earlier reports: only the partitions being written are
+    replaced (dynamic partition overwrite), nothing else in the folder."""
     (
         reports.select("report", "line")
         .repartition("report")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("report")
         .text(output_dir)
     )
@@ -44,6 +46,17 @@ def write_relational(
     df.write.jdbc(url=url, table=table, mode=mode, properties=dict(properties or {}))
 
 
+def write_quarantine(bad_lines: DataFrame, path: str) -> None:
+    """Write quarantined lines partitioned by export file; a rerun replaces
+    the quarantine of the files it read again and keeps the others."""
+    (
+        bad_lines.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("file_name")
+        .parquet(path)
+    )
+
+
 def write_catalog_table(df: DataFrame, table: str, mode: str = "errorifexists", fmt: str = "parquet") -> None:
     """Write ``df`` as a table of the session catalog (same failure rule)."""
     df.write.mode(mode).format(fmt).saveAsTable(table)

@@ -248,7 +248,7 @@ def start_club_wage_bill(
     try:
         spark.read.parquet(base_dir)
     except Exception:
-        player_base_contributions(players).write.mode("overwrite").parquet(base_dir)
+        player_base_contributions(players).write.mode("errorifexists").parquet(base_dir)
     base = spark.read.parquet(base_dir)
     keyed = updates.select(
         "player_id", "update_id", F.unix_micros("updated_at").alias("updated_us"), "club", "position", "wage"
