@@ -151,9 +151,13 @@ def start_hourly_update_counts(
 
 
 def _aggregation_operator(spark: SparkSession, checkpoint_dir: str) -> int:
+    """Id of the query's aggregation state (its operator is named
+    'stateStoreSave'; the de-duplication state is named 'dedupe')."""
     meta = spark.read.format("state-metadata").load(checkpoint_dir)
-    rows = meta.where(F.lower("operatorName").contains("aggregate")).select("operatorId").collect()
-    return rows[0][0] if rows else 0
+    rows = meta.where(F.col("operatorName") == F.lit("stateStoreSave")).select("operatorId").collect()
+    if not rows:
+        raise ValueError(f"no aggregation state under {checkpoint_dir}")
+    return rows[0][0]
 
 
 def read_hourly_update_counts(spark: SparkSession, output_dir: str, checkpoint_dir: str | None = None) -> DataFrame:
