@@ -55,3 +55,12 @@ def test_lowercase_columns(spark):
     assert lowercase_columns(df).columns == ["preferred foot", "a.b"]
     with pytest.raises(ValueError):
         lowercase_columns(spark.createDataFrame([(1, 2)], "Club int, CLUB int"))
+
+
+def test_csv_wide_column_load_writes_rows_and_quarantine(spark, sf0001, scratch):
+    from touchline.plans.loads import load_wide_column_from_csv, load_wide_column_from_csv_to
+
+    load_wide_column_from_csv_to(spark, sf0001, scratch, "players", f"{scratch}/bad", fmt="parquet")
+    written = spark.read.parquet(f"{scratch}/players")
+    assert written.count() == load_wide_column_from_csv(spark, sf0001).count()
+    assert spark.read.parquet(f"{scratch}/bad").columns == ["line_number", "line", "reason", "file_name"]

@@ -101,6 +101,44 @@ def load_wide_column_from_csv(spark: SparkSession, data_dir: str, quarantine_dir
     return wide_column_rows(_csv_players(spark, data_dir, quarantine_dir))
 
 
+def load_relational_from_csv_to(
+    spark: SparkSession,
+    data_dir: str,
+    url: str,
+    table: str,
+    properties: Mapping[str, str],
+    quarantine_dir: str,
+    unit_aware: bool = False,
+) -> None:
+    """Type the raw CSV export lines, write the relational rows over JDBC
+    (failing before anything is written when the table exists), then write
+    the bad lines to ``quarantine_dir``. The lines are classified once."""
+    classified = classify_lines(read_player_csv_lines(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_relational(relational_rows(typed_players(classified), unit_aware), url, table, properties)
+        write_quarantine(quarantined_lines(classified), quarantine_dir)
+    finally:
+        classified.unpersist()
+
+
+def load_wide_column_from_csv_to(
+    spark: SparkSession,
+    data_dir: str,
+    keyspace: str,
+    table: str,
+    quarantine_dir: str,
+    fmt: str = CASSANDRA_FORMAT,
+) -> None:
+    """Type the raw CSV export lines, copy every row to the wide-column table
+    and write the bad lines to ``quarantine_dir``."""
+    classified = classify_lines(read_player_csv_lines(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_wide_column(wide_column_rows(typed_players(classified)), keyspace, table, fmt)
+        write_quarantine(quarantined_lines(classified), quarantine_dir)
+    finally:
+        classified.unpersist()
+
+
 def reconcile_relational_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of counts: rows read, dropped (no club or position), loaded, and
     loaded rows whose joined, wage or value text the load turns into null."""
