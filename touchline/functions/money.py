@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 # Characters removed before reading the number: euro sign, thousands comma and
 # the upper-case units.
-STRIPPED_CHARACTERS = "[€,MK]"
+STRIPPED_CHARACTERS = "€,MK"
 
 # What remains must be a plain decimal number.
 DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
@@ -35,8 +35,9 @@ def _col(c: Column | str) -> Column:
 
 
 def money_digits(text: Column | str) -> Column:
-    """The text with every '€', ',', 'M' and 'K' deleted and spaces trimmed."""
-    return F.trim(F.regexp_replace(_col(text), STRIPPED_CHARACTERS, ""))
+    """The text with every '€', ',', 'M' and 'K' deleted and spaces trimmed
+    (a character translation, no regular expression)."""
+    return F.trim(F.translate(_col(text), STRIPPED_CHARACTERS, ""))
 
 
 def _is_number(digits: Column) -> Column:
