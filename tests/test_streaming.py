@@ -94,3 +94,13 @@ def test_hourly_counts_emit_each_window_once_across_restarts(spark, sf001, scrat
     )
     ok, detail = same_rows(got.collect(), want.collect())
     assert ok, detail
+
+
+def test_compacted_upsert_table_has_one_row_per_player(spark, sf001, scratch):
+    updates = fs.read_update_stream(spark, sf001, file_glob="player_updates.parquet")
+    fs.start_player_updates_upsert(updates, f"{scratch}/table", f"{scratch}/ckpt")
+    fs.compact_player_updates_table(spark, f"{scratch}/table", f"{scratch}/compact")
+    compact = spark.read.parquet(f"{scratch}/compact")
+    assert compact.count() == compact.select("player_id").distinct().count()
+    ok, detail = same_rows(compact.collect(), fs.read_player_updates_table(spark, f"{scratch}/table").collect())
+    assert ok, detail

@@ -91,6 +91,13 @@ def read_player_updates_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return effective_updates(spark.read.parquet(table_dir).drop("batch_id"))
 
 
+def compact_player_updates_table(spark: SparkSession, table_dir: str, output_dir: str) -> None:
+    """Write the keyed table as one row per player_id to a new folder (it
+    must not exist), e.g. for readers that want plain rows without the
+    per-batch log; the log itself is left as it is."""
+    read_player_updates_table(spark, table_dir).write.mode("errorifexists").parquet(output_dir)
+
+
 # De-duplication of redeliveries ---------------------------------------------
 
 DELIVERY_SCHEMA = (
