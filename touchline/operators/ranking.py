@@ -9,7 +9,8 @@ None of them funnels a whole table through one task:
   aggregation, so a club holding a third of all rows is reduced before the
   shuffle;
 * ``competition_rank`` ranks distinct metric values in quantile buckets, so no
-  global window sorts every value in one task.
+  global window sorts every value in one task; the bucket boundaries are a
+  small collected list, so every branch of the plan sees the same ones.
 """
 
 from __future__ import annotations
@@ -58,6 +59,9 @@ def best_row_per_group(
     )
 
 
+MAX_RANK_PARTITIONS = 10000
+
+
 def competition_rank(
     df: DataFrame,
     value: str,
@@ -78,6 +82,12 @@ def competition_rank(
     each range its offset. Equal values always fall in the same range, so the
     ranks are exact; only the balance of the ranges is approximate. The ranks
     are joined back on (partition, value), null-safe.
+
+    The range boundaries are computed once and collected: at most
+    ``buckets - 1`` values per partition key, for at most
+    ``MAX_RANK_PARTITIONS`` keys (partition by few keys, such as a metric or a
+    formation). Using the same literal boundaries in every branch of the plan
+    keeps the ranks consistent even when Spark recomputes a branch.
     """
     keys = list(partition_by)
     base = df
@@ -87,18 +97,22 @@ def competition_rank(
     v = F.col(value)
     distinct = base.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
     fractions = [i / buckets for i in range(1, buckets)]
-    stats = distinct.groupBy(*keys).agg(
-        F.percentile_approx(value, fractions, 1000).alias("_bounds"),
-        F.sum(F.when(v.isNotNull(), F.col("_n"))).alias("_total"),
+    bounds_plan = distinct.where(v.isNotNull()).groupBy(*keys).agg(
+        F.percentile_approx(value, fractions, 1000).alias("_bounds")
     )
+    bound_rows = bounds_plan.limit(MAX_RANK_PARTITIONS + 1).collect()
+    if len(bound_rows) > MAX_RANK_PARTITIONS:
+        raise ValueError(f"competition_rank partitions by at most {MAX_RANK_PARTITIONS} keys")
+    stats = df.sparkSession.createDataFrame(bound_rows, bounds_plan.schema)
     if descending:
         in_range = F.size(F.filter(F.col("_bounds"), lambda b: b > v))
         order = v.desc()
     else:
         in_range = F.size(F.filter(F.col("_bounds"), lambda b: b < v))
         order = v.asc()
-    # Nulls go to a range after the last one, so they never shift an offset.
-    bucketed = distinct.join(stats, keys).withColumn(
+    # Nulls go to a range after the last one, so they never shift an offset;
+    # a partition with only nulls has no boundaries and no other range.
+    bucketed = distinct.join(F.broadcast(stats), keys, "left").withColumn(
         "_b", F.when(v.isNull(), F.lit(buckets)).otherwise(in_range)
     )
     earlier = Window.unboundedPreceding
@@ -118,10 +132,7 @@ def competition_rank(
         .select(
             *[F.col(k).alias(f"_rk_{k}") for k in keys],
             v.alias("_rk_value"),
-            F.when(v.isNull(), F.lit(1) + F.coalesce(F.col("_total"), F.lit(0)))
-            .otherwise(F.lit(1) + F.col("_off") + F.col("_before"))
-            .cast("int")
-            .alias(rank_col),
+            (F.lit(1) + F.col("_off") + F.col("_before")).cast("int").alias(rank_col),
         )
     )
     condition = [F.col(k) == F.col(f"_rk_{k}") for k in keys] + [v.eqNullSafe(F.col("_rk_value"))]
