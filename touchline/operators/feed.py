@@ -69,7 +69,8 @@ def apply_updates(players: DataFrame, updates: DataFrame) -> DataFrame:
             for c in players.columns
         ]
     )
-    new_players = eff.join(players.select("player_id"), "player_id", "left_anti").select(
+    known_ids = players.select("player_id").distinct()
+    new_players = eff.join(known_ids, "player_id", "left_anti").select(
         *[
             F.col(c).alias(c) if c in UPDATE_FIELDS or c == "player_id" else F.lit(None).cast(types.get(c, "string")).alias(c)
             for c in players.columns

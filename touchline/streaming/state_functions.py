@@ -25,12 +25,22 @@ DELIVERY_COLUMNS = [
 
 def first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Pass an update on once: its earliest delivery in the first micro-batch
-    that holds it. Later redeliveries find the key's state and emit nothing."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists or rows.empty:
+    that holds it. Later redeliveries find the key's state and emit nothing.
+    Only the earliest row seen so far is kept while the key's rows stream in."""
+    if state.exists:
+        for _ in batches:
+            pass
+        return
+    earliest = None
+    for rows in batches:
+        if rows.empty:
+            continue
+        candidate = rows.loc[[rows["received_at"].idxmin()]]
+        if earliest is None or candidate["received_at"].iloc[0] < earliest["received_at"].iloc[0]:
+            earliest = candidate
+    if earliest is None:
         return
     state.update((True,))
-    earliest = rows.sort_values("received_at", kind="stable").head(1)
     yield earliest[DELIVERY_COLUMNS]
 
 
@@ -50,11 +60,17 @@ def player_transition(key: tuple, batches: Iterator[pd.DataFrame], state) -> Ite
     """Track a player's effective update (greatest updated_at, then
     update_id) and emit (old, new) when a micro-batch changes it. Late
     updates older than the stored one and redeliveries emit nothing."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    if rows.empty:
+    best = None
+    candidate = None
+    for rows in batches:
+        if rows.empty:
+            continue
+        top = rows.sort_values(["updated_us", "update_id"], kind="stable").iloc[-1]
+        key_of_top = (int(top["updated_us"]), int(top["update_id"]))
+        if candidate is None or key_of_top > candidate:
+            best, candidate = top, key_of_top
+    if best is None:
         return
-    best = rows.sort_values(["updated_us", "update_id"], kind="stable").iloc[-1]
-    candidate = (int(best["updated_us"]), int(best["update_id"]))
     had = state.exists
     if had:
         old = state.get
