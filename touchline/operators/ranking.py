@@ -17,9 +17,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.session import checkpoint_root
+
 
 def top_one(df: DataFrame, metric: str, key: str | Sequence[str]) -> DataFrame:
     """The row with the highest ``metric`` (nulls last), ties to the smallest key."""
@@ -62,6 +65,16 @@ def best_row_per_group(
 MAX_RANK_PARTITIONS = 10000
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several later uses: a reliable checkpoint in
+    the shared checkpoint folder when one is configured (which also cuts the
+    lineage, so a lost executor costs no recomputation of the upstream plan),
+    else a memory-and-disk cache."""
+    if checkpoint_root(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def competition_rank(
     df: DataFrame,
     value: str,
@@ -95,7 +108,8 @@ def competition_rank(
         base = df.withColumn("_rank_group", F.lit(0))
         keys = ["_rank_group"]
     v = F.col(value)
-    distinct = base.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    # The distinct values feed both the boundaries and the ranks: compute once.
+    distinct = materialized(base.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n")))
     fractions = [i / buckets for i in range(1, buckets)]
     bounds_plan = distinct.where(v.isNotNull()).groupBy(*keys).agg(
         F.percentile_approx(value, fractions, 1000).alias("_bounds")

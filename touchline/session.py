@@ -22,6 +22,15 @@ RECOMMENDED_CONF = {
 }
 
 
+def checkpoint_root(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder the cluster names in spark.checkpoint.dir
+    (or set on the SparkContext), if any."""
+    value = spark.conf.get("spark.checkpoint.dir", None)
+    if not value:
+        value = spark.sparkContext.getCheckpointDir()
+    return value or None
+
+
 def build_session(master: str | None = None, app_name: str = "touchline", **conf: str) -> SparkSession:
     """A session with ``RECOMMENDED_CONF`` plus ``conf`` (dots written as
     underscores are not translated; pass real keys via a dict)."""

@@ -9,7 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+
+from touchline.session import checkpoint_root
+
+__all__ = [
+    "CASSANDRA_FORMAT",
+    "checkpoint_root",
+    "write_catalog_table",
+    "write_quarantine",
+    "write_relational",
+    "write_reports",
+    "write_wide_column",
+]
 
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 
@@ -84,9 +96,3 @@ def write_wide_column(
         writer.format(fmt).save(f"{keyspace.rstrip('/')}/{table}")
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names in spark.checkpoint.dir."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    return value or None

@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.sources.sinks import checkpoint_root
+from touchline.session import checkpoint_root
 from touchline.sources.tables import read_players
 from touchline.streaming import feed_streams as fs
 
