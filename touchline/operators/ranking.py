@@ -82,6 +82,7 @@ def competition_rank(
     partition_by: Sequence[str] = (),
     descending: bool = True,
     buckets: int = 32,
+    materialize_input: bool = True,
 ) -> DataFrame:
     """Add ``rank_col``: 1 plus the number of rows of the same partition with a
     strictly better ``value`` (greater when ``descending``). Null values rank
@@ -101,15 +102,18 @@ def competition_rank(
     ``MAX_RANK_PARTITIONS`` keys (partition by few keys, such as a metric or a
     formation). Using the same literal boundaries in every branch of the plan
     keeps the ranks consistent even when Spark recomputes a branch.
+
+    ``df`` feeds the boundaries, the ranks and the final join, so it is
+    computed once (``materialized``) unless ``materialize_input`` is False,
+    for inputs that are already cheap to recompute.
     """
     keys = list(partition_by)
-    base = df
+    base = materialized(df) if materialize_input else df
     if not keys:
-        base = df.withColumn("_rank_group", F.lit(0))
+        base = base.withColumn("_rank_group", F.lit(0))
         keys = ["_rank_group"]
     v = F.col(value)
-    # The distinct values feed both the boundaries and the ranks: compute once.
-    distinct = materialized(base.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n")))
+    distinct = base.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
     fractions = [i / buckets for i in range(1, buckets)]
     bounds_plan = distinct.where(v.isNotNull()).groupBy(*keys).agg(
         F.percentile_approx(value, fractions, 1000).alias("_bounds")
@@ -168,6 +172,7 @@ def competition_ranks(
     ``key`` with a column per rank. ``ranks`` maps metric column to rank
     column; ``key`` must identify the rows of ``df``."""
     keys = list(key)
+    df = materialized(df)
     long = df.select(
         *keys,
         F.explode(
@@ -179,7 +184,9 @@ def competition_ranks(
             )
         ).alias("_m"),
     ).select(*keys, "_m._metric", "_m._value")
-    ranked = competition_rank(long, "_value", "_rank", partition_by=["_metric"], descending=descending)
+    ranked = competition_rank(
+        long, "_value", "_rank", partition_by=["_metric"], descending=descending, materialize_input=False
+    )
     folded = ranked.groupBy(*keys).agg(
         *[F.max(F.when(F.col("_metric") == F.lit(metric), F.col("_rank"))).alias(col) for metric, col in ranks.items()]
     )
