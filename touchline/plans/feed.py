@@ -38,6 +38,21 @@ def club_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.club_transfers(read_player_updates(spark, data_dir))
 
 
+def transfer_value_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (from_club, to_club) pair of the change feed's club moves: how many
+    transfers, and the summed unit-aware value in euros that the moving
+    players carry in their transfer updates (null when none converts).
+    Moves to or from no club keep a null club name."""
+    updates = read_player_updates(spark, data_dir)
+    moves = feed.club_transfers(updates)
+    values = updates.select("update_id", money_euros_exact("value").alias("_v")).dropDuplicates(["update_id"])
+    return (
+        moves.join(values, "update_id")
+        .groupBy("from_club", "to_club")
+        .agg(F.count(F.lit(1)).alias("transfers"), F.sum("_v").cast("double").alias("value_euros"))
+    )
+
+
 def club_wage_bills(merged: DataFrame) -> DataFrame:
     """Per club of rows with club and position: distinct players and the
     summed unit-aware wage (null when no wage converts)."""

@@ -220,6 +220,30 @@ def club_value_concentration(spark: SparkSession, data_dir: str, k: int = 3) ->
     )
 
 
+def position_wage_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each position is paid beyond its players' ratings: every
+    cleaned row with a unit-aware wage is compared with the mean wage of all
+    cleaned rows of the same overall rating; per position, the mean of those
+    ratios (1.0 means paid like any player of the same rating).
+
+    The per-rating means come from a small aggregate (one row per rating
+    value) joined back to the rows."""
+    wages = _cleaned(spark, data_dir).select(
+        "position", "overall", money_euros_exact("wage").cast("double").alias("_w")
+    ).where(F.col("_w").isNotNull())
+    by_rating = wages.groupBy("overall").agg(F.avg("_w").alias("_rating_mean"))
+    return (
+        wages.join(by_rating, "overall")
+        .where(F.col("_rating_mean") > 0)
+        .groupBy("position")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg("_w").alias("mean_wage"),
+            F.avg(F.col("_w") / F.col("_rating_mean")).alias("wage_premium"),
+        )
+    )
+
+
 def overall_percentile_in_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned row's share of rows of its position with a strictly lower
     rating (divided by the position's rows minus one; 0 for a lone row).
