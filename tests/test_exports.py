@@ -31,3 +31,23 @@ def test_reports_from_csv_export(spark, scratch):
     lines = reports_from_export(spark, f"{scratch}/in", f"{scratch}/slots", f"{scratch}/out")
     assert {r.report for r in lines.collect()} == {"top_left_foot_club", "value_vs_wage_leader", "highest_wage_position"}
     assert os.path.isdir(f"{scratch}/out/report=top_left_foot_club")
+
+
+def test_export_lines_are_numbered_across_file_splits(spark, scratch):
+    from touchline.sources.csv_files import read_export_lines
+
+    os.makedirs(f"{scratch}/lines")
+    # Invented export text: header, numbered rows, blank lines and CRLF endings.
+    rows = ["﻿ID,Name"] + [f"{i},P{i}" + ("\r" if i % 7 == 0 else "") if i % 11 else "" for i in range(1, 3000)]
+    _write(f"{scratch}/lines/big.csv", "\n".join(rows) + "\n")
+    _write(f"{scratch}/lines/small.csv", "ID,Name\n1,A\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = {(r.file_name, r.line_number): r.line for r in read_export_lines(spark, f"{scratch}/lines").collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    want = {("big.csv", n + 1): line for n, line in enumerate(rows)}
+    want[("big.csv", 1)] = "ID,Name"  # the text reader drops a leading byte-order mark
+    want.update({("small.csv", 1): "ID,Name", ("small.csv", 2): "1,A"})
+    assert got == want

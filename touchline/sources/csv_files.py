@@ -6,17 +6,16 @@ Two readers are offered:
   exports that share one layout; types are inferred by default, or every
   column is read as text and cast *by name* to the player types (a partial
   CSV schema would bind by position and mislabel reordered columns);
-* ``read_export_lines`` reads each file whole and splits it into
-  (file_name, line_number, line) rows, which the line parser turns into
-  typed rows with each file's own header. A file is read by one task, so its
-  lines keep their order without a shuffle.
+* ``read_export_lines`` reads the files line by line, in parallel splits, and
+  numbers the lines of each file, giving (file_name, line_number, line) rows
+  that the line parser turns into typed rows with each file's own header.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.schema import PLAYER_COLUMNS
@@ -56,22 +55,46 @@ def _snake(name: str) -> str:
 
 def read_export_lines(spark: SparkSession, path: str, path_glob: str = "*.csv") -> DataFrame:
     """(file_name, line_number, line) for every physical line of the CSV files
-    under ``path``. Each file is read whole by one task and split on '\\n';
-    a carriage return before the newline stays on the line."""
-    whole = (
+    under ``path``. Lines are split on '\\n' only, so a carriage return
+    before the newline stays on the line; a byte-order mark at the start of
+    a file is dropped by the reader. Large files are read in parallel splits
+    (see ``numbered_lines``)."""
+    raw = (
         spark.read.format("text")
-        .option("wholetext", True)
+        .option("lineSep", "\n")
         .option("pathGlobFilter", path_glob)
         .load(path)
-        .select(F.col("_metadata.file_name").alias("file_name"), F.col("value"))
     )
-    return lines_of_files(whole)
+    return numbered_lines(with_line_positions(raw))
 
 
-def lines_of_files(whole: DataFrame) -> DataFrame:
-    """Split (file_name, value) whole-file rows into numbered lines. A final
-    newline does not start an extra empty line."""
-    body = F.regexp_replace(F.col("value"), "\n\\z", "")
-    return whole.select(
-        "file_name", F.posexplode(F.split(body, "\n")).alias("_pos", "line")
-    ).select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_number"), "line")
+def with_line_positions(raw: DataFrame) -> DataFrame:
+    """Tag the rows of a line-by-line text read with their file and the start
+    of the file split that holds them."""
+    return raw.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"),
+    )
+
+
+def numbered_lines(positions: DataFrame) -> DataFrame:
+    """1-based line numbers per file from (file_name, _block, line) rows as
+    read from the text files (before any shuffle).
+
+    A per-task increasing id records read order (a task reads each of its
+    file splits from start to end). Lines are counted per file split, a
+    prefix sum over the splits of a file (a few rows per file) gives each
+    split its offset, and a window over one split orders its lines. No window
+    spans a whole file.
+    """
+    tagged = positions.withColumn("_seq", F.monotonically_increasing_id())
+    counts = tagged.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("file_name", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    in_split = Window.partitionBy("file_name", "_block").orderBy("_seq")
+    return (
+        tagged.withColumn("_k", F.row_number().over(in_split))
+        .join(offsets, ["file_name", "_block"])
+        .select("file_name", (F.col("_off") + F.col("_k")).cast("bigint").alias("line_number"), "line")
+    )

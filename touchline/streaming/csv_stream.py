@@ -1,9 +1,10 @@
 """Streaming ingestion of CSV export files as they land in a folder.
 
-The file source reads each new file whole (``wholetext``), once: the list of
-files already taken lives in the checkpoint, so a restart neither re-reads
-finished files nor misses new ones. Each micro-batch splits its files into
-lines and runs the same line parser as the batch ingestion, appending typed
+The file source takes each new file once, whole (a file never spans two
+micro-batches): the list of files already taken lives in the checkpoint, so a
+restart neither re-reads finished files nor misses new ones. Files are read
+line by line in parallel splits; each micro-batch numbers the lines of its
+files and runs the same line parser as the batch ingestion, appending typed
 rows and quarantined lines under ``batch_id=<n>`` partitions (replaced on
 replay).
 """
@@ -16,17 +17,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.operators.csv_lines import classify_lines, quarantined_lines, typed_players
-from touchline.sources.csv_files import lines_of_files
+from touchline.sources.csv_files import numbered_lines, with_line_positions
 
 
 def read_export_file_stream(
     spark: SparkSession, source_dir: str, file_glob: str = "*.csv", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """(file_name, value): one row per newly arrived file, its whole text."""
-    reader = spark.readStream.format("text").option("wholetext", True).option("pathGlobFilter", file_glob)
+    """The lines of newly arrived files, split on '\\n' only, tagged with
+    their file and file split (see ``with_line_positions``); each micro-batch
+    numbers them (``numbered_lines``)."""
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(source_dir).select(F.col("_metadata.file_name").alias("file_name"), F.col("value"))
+    return with_line_positions(reader.load(source_dir))
 
 
 def start_csv_ingest(
@@ -37,7 +40,7 @@ def start_csv_ingest(
     available_now: bool = True,
 ) -> StreamingQuery:
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(lines_of_files(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = classify_lines(numbered_lines(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         for rows, path in ((typed_players(classified), table_dir), (quarantined_lines(classified), quarantine_dir)):
             (
                 rows.withColumn("batch_id", F.lit(batch_id))
