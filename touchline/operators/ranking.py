@@ -21,7 +21,6 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.session import checkpoint_root
 
 
 def top_one(df: DataFrame, metric: str, key: str | Sequence[str]) -> DataFrame:
@@ -70,7 +69,7 @@ def materialized(df: DataFrame) -> DataFrame:
     the shared checkpoint folder when one is configured (which also cuts the
     lineage, so a lost executor costs no recomputation of the upstream plan),
     else a memory-and-disk cache."""
-    if checkpoint_root(df.sparkSession):
+    if df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
