@@ -7,7 +7,7 @@ from tests.players import make_players, make_slots
 from touchline.operators.cleaning import lowercase_columns
 from touchline.plans.loads import relational_rows, wide_column_rows
 from touchline.plans.reports import reports_for
-from touchline.sources.sinks import write_catalog_table, write_reports, write_wide_column
+from touchline.sources.sinks import write_catalog_table, write_wide_column
 
 
 def _players(spark):
