@@ -79,33 +79,34 @@ def apply_updates(players: DataFrame, updates: DataFrame) -> DataFrame:
     return merged_existing.unionByName(new_players)
 
 
-def club_transfers(updates: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
+def club_transfers(updates: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Every update whose club differs from the same player's previous update
     (null differs from any name and equals null); first updates are never
     transfers.
 
     The previous update is found without a window over a player's whole
-    history: updates are ordered within (player, day) windows, and the club a
-    day starts from is carried over from the player's previous active day
-    through a summary of one row per player-day. A player with a huge number
-    of updates is thus spread over many small windows.
+    history: updates are ordered within (player, hour) windows, and the club
+    an hour starts from is carried over from the player's previous active
+    hour through a summary of one row per player-hour (at most 8,760 per
+    player and year). A player with a huge number of updates is thus spread
+    over many small windows.
     """
     once = updates.select(*UPDATE_COLUMNS).dropDuplicates(["update_id"]).withColumn(
-        "_day", F.floor(F.unix_seconds("updated_at") / F.lit(bucket_seconds))
+        "_slot", F.floor(F.unix_seconds("updated_at") / F.lit(bucket_seconds))
     )
-    in_day = Window.partitionBy("player_id", "_day").orderBy("updated_at", "update_id")
-    within = once.withColumn("_seq", F.row_number().over(in_day)).withColumn("_prev", F.lag("club").over(in_day))
-    days = once.groupBy("player_id", "_day").agg(
+    in_slot = Window.partitionBy("player_id", "_slot").orderBy("updated_at", "update_id")
+    within = once.withColumn("_seq", F.row_number().over(in_slot)).withColumn("_prev", F.lag("club").over(in_slot))
+    slots = once.groupBy("player_id", "_slot").agg(
         F.max_by("club", F.struct("updated_at", "update_id")).alias("_last")
     )
-    by_day = Window.partitionBy("player_id").orderBy("_day")
-    carried = days.select(
+    by_slot = Window.partitionBy("player_id").orderBy("_slot")
+    carried = slots.select(
         "player_id",
-        "_day",
-        F.lag("_last").over(by_day).alias("_carry"),
-        F.lag("_day").over(by_day).isNotNull().alias("_has_prev"),
+        "_slot",
+        F.lag("_last").over(by_slot).alias("_carry"),
+        F.lag("_slot").over(by_slot).isNotNull().alias("_has_prev"),
     )
-    joined = within.join(carried, ["player_id", "_day"])
+    joined = within.join(carried, ["player_id", "_slot"])
     from_club = F.when(F.col("_seq") > 1, F.col("_prev")).otherwise(F.col("_carry"))
     has_previous = (F.col("_seq") > 1) | F.col("_has_prev")
     return joined.where(has_previous & ~F.col("club").eqNullSafe(from_club)).select(
