@@ -244,6 +244,18 @@ def position_wage_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def club_age_value_curve(spark: SparkSession, data_dir: str, band_years: int = 5) -> DataFrame:
+    """Per club and age band (``band_years`` wide, named by its first age):
+    distinct players and the mean unit-aware value in euros of the band's
+    rows (null when no value converts). Rows without an age are left out."""
+    rows = _cleaned(spark, data_dir).where(F.col("age").isNotNull())
+    band = (F.floor(F.col("age") / F.lit(band_years)) * F.lit(band_years)).cast("int")
+    return rows.groupBy("club", band.alias("age_band")).agg(
+        F.count_distinct("player_id").alias("players"),
+        F.avg(money_euros_exact("value")).cast("double").alias("mean_value_euros"),
+    )
+
+
 def overall_percentile_in_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned row's share of rows of its position with a strictly lower
     rating (divided by the position's rows minus one; 0 for a lone row).
