@@ -3,9 +3,10 @@
 The feed is read as a stream of Parquet files (in a real deployment, files
 landing in a folder; Kafka works the same way through ``readStream``). Every
 job keeps its progress in a checkpoint folder, so a stopped query restarts
-where it left off. Sinks are written per micro-batch into a
-``batch_id=<n>`` partition, replaced on replay, which makes a replayed batch
-harmless: nothing is applied twice and nothing is lost.
+where it left off. Sinks written from ``foreachBatch`` put each micro-batch
+into a ``batch_id=<n>`` partition, replaced on replay, which makes a replayed
+batch harmless: nothing is applied twice and nothing is lost. The hourly
+counts use Spark's Parquet file sink, which commits through its own log.
 """
 
 from __future__ import annotations
