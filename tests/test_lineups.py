@@ -73,6 +73,20 @@ def test_assignment_matches_brute_force():
         assert best_assignment_total(slot_names, edges) == _brute_force(slot_names, eligible, players)
 
 
+def test_candidate_pruning_keeps_the_optimum():
+    from touchline.operators.assignment import prune_candidates
+
+    rng = random.Random(23)
+    slot_names = ["A", "B", "C", "D", "E"]
+    eligible = {"A": {"x"}, "B": {"x", "y"}, "C": {"y"}, "D": {"z"}, "E": {"z", "w"}}
+    for _ in range(300):
+        players = {p: [(rng.choice("wxyz"), rng.randint(40, 99)) for _ in range(rng.randint(1, 3))]
+                   for p in range(rng.randint(4, 9))}
+        edges = [(s, p, o) for p, rows in players.items() for pos, o in rows for s in slot_names if pos in eligible[s]]
+        pruned = prune_candidates(slot_names, edges)
+        assert best_assignment_total(slot_names, pruned) == _brute_force(slot_names, eligible, players)
+
+
 def test_distinct_lineups_match_brute_force_with_pruning(spark):
     """Clubs larger than the per-slot candidate cut, with repeated ids."""
     rng = random.Random(5)

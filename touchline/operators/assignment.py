@@ -12,6 +12,39 @@ from collections.abc import Iterable, Iterator
 import pandas as pd
 
 
+def prune_candidates(slots: list, edges: Iterable[tuple]) -> list[tuple]:
+    """Keep, for each slot s, its best 1 + |O(s)| candidates, where O(s) are
+    the other slots that share an eligible player with s.
+
+    Exact: in an optimal assignment at most |O(s)| of those candidates sit in
+    other slots (a player seated in t and eligible for s makes t a member of
+    O(s)), so one of them is free for s and scores at least as much as any
+    weaker player there. Ties keep the smaller player.
+    """
+    best: dict = {}
+    for slot, player, score in edges:
+        key = (slot, player)
+        if score > best.get(key, float("-inf")):
+            best[key] = score
+    slots_of: dict = {}
+    for slot, player in best:
+        slots_of.setdefault(player, set()).add(slot)
+    overlap: dict = {s: set() for s in slots}
+    for eligible in slots_of.values():
+        for slot in eligible:
+            if slot in overlap:
+                overlap[slot] |= eligible - {slot}
+    per_slot: dict = {}
+    for (slot, player), score in best.items():
+        per_slot.setdefault(slot, []).append((-score, player))
+    kept = []
+    for slot, candidates in per_slot.items():
+        keep = 1 + len(overlap.get(slot, ()))
+        for neg_score, player in sorted(candidates)[:keep]:
+            kept.append((slot, player, -neg_score))
+    return kept
+
+
 def best_assignment_total(slots: list, edges: Iterable[tuple]) -> int | None:
     """Highest total score seating a different player in every slot.
 
@@ -104,7 +137,8 @@ def _solve_groups(pdf: pd.DataFrame) -> pd.DataFrame:
         while end < n and formation[end] == formation[start] and club[end] == club[start]:
             end += 1
         slots = sorted(set(slot_lists[start]))
-        total = best_assignment_total(slots, zip(slot[start:end], player[start:end], score[start:end]))
+        candidates = prune_candidates(slots, zip(slot[start:end], player[start:end], score[start:end]))
+        total = best_assignment_total(slots, candidates)
         if total is not None:
             out["formation"].append(formation[start])
             out["club"].append(club[start])
