@@ -128,6 +128,35 @@ def read_deduplicated_updates(spark: SparkSession, output_dir: str) -> DataFrame
     return spark.read.parquet(output_dir).drop("batch_id")
 
 
+def late_update_alerts_stream(updates: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
+    """Updates whose first delivery came more than ``lateness_seconds`` after
+    the change, each reported once (a late redelivery of an update that first
+    arrived on time raises no alert)."""
+    delay = F.unix_micros("received_at") - F.unix_micros("updated_at")
+    return (
+        deduplicated_stream(updates)
+        .where(delay > F.lit(lateness_seconds * 1000000))
+        .select(
+            "update_id",
+            "player_id",
+            "updated_at",
+            "received_at",
+            F.floor(delay / F.lit(1000000)).cast("bigint").alias("delay_seconds"),
+        )
+    )
+
+
+def start_late_update_alerts(
+    updates: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True, lateness_seconds: int = 3600
+) -> StreamingQuery:
+    stream = (
+        late_update_alerts_stream(updates, lateness_seconds)
+        .writeStream.outputMode("append")
+        .foreachBatch(_batch_writer(output_dir))
+    )
+    return _run(stream, checkpoint_dir, available_now)
+
+
 # Hourly counts with late data -----------------------------------------------
 
 

@@ -40,6 +40,12 @@ def stream_dedupe_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return fs.read_deduplicated_updates(spark, f"{run}/out")
 
 
+def stream_late_update_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = run_folder(spark, "late_update_alerts")
+    fs.start_late_update_alerts(_feed(spark, data_dir), f"{run}/out", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/out").drop("batch_id")
+
+
 def stream_hourly_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "hourly_update_counts")
     fs.start_hourly_update_counts(_feed(spark, data_dir), f"{run}/out", f"{run}/checkpoint")
