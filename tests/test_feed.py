@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tests.compare import same_rows
@@ -81,7 +83,8 @@ def test_late_update_report(spark):
     assert rows == {dt.date(2026, 7, 1): (6, 1, 298 * 3600)}
 
 
-def test_transfers_of_a_very_active_player_match_brute_force(spark):
+@pytest.mark.parametrize("partitions", [1, 5, 16])
+def test_transfers_of_a_very_active_player_match_brute_force(spark, partitions):
     import random
 
     rng = random.Random(9)
@@ -92,7 +95,7 @@ def test_transfers_of_a_very_active_player_match_brute_force(spark):
         rows.append((1000 + i, player, at, at, rng.choice(["A", "B", None]), "ST", 60, None, None))
     rows += [rows[5], rows[17]]  # redeliveries
     u = spark.createDataFrame(rows, UPDATE_DDL)
-    got = sorted(tuple(r) for r in feed.club_transfers(u).collect())
+    got = sorted(tuple(r) for r in feed.club_transfers(u, partitions=partitions).collect())
     want = []
     by_player = {}
     for r in sorted(set(rows), key=lambda r: (r[1], r[2], r[0])):

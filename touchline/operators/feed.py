@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.operators.ranking import materialized
 from touchline.schema import PLAYER_COLUMNS, UPDATE_FIELDS
 
 UPDATE_COLUMNS = ["update_id", "player_id", "updated_at", *UPDATE_FIELDS]
@@ -79,36 +80,40 @@ def apply_updates(players: DataFrame, updates: DataFrame) -> DataFrame:
     return merged_existing.unionByName(new_players)
 
 
-def club_transfers(updates: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def club_transfers(updates: DataFrame, partitions: int | None = None) -> DataFrame:
     """Every update whose club differs from the same player's previous update
     (null differs from any name and equals null); first updates are never
     transfers.
 
-    The previous update is found without a window over a player's whole
-    history: updates are ordered within (player, hour) windows, and the club
-    an hour starts from is carried over from the player's previous active
-    hour through a summary of one row per player-hour (at most 8,760 per
-    player and year). A player with a huge number of updates is thus spread
-    over many small windows.
+    No window spans a player's whole history. The de-duplicated updates are
+    range-partitioned by (player_id, updated_at, update_id), so Spark's
+    sampled range bounds split even a player holding a large share of all
+    updates over many partitions, and the result is computed once
+    (``materialized``) so partition ids stay fixed. The previous update is
+    looked up within (partition, player) windows; for a player's first row
+    in a partition it is the last row of the nearest earlier non-empty
+    partition, taken from a table of one row per partition.
     """
-    once = updates.select(*UPDATE_COLUMNS).dropDuplicates(["update_id"]).withColumn(
-        "_slot", F.floor(F.unix_seconds("updated_at") / F.lit(bucket_seconds))
+    n = partitions or int(updates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    once = updates.select(*UPDATE_COLUMNS).dropDuplicates(["update_id"])
+    ranged = materialized(
+        once.repartitionByRange(n, "player_id", "updated_at", "update_id").withColumn(
+            "_part", F.spark_partition_id()
+        )
     )
-    in_slot = Window.partitionBy("player_id", "_slot").orderBy("updated_at", "update_id")
-    within = once.withColumn("_seq", F.row_number().over(in_slot)).withColumn("_prev", F.lag("club").over(in_slot))
-    slots = once.groupBy("player_id", "_slot").agg(
-        F.max_by("club", F.struct("updated_at", "update_id")).alias("_last")
+    in_part = Window.partitionBy("_part", "player_id").orderBy("updated_at", "update_id")
+    within = ranged.withColumn("_seq", F.row_number().over(in_part)).withColumn("_prev", F.lag("club").over(in_part))
+    last = ranged.groupBy("_part").agg(
+        F.max_by(F.struct("player_id", "club"), F.struct("player_id", "updated_at", "update_id")).alias("_last")
     )
-    by_slot = Window.partitionBy("player_id").orderBy("_slot")
-    carried = slots.select(
-        "player_id",
-        "_slot",
-        F.lag("_last").over(by_slot).alias("_carry"),
-        F.lag("_slot").over(by_slot).isNotNull().alias("_has_prev"),
+    carried = last.select(
+        "_part",
+        F.lag("_last").over(Window.orderBy("_part")).alias("_carry"),
     )
-    joined = within.join(carried, ["player_id", "_slot"])
-    from_club = F.when(F.col("_seq") > 1, F.col("_prev")).otherwise(F.col("_carry"))
-    has_previous = (F.col("_seq") > 1) | F.col("_has_prev")
+    joined = within.join(F.broadcast(carried), "_part", "left")
+    continues = (F.col("_seq") == 1) & (F.col("_carry.player_id") == F.col("player_id"))
+    from_club = F.when(F.col("_seq") > 1, F.col("_prev")).when(continues, F.col("_carry.club"))
+    has_previous = (F.col("_seq") > 1) | F.coalesce(continues, F.lit(False))
     return joined.where(has_previous & ~F.col("club").eqNullSafe(from_club)).select(
         "update_id", "player_id", "updated_at", from_club.alias("from_club"), F.col("club").alias("to_club")
     )
