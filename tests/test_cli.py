@@ -18,3 +18,11 @@ def test_apply_updates_from_the_command_line(spark, sf0001, scratch):
     players = spark.read.parquet(f"{sf0001}/players.parquet")
     assert merged.columns == players.columns
     assert merged.count() >= players.count()
+
+
+def test_run_any_job_by_name(spark, sf0001, scratch):
+    out = f"{scratch}/rankings"
+    main(["run", "--job", "squads.club_rankings", "--data", sf0001, "--out", out])
+    written = spark.read.parquet(out)
+    assert written.columns[:2] == ["club", "head_count"]
+    assert written.count() == spark.read.parquet(f"{sf0001}/players.parquet").where("club is not null and position is not null").select("club").distinct().count()

@@ -5,6 +5,7 @@ files named players, player_csv, player_updates and formation_slots."""
 from __future__ import annotations
 
 import argparse
+import importlib
 import json
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,20 @@ from touchline.session import RECOMMENDED_CONF
 from touchline.sources.sinks import write_relational, write_wide_column
 
 
+def resolve_job(path: str):
+    """A job function from its dotted name: ``squads.club_rankings`` is
+    ``touchline.plans.squads.club_rankings``; names with more parts are taken
+    below ``touchline`` (``streaming.jobs.stream_dedupe_updates``)."""
+    module_name, _, function = path.rpartition(".")
+    if not module_name:
+        raise ValueError(f"job name {path!r} needs a module, e.g. squads.club_rankings")
+    package = "touchline.plans" if "." not in module_name else "touchline"
+    job = getattr(importlib.import_module(f"{package}.{module_name}"), function)
+    if not callable(job):
+        raise ValueError(f"{path!r} is not a job")
+    return job
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="touchline")
     sub = parser.add_subparsers(dest="job", required=True)
@@ -39,6 +54,10 @@ def main(argv: list[str] | None = None) -> None:
     m = sub.add_parser("apply-updates", help="merge the change feed into the player table")
     m.add_argument("--data", required=True)
     m.add_argument("--out", required=True)
+    q = sub.add_parser("run", help="run any job by name and write its result as Parquet")
+    q.add_argument("--job", dest="job_path", required=True, help="module and function, e.g. squads.club_rankings or streaming.jobs.stream_dedupe_updates")
+    q.add_argument("--data", required=True)
+    q.add_argument("--out", required=True, help="new folder for the result (must not exist)")
     args = parser.parse_args(argv)
 
     builder = SparkSession.builder.appName(f"touchline-{args.job}")
@@ -59,6 +78,8 @@ def main(argv: list[str] | None = None) -> None:
         ingest.ingest_player_csv(spark, args.data, args.out, args.quarantine)
     elif args.job == "apply-updates":
         feed.apply_player_updates(spark, args.data, args.out)
+    elif args.job == "run":
+        resolve_job(args.job_path)(spark, args.data).write.mode("errorifexists").parquet(args.out)
 
 
 if __name__ == "__main__":
