@@ -42,3 +42,12 @@ def test_no_python_evaluation(spark, sf001, job):
     plan = _formatted(job(spark, sf001))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert marker not in plan
+
+
+@pytest.mark.parametrize("job", [squads.top_valued_players_per_club, squads.club_value_concentration])
+def test_top_k_windows_are_cut_before_the_shuffle(spark, sf001, job):
+    df = job(spark, sf001)
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    partial = [line for line in plan.split("\n") if "WindowGroupLimit" in line and line.rstrip().endswith("Partial")]
+    assert partial, "the top-k limit should also run before the shuffle"
