@@ -1,10 +1,10 @@
 """Formation lineups: which club can field every slot of a formation, and how
 strong its best lineup is.
 
-The slot table (formation, slot, eligible position) is a fixed dimension of a
-few dozen rows, so it is broadcast to the player rows; every later step is a
-grouped aggregate with map-side combining, which keeps a club that holds a
-large share of all rows from landing in a single task.
+The slot table (formation, slot, eligible position) is a dimension of a few
+dozen rows, which Spark's size check broadcasts to the player rows; every
+later step is a grouped aggregate with map-side combining, which keeps a club
+that holds a large share of all rows from landing in a single task.
 """
 
 from __future__ import annotations
@@ -41,10 +41,12 @@ def slot_counts(slots: DataFrame, formation: str | None = None) -> DataFrame:
 
 def slot_candidates(cleaned: DataFrame, slots: DataFrame, formation: str | None = None) -> DataFrame:
     """Every (formation, club, slot, player row) pairing where the row's
-    position is eligible for the slot. The slot table is broadcast: it is a
-    fixed formation definition whose size does not grow with the data."""
+    position is eligible for the slot. The slot table is a formation
+    definition of a few dozen rows; Spark's size check (file statistics
+    against the broadcast threshold, then adaptive execution) broadcasts it,
+    and would fall back to a shuffle join if a slot table were ever large."""
     players = cleaned.select("club", "position", "player_id", "overall")
-    return players.join(F.broadcast(formation_slots(slots, formation)), "position")
+    return players.join(formation_slots(slots, formation), "position")
 
 
 def formation_lineup(cleaned: DataFrame, slots: DataFrame, formation: str = DEFAULT_FORMATION) -> DataFrame:
@@ -70,7 +72,7 @@ def lineup_totals(cleaned: DataFrame, slots: DataFrame, formation: str | None =
         F.count("slot").alias("slots_filled"),
         F.sum("rating").cast("bigint").alias("total_overall"),
     )
-    return per_club.join(F.broadcast(slot_counts(slots, formation)), "formation").withColumn(
+    return per_club.join(slot_counts(slots, formation), "formation").withColumn(
         "complete", F.col("slots_filled") == F.col("slots")
     )
 
@@ -132,7 +134,7 @@ def distinct_player_lineups(
     slot_lists = formation_slots(slots, formation).groupBy("formation").agg(
         F.collect_set("slot").alias("formation_slots"), F.count_distinct("slot").alias("slots")
     )
-    grouped = pruned.join(F.broadcast(slot_lists), "formation").where(F.col("_rn") <= F.col("slots"))
+    grouped = pruned.join(slot_lists, "formation").where(F.col("_rn") <= F.col("slots"))
     # Cluster each (formation, club) group in one partition, sorted, and
     # solve a whole partition per Python call instead of one call per club.
     clustered = (
