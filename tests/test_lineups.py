@@ -130,3 +130,18 @@ def test_formation_plan_has_no_python_and_no_global_window(spark):
     plan = lineups.strongest_formation_club(cleaned, make_slots(spark))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
     assert "Window" not in plan
+
+
+def test_formation_lineup_equals_per_slot_selections(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from touchline.operators.ranking import best_row_per_group
+
+    cleaned = cleaned_players(spark.read.parquet(f"{sf0001}/players.parquet"))
+    got = sorted(tuple(r) for r in lineups.formation_lineup(cleaned, make_slots(spark)).collect())
+    want = []
+    for slot, positions in SLOTS_442:
+        eligible = cleaned.where(F.col("position").isin(positions))
+        best = best_row_per_group(eligible, ["club"], [-F.col("overall"), F.col("player_id")], ["player_id", "overall"])
+        want += [(r.club, slot, r.player_id, r.overall) for r in best.collect()]
+    assert got == sorted(want)
