@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from touchline.operators import questions
 from touchline.operators.lineups import strongest_formation_club
+from touchline.operators.profiles import attribute_means, rank_attributes
+from touchline.schema import GOALKEEPER_SKILLS, OUTFIELD_SKILLS, SKILLS
 
 REPORT_NAMES = [
     "top_left_foot_club",
@@ -75,13 +77,21 @@ def report_lines(cleaned: DataFrame, slots: DataFrame) -> DataFrame:
             F.format_string("%s is the position with the highest mean wage.", F.col("position")),
         )
     )
-    keepers = joined_names(questions.top_goalkeeper_attributes(cleaned)).select(
+    # Both skill questions come from one aggregate over goalkeeper and
+    # striker rows, so the cached rows are read once for the two of them.
+    means = attribute_means(cleaned.where(F.col("position").isin("GK", "ST")), SKILLS, ["position"])
+
+    def top_skills(code: str, skills: list, k: int) -> DataFrame:
+        picked = means.where((F.col("position") == F.lit(code)) & F.col("attribute").isin(*skills))
+        return rank_attributes(picked.drop("position")).where(F.col("rank") <= k).select("rank", "attribute", "mean")
+
+    keepers = joined_names(top_skills("GK", GOALKEEPER_SKILLS, 4)).select(
         *_named(
             "top_goalkeeper_attributes",
             F.format_string("Top goalkeeper attributes: %s", F.col("names")),
         )
     )
-    strikers = joined_names(questions.top_striker_attributes(cleaned)).select(
+    strikers = joined_names(top_skills("ST", OUTFIELD_SKILLS, 5)).select(
         *_named(
             "top_striker_attributes",
             F.format_string("Top striker attributes: %s", F.col("names")),
