@@ -8,4 +8,6 @@ and wide-column tables. Every operator is a lazy DataFrame transformation;
 only the sinks trigger Spark actions.
 """
 
-__all__ = ["schema"]
+__version__ = "0.1.0"
+
+__all__ = ["__version__"]
