@@ -107,16 +107,20 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
-def _trees(key, shard: pa.Table) -> pa.Table:
+def _one_row(key: tuple[pa.Scalar, ...], number: str, name: str, value: object) -> pa.Table:
+    size, part = (pa.array([k.as_py()], pa.int32()) for k in key)
+    return pa.table({"size": size, number: part, name: pa.array([pickle.dumps(value)], pa.binary())})
+
+
+def _trees(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
     vectors = shard.column("vector").combine_chunks()
     tree = Tree(shard.column("vec_id").to_numpy(), _matrix(vectors))
-    return pa.table({"size": [key[0].as_py()], "shard": [key[1].as_py()], "tree": pa.array([pickle.dumps(tree)], pa.binary())})
+    return _one_row(key, "shard", "tree", tree)
 
 
-def _blocks(key, queries: pa.Table) -> pa.Table:
+def _blocks(key: tuple[pa.Scalar, ...], queries: pa.Table) -> pa.Table:
     vectors = queries.column("vector").combine_chunks()
-    block = pickle.dumps((queries.column("vec_id").to_numpy(), _matrix(vectors)))
-    return pa.table({"size": [key[0].as_py()], "block": [key[1].as_py()], "queries": pa.array([block], pa.binary())})
+    return _one_row(key, "block", "queries", (queries.column("vec_id").to_numpy(), _matrix(vectors)))
 
 
 def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:

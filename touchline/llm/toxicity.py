@@ -1,17 +1,16 @@
 """Toxicity of texts by a subsequence string kernel and a support vector machine.
 
-The kernel of two words counts the three-letter subsequences that they share,
-also with gaps, where each gap costs weight. So an insult is recognised with
-other endings, with characters put in between, and spelled letter by letter.
-Kernel values are taken against a set of landmark words (the Nyström method),
-which turns the kernel machine into a linear one, and its decision into one
-weight per subsequence.
-
-Labels belong to whole texts, but an insult is a word in a sentence. So each
-text is read as its sentences' words: in a toxic text the word with the highest
-score is the example, in a clean text every word is a counterexample. Learning
-and picking the examples alternate. A logistic curve turns the two highest word
-scores of a text into a probability.
+The kernel of two words counts the subsequences of four letters that they share,
+also with gaps, where each gap costs weight. The start of a word counts as a
+letter. So an insult is recognised with other endings, with characters put in
+between, and spelled letter by letter. Kernel values are taken against a set of
+landmark words (the Nyström method), which turns the kernel machine into a
+linear one, and its decision into one weight per subsequence.
+
+Labels belong to whole texts, but an insult is a word. The words that occur in
+far more of the toxic texts than chance explains are the examples, words of
+clean texts the counterexamples. A logistic curve turns the four highest scores
+of different words of a text, and its number of words, into a probability.
 
 Defined results: null and empty texts score like a text without any insult. If
 the labels have one class only, every text scores 0 or 1 accordingly; without
@@ -30,125 +29,136 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_PER_CLASS = 4000
-LANDMARKS = 400
+LANDMARKS = 600
+EXAMPLES = 4000
 COUNTEREXAMPLES = 20_000
-ROUNDS = 4
-# Offsets of the second and third letter of a subsequence, and the cost of length.
-STEPS = ((1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4))
+# An example is this many standard deviations, and this many times, more frequent
+# in toxic texts than in clean ones.
+LEAST_EXCESS, LEAST_RATIO = 3.0, 3.0
+# Offsets of the later letters of a subsequence, and the cost of each letter of length.
+STEPS = ((1, 2, 3), (1, 2, 4), (1, 3, 4), (2, 3, 4))
 DECAY = 0.6
-CODES = 1 << 18
+CODE_BITS = 20
 BLOCK = 1 << 19
 LONGEST_WORD = 40
+TOP_WORDS = 4
 PENALTY = 10.0
 
 
 @lru_cache(maxsize=1)
 def symbols() -> np.ndarray:
-    """Letters as numbers from 1 to 63, a-z apart from each other; 0 for
-    characters that are no letter."""
+    """Letters as numbers from 2 to 63, a-z apart from each other; 0 for
+    characters that are no letter. The number 1 marks the start of a word."""
     table = np.zeros(0x110000, np.uint8)
     for code in range(0x110000):
         if chr(code).isalpha():
-            table[code] = code - 96 if 97 <= code <= 122 else 27 + code % 37
+            table[code] = code - 95 if 97 <= code <= 122 else 28 + code % 36
     return table
 
 
 @lru_cache(maxsize=1)
 def word_norms() -> np.ndarray:
     """Norm of a word of each length in the kernel's feature space."""
-    lengths = np.arange(LONGEST_WORD + 1)
-    return np.sqrt(sum(DECAY ** (2 * last) * np.maximum(lengths - last, 0) for _, last in STEPS) + 1e-9)
+    lengths = np.arange(LONGEST_WORD + 2)
+    return np.sqrt(sum(DECAY ** (2 * steps[-1]) * np.maximum(lengths - steps[-1], 0) for steps in STEPS) + 1e-9)
 
 
-def read_words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Letter numbers of a text, the word of each character, and where words start.
+def read_words(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Letter numbers of a text, each word led by a 1, and where words start.
 
-    White space ends a word, but not between letters that stand alone, so that
-    "b a d" is one word. Very long words are cut."""
+    White space ends a word, but not between characters that stand alone, so that
+    "b a d" is one word. Other characters are skipped. Very long words are cut."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
     letter = symbols()[codes]
     space = np.concatenate(([True, True], (codes <= 32) | (codes == 160), [True, True]))
     alone = space[:-2] & ~space[1:-1] & space[2:]
     ends = space[2:-2] & ~(alone[:-2] & alone[2:])
-    starts = np.flatnonzero(np.concatenate(([True], ends[:-1])))
-    bounds = np.append(starts, len(codes))
-    if (np.diff(bounds) > LONGEST_WORD).any():
+    word = np.cumsum(ends)[letter > 0]
+    letter = letter[letter > 0]
+    starts = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1]))) if len(word) else np.empty(0, np.int64)
+    bounds = np.append(starts, len(letter))
+    if len(starts) and np.diff(bounds).max() > LONGEST_WORD:
         starts = np.concatenate([np.arange(a, b, LONGEST_WORD) for a, b in zip(bounds[:-1], bounds[1:])])
-        bounds = np.append(starts, len(codes))
-    return letter, np.repeat(np.arange(len(starts), dtype=np.int32), np.diff(bounds)), starts
-
-
-def subsequences(letter: np.ndarray, word: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-    """For each gap pattern: codes of the subsequences that start at each
-    character, whether they are whole, and their weight."""
-    letter = letter.astype(np.int32)
-    for second, last in STEPS:
-        size = max(0, len(letter) - last)
-        a, b, c = letter[:size], letter[second : second + size], letter[last : last + size]
-        whole = (word[:size] == word[last : last + size]) & (a > 0) & (b > 0) & (c > 0)
-        yield (a << 12) | (b << 6) | c, whole, DECAY**last
-
-
-def word_scores(text: str, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Score of every word of a text, and where the words start."""
-    letter, word, starts = read_words(text)
+    return np.insert(letter, starts, 1), starts + np.arange(len(starts))
+
+
+def subsequences(letter: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+    """For each gap pattern: hashed codes of the subsequences that start at each
+    letter, whether they lie within one word, and their weight."""
+    word = np.zeros(len(letter), np.int32)
+    word[starts] = 1
+    word = np.cumsum(word, dtype=np.int32)
+    letter = letter.astype(np.uint32)
+    for steps in STEPS:
+        size = max(0, len(letter) - steps[-1])
+        code = letter[:size]
+        for step in steps:
+            code = (code << np.uint32(6)) | letter[step : step + size]
+        whole = word[:size] == word[steps[-1] : steps[-1] + size]
+        yield (code * np.uint32(0x9E3779B1)) >> np.uint32(32 - CODE_BITS), whole, DECAY ** steps[-1]
+
+
+def word_scores(text: str, weights: np.ndarray) -> np.ndarray:
+    """Score of every word of a text."""
+    letter, starts = read_words(text)
+    if not len(starts):
+        return np.empty(0, np.float32)
     total = np.zeros(len(letter), np.float32)
-    for codes, whole, weight in subsequences(letter, word):
+    for codes, whole, weight in subsequences(letter, starts):
         total[: len(codes)] += weights[codes] * whole * np.float32(weight)
-    letters_in = np.add.reduceat((letter > 0).astype(np.int32), starts)
-    return np.add.reduceat(total, starts) / word_norms()[letters_in], starts
+    return np.add.reduceat(total, starts) / word_norms()[np.diff(np.append(starts, len(letter)))]
 
 
-def top_words(text: str | None, weights: np.ndarray, count: int = 2) -> list[tuple[float, str]]:
-    """The ``count`` words of highest score; shorter texts are filled up."""
-    best: list[tuple[float, str]] = []
-    text = text or ""
+def text_features(text: str | None, weights: np.ndarray) -> np.ndarray:
+    """Input of the logistic curve: the highest scores of different words, their
+    squares, the logarithm of the number of words, and products with it."""
+    best, count, text = np.zeros(TOP_WORDS), 0, text or ""
     for block in range(0, len(text), BLOCK):
-        part = text[block : block + BLOCK]
-        scores, starts = word_scores(part, weights)
-        ends = np.append(starts[1:], len(part))
-        for i in np.argpartition(scores, -count)[-count:] if len(scores) > count else range(len(scores)):
-            best.append((float(scores[i]), part[starts[i] : ends[i]].strip().lower()))
-    best = sorted(best, reverse=True)[:count]
-    return best + [(0.0, "")] * (count - len(best))
+        scores = word_scores(text[block : block + BLOCK], weights)
+        count += len(scores)
+        # Equal scores are nearly always the same word again.
+        best = np.unique(np.concatenate((best, np.round(scores[scores > 0], 4))))[-TOP_WORDS:]
+        best = np.concatenate((np.zeros(TOP_WORDS - len(best)), best))
+    length = np.log1p(count)
+    return np.concatenate(([1.0, length], best, best**2, best[-2:] * length))
 
 
 class Kernel:
     """Nyström map of words onto landmark words."""
 
     def __init__(self, landmarks: list[str]):
-        self.place = np.zeros(CODES, np.int32)
+        self.place = np.zeros(1 << CODE_BITS, np.int32)
         codes = [self._features(word) for word in landmarks]
-        known = np.unique(np.concatenate([c for c, _ in codes]))
-        self.known = known
-        self.place[known] = np.arange(1, len(known) + 1)
-        self.rows = np.zeros((len(landmarks), len(known) + 1), np.float64)
-        for row, (code, value) in zip(self.rows, codes):
-            np.add.at(row, self.place[code], value)
+        self.known = np.unique(np.concatenate([c for c, _ in codes]))
+        self.place[self.known] = np.arange(1, len(self.known) + 1)
+        self.rows = self._matrix(codes)
         values, vectors = np.linalg.eigh(self.rows @ self.rows.T)
         kept = values > 1e-6 * values.max()
         self.root = vectors[:, kept] / np.sqrt(values[kept])
+        self.onto = self.rows.T @ self.root
 
     @staticmethod
     def _features(word: str) -> tuple[np.ndarray, np.ndarray]:
         """Codes and weights of a word's subsequences, scaled by its norm."""
-        letter, parts, _ = read_words(word)
-        found = [(codes[whole], np.full(whole.sum(), weight)) for codes, whole, weight in subsequences(letter, parts)]
-        norm = word_norms()[min(LONGEST_WORD, int((letter > 0).sum()))]
-        return np.concatenate([c for c, _ in found]), np.concatenate([w for _, w in found]) / norm
-
-    def map(self, words: list[str]) -> np.ndarray:
-        rows = np.zeros((len(words), self.rows.shape[1]))
-        for row, word in zip(rows, words):
-            codes, values = self._features(word)
+        letter, starts = read_words(word)
+        found = [(codes[whole], np.full(whole.sum(), weight)) for codes, whole, weight in subsequences(letter, starts)]
+        return np.concatenate([c for c, _ in found]), np.concatenate([w for _, w in found]) / word_norms()[min(LONGEST_WORD + 1, len(letter))]
+
+    def _matrix(self, features: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        rows = np.zeros((len(features), len(self.known) + 1))
+        for row, (codes, values) in zip(rows, features):
             np.add.at(row, self.place[codes], values)
         rows[:, 0] = 0
-        return rows @ (self.rows.T @ self.root)
+        return rows
+
+    def map(self, words: list[str], at_once: int = 1000) -> np.ndarray:
+        parts = [words[i : i + at_once] for i in range(0, len(words), at_once)]
+        return np.concatenate([self._matrix([self._features(w) for w in part]) @ self.onto for part in parts])
 
     def weights(self, direction: np.ndarray) -> np.ndarray:
         """The linear decision as one weight per subsequence."""
-        weights = np.zeros(CODES, np.float32)
-        weights[self.known] = (self.root @ direction @ self.rows)[1:]
+        weights = np.zeros(1 << CODE_BITS, np.float32)
+        weights[self.known] = (self.onto @ direction)[1:]
         return weights
 
 
@@ -168,12 +178,15 @@ def support_vectors(rows: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> n
 
 
 class ToxicityModel:
+    """Subsequence weights and the curve over ``text_features``; without weights
+    every text scores alike."""
+
     def __init__(self, weights: np.ndarray | None, curve: np.ndarray):
         self.weights, self.curve = weights, curve
 
     def score(self, text: str | None) -> float:
-        best = [0.0, 0.0] if self.weights is None else [s for s, _ in top_words(text, self.weights)]
-        return float(1 / (1 + np.exp(-np.clip(self.curve @ [1.0, *best], -500, 500))))
+        features = 1.0 if self.weights is None else text_features(text, self.weights)
+        return float(1 / (1 + np.exp(-np.clip(np.sum(self.curve * features), -500, 500))))
 
 
 def _logistic(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -192,66 +205,47 @@ def _logistic(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words = []
-        for text in batch.column("text").to_pylist():
-            _, _, starts = read_words(text) if text else (None, None, np.empty(0, int))
-            ends = np.append(starts[1:], len(text or ""))
-            words.append(sorted({"".join(filter(str.isalpha, text[a:b].lower())) for a, b in zip(starts, ends)} - {""}))
-        yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("toxic"), pa.array(words, pa.list_(pa.string()))], ["key", "toxic", "words"])
+        words = [sorted({"".join(filter(str.isalpha, word)) for word in (text or "").lower().split()} - {""}) for text in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(words, pa.list_(pa.string()))], ["toxic", "words"])
 
 
-def _top_rows(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _features_of(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        best = [top_words(text, weights) for text in batch.column("text").to_pylist()]
-        columns = [pa.array([b[i][j] for b in best]) for i in range(2) for j in range(2)]
-        yield pa.RecordBatch.from_arrays([batch.column("toxic"), *columns], ["toxic", "score", "word", "next_score", "next_word"])
+        features = [text_features(text, weights).tolist() for text in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(features, pa.list_(pa.float64()))], ["toxic", "features"])
 
 
-def learn_toxicity(texts: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
-    """A model of the labelled ``texts(key, text, toxic)``, fitted on a sample of
-    about ``sample_per_class`` texts of each class."""
-    sample = texts.select("key", "text", "toxic").checkpoint()
+def learn_toxicity(texts: DataFrame) -> ToxicityModel:
+    """A model of the labelled ``texts(text, toxic)``, which should be a sample
+    of bounded size."""
+    sample = texts.select("text", "toxic").checkpoint()
     sizes = {bool(row.toxic): row["count"] for row in sample.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
-        return ToxicityModel(None, np.array([50.0 if True in sizes else -50.0, 0, 0]))
-
-    words = sample.select("key", "text", "toxic").mapInArrow(_word_lists, "key long, toxic boolean, words array<string>")
-    words = words.select("key", "toxic", F.explode("words").alias("word")).checkpoint()
-    counts = words.groupBy("word").agg(F.count_if("toxic").alias("toxic_texts"), F.count_if(~F.col("toxic")).alias("clean_texts"))
-    excess = F.log((F.col("toxic_texts") + 0.1) / sizes[True]) - F.log((F.col("clean_texts") + 0.1) / sizes[False])
-    counts = counts.withColumn("excess", F.when(F.length("word") >= 3, excess * F.log1p("toxic_texts")).otherwise(0)).checkpoint()
-    # The first example of each toxic text: the word that marks toxic texts most.
-    first = (
-        words.where("toxic").join(counts.where("toxic_texts > 1 and excess > 0"), "word")
-        .groupBy("key").agg(F.max_by("word", "excess").alias("word")).groupBy("word").count().collect()
+        return ToxicityModel(None, np.array([50.0 if True in sizes else -50.0]))
+
+    words = sample.mapInArrow(_word_lists, "toxic boolean, words array<string>")
+    counts = (
+        words.select("toxic", F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(F.count_if("toxic").alias("toxic_texts"), F.count_if(~F.col("toxic")).alias("clean_texts"))
     )
-    clean = counts.where("clean_texts > 0").orderBy(F.xxhash64("word")).limit(COUNTEREXAMPLES).select("word").collect()
-    against = {row.word for row in clean}
-    examples = {row.word: row["count"] for row in first}
-
-    for _ in range(ROUNDS):
-        insults = sorted(set(examples) - against, key=lambda w: (-examples[w], w))
-        if not insults:
-            return ToxicityModel(None, np.array([np.log(sizes[True] / sizes[False]), 0, 0]))
-        others = sorted(against)
-        spread = np.random.default_rng(0).permutation(len(others))[: LANDMARKS // 2]
-        kernel = Kernel(insults[: LANDMARKS // 2] + [others[i] for i in spread])
-        rows = kernel.map(insults + others)
-        signs = np.array([1.0] * len(insults) + [-1.0] * len(others))
-        costs = np.array([float(examples[w]) for w in insults] + [1.0] * len(others))
-        weights = kernel.weights(support_vectors(rows, signs, costs))
-        best = sample.select("text", "toxic").mapInArrow(
-            lambda batches: _top_rows(batches, weights), "toxic boolean, score double, word string, next_score double, next_word string"
-        ).collect()
-        examples = {}
-        for row in best:
-            word = "".join(filter(str.isalpha, row.word))
-            if row.toxic and word:
-                examples[word] = examples.get(word, 0) + 1
-            else:
-                against |= {word, "".join(filter(str.isalpha, row.next_word))} - {""}
-    rows = np.array([[1.0, row.score, row.next_score] for row in best])
-    return ToxicityModel(weights, _logistic(rows, np.array([float(row.toxic) for row in best])))
+    expected = (F.col("toxic_texts") + F.col("clean_texts")) * sizes[True] / sum(sizes.values())
+    ratio = (F.col("toxic_texts") + 0.5) / sizes[True] / ((F.col("clean_texts") + 0.5) / sizes[False])
+    counts = counts.withColumns({"excess": (F.col("toxic_texts") - expected) / F.sqrt(expected + 1), "ratio": ratio}).checkpoint()
+    marks = (F.col("excess") >= LEAST_EXCESS) & (F.col("ratio") >= LEAST_RATIO) & (F.length("word") >= 3)
+    insults = [row.word for row in counts.where(marks).orderBy(F.desc("excess"), "word").limit(EXAMPLES).select("word").collect()]
+    plain = counts.where((F.col("clean_texts") > 0) & (F.col("ratio") < LEAST_RATIO))
+    others = [row.word for row in plain.orderBy(F.xxhash64("word"), "word").limit(COUNTEREXAMPLES).select("word").collect()]
+    if not insults or not others:
+        return ToxicityModel(None, np.array([np.log(sizes[True] / sizes[False])]))
+
+    kernel = Kernel(insults[: LANDMARKS // 2] + others[: LANDMARKS // 2])
+    signs = np.array([1.0] * len(insults) + [-1.0] * len(others))
+    # Both classes of words weigh the same.
+    costs = np.where(signs > 0, len(others) / len(insults), 1.0)
+    weights = kernel.weights(support_vectors(kernel.map(insults + others), signs, costs))
+    rows = sample.mapInArrow(lambda batches: _features_of(batches, weights), "toxic boolean, features array<double>").collect()
+    return ToxicityModel(weights, _logistic(np.array([row.features for row in rows]), np.array([float(row.toxic) for row in rows])))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col: str, text_col: str, per_class: int) -> DataFrame:
