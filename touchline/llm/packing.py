@@ -27,6 +27,7 @@ from touchline.llm.word_tokens import word_encoder
 GROUP_WINDOWS = 256
 LONGEST_PIECE = 512
 PIECES_PER_BATCH = 4096
+TEXTS_AT_ONCE = 64
 PIECES_SCHEMA = "doc_id long, start long, ids array<int>, doc_tokens long, sequence_id long, offset long"
 
 
@@ -89,23 +90,29 @@ def _packed(batches: Iterator[pa.RecordBatch], encoder: Callable, end_id: int, c
         next_sequence += int(window.max()) + 1
         waiting.clear()
 
-    for batch in batches:
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-            ids = np.append(encode(text or ""), np.int32(end_id))
-            full = len(ids) // capacity * capacity
-            for start in range(0, full, capacity):
-                ready.append((doc_id, start, ids[start : start + capacity], len(ids), next_sequence, 0))
-                next_sequence += 1
-            for start in range(full, len(ids), LONGEST_PIECE):
-                piece = ids[start : start + LONGEST_PIECE]
-                waiting.append((doc_id, start, piece, len(ids)))
-                waiting_tokens += len(piece)
-            if waiting_tokens >= GROUP_WINDOWS * capacity:
-                dealt()
-                waiting_tokens = 0
-            if len(ready) >= PIECES_PER_BATCH:
-                yield batch_of(ready)
-                ready.clear()
+    def encoded() -> Iterator[tuple[int, np.ndarray]]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
+                batch = whole.slice(at, TEXTS_AT_ONCE)
+                texts = [text or "" for text in batch.column("text").to_pylist()]
+                yield from zip(batch.column("doc_id").to_pylist(), encode(texts))
+
+    for doc_id, text_ids in encoded():
+        ids = np.append(text_ids, np.int32(end_id))
+        full = len(ids) // capacity * capacity
+        for start in range(0, full, capacity):
+            ready.append((doc_id, start, ids[start : start + capacity], len(ids), next_sequence, 0))
+            next_sequence += 1
+        for start in range(full, len(ids), LONGEST_PIECE):
+            piece = ids[start : start + LONGEST_PIECE]
+            waiting.append((doc_id, start, piece, len(ids)))
+            waiting_tokens += len(piece)
+        if waiting_tokens >= GROUP_WINDOWS * capacity:
+            dealt()
+            waiting_tokens = 0
+        if len(ready) >= PIECES_PER_BATCH:
+            yield batch_of(ready)
+            ready.clear()
     if waiting:
         dealt()
     if ready:

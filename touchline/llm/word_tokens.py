@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -10,71 +11,67 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Words whose ids are remembered between documents, and their longest length.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED = 40
+MARKS = (".", ",")
 
 
 @lru_cache(maxsize=2)
-def word_encoder(tokenizer_file: str) -> Callable[[str], np.ndarray]:
-    """A function from a text to its ids, without special tokens added.
+def word_encoder(tokenizer_file: str) -> Callable[[list[str]], list[np.ndarray]]:
+    """A function from texts to their ids, without special tokens added.
 
     The tokenizer must drop white space, never join characters across it, and
     keep runs of letters apart from punctuation. Then a text's ids are those of
     its words in order, and each frequent word needs to be encoded only once.
     """
+    # Each task has one core; the tokenizer's own threads would only wait for it.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(tokenizer_file)
     suffix = json.loads(tokenizer.to_str())["model"].get("end_of_word_suffix")
     vocabulary = tokenizer.get_vocab()
     ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
     if suffix:
         ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-    folds_case = tokenizer.encode("A").ids == tokenizer.encode("a").ids
     known: dict[str, bytes] = {}
 
-    def one_by_one(words: list[str]) -> dict[str, bytes]:
-        encoded = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return {word: np.array(e.ids, "<i4").tobytes() for word, e in zip(words, encoded)}
+    def one_by_one(words: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<i4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    def together(words: list[str]) -> dict[str, bytes]:
+    def together(words: list[str]) -> list[bytes]:
         """Words of letters only, encoded as one text and cut at word ends."""
-        ids = np.array(tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<i4")
+        [encoded] = tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoded.ids, "<i4")
         ends = ((np.flatnonzero(ends_word[ids]) + 1) * 4).tolist()
         if len(ends) != len(words):
             return one_by_one(words)
         data = ids.tobytes()
-        return {word: data[a:b] for word, a, b in zip(words, [0, *ends], ends)}
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
 
-    marks = one_by_one(["", ".", ","])
+    mark_ids = dict(zip(MARKS, one_by_one(list(MARKS))))
 
-    def ids_of(new: set[str]) -> dict[str, bytes]:
-        """Ids of words not met before; a word that only adds a capital or a
-        closing mark to another one gets its ids from there."""
-        parts, others = {}, set()
-        for word in new:
-            mark = word[-1:] if word[-1:] in (".", ",") else ""
-            stem = word[:-1] if mark else word
-            if stem.isalpha():
-                parts[word] = (stem.lower() if folds_case and stem.isascii() else stem, mark)
-            else:
-                others.add(word)
-        stems = {stem for stem, _ in parts.values() if stem not in known}
-        found = together(list(stems)) if stems else {}
+    def learn(new: set[str]) -> None:
+        """Add the ids of ``new`` words; a word with one closing mark gets the ids
+        of the word and of the mark."""
+        plain = {word for word in new if word.isalpha()}
+        marked = [word for word in new if word.endswith(MARKS) and word[:-1].isalpha()]
+        others = list(new.difference(plain, marked))
+        stems = list(plain.union([word[:-1] for word in marked if word[:-1] not in known]))
+        if stems:
+            known.update(zip(stems, together(stems)))
+        known.update({word: known[word[:-1]] + mark_ids[word[-1]] for word in marked})
         if others:
-            found |= one_by_one(list(others))
-        for word, (stem, mark) in parts.items():
-            found[word] = (found[stem] if stem in found else known[stem]) + marks[mark]
-        return found
+            known.update(zip(others, one_by_one(others)))
 
-    def encode(text: str) -> np.ndarray:
-        words = text.replace("\n", " ").split(" ")
+    def encode(texts: list[str]) -> list[np.ndarray]:
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        long = {}
-        if new := {word for word in words if word not in known}:
-            for word, ids in ids_of(new).items():
-                (known if len(word) <= LONGEST_REMEMBERED else long)[word] = ids
-        if long:
-            return np.frombuffer(b"".join([long[word] if word in long else known[word] for word in words]), "<i4")
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), "<i4")
+        parts = [text.replace("\n", " ").split(" ") for text in texts]
+        new = set().union(*parts).difference(known)
+        if new:
+            learn(new)
+        ids = [np.frombuffer(b"".join(map(known.__getitem__, words)), "<i4") for words in parts]
+        for word in [word for word in new if len(word) > LONGEST_REMEMBERED]:
+            del known[word]
+        return ids
 
     return encode
