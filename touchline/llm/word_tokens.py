@@ -6,6 +6,7 @@ import json
 import os
 from collections.abc import Callable
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -13,7 +14,6 @@ from tokenizers import Tokenizer
 # Words whose ids are remembered between documents, and their longest length.
 REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED = 40
-MARKS = (".", ",")
 
 
 @lru_cache(maxsize=2)
@@ -32,6 +32,7 @@ def word_encoder(tokenizer_file: str) -> Callable[[list[str]], list[np.ndarray]]
     ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
     if suffix:
         ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+    folds_case = tokenizer.encode("A").ids == tokenizer.encode("a").ids
     known: dict[str, bytes] = {}
 
     def one_by_one(words: list[str]) -> list[bytes]:
@@ -47,20 +48,24 @@ def word_encoder(tokenizer_file: str) -> Callable[[list[str]], list[np.ndarray]]
         data = ids.tobytes()
         return [data[a:b] for a, b in zip([0, *ends], ends)]
 
-    mark_ids = dict(zip(MARKS, one_by_one(list(MARKS))))
-
     def learn(new: set[str]) -> None:
-        """Add the ids of ``new`` words; a word with one closing mark gets the ids
-        of the word and of the mark."""
-        plain = {word for word in new if word.isalpha()}
-        marked = [word for word in new if word.endswith(MARKS) and word[:-1].isalpha()]
-        others = list(new.difference(plain, marked))
-        stems = list(plain.union([word[:-1] for word in marked if word[:-1] not in known]))
-        if stems:
-            known.update(zip(stems, together(stems)))
-        known.update({word: known[word[:-1]] + mark_ids[word[-1]] for word in marked})
-        if others:
+        """Add the ids of ``new`` words. Words of letters are encoded together; a
+        word followed by punctuation gets the ids of the word and of the marks."""
+        parted = [(word, word.rstrip(punctuation)) for word in new if not word.isalpha()]
+        marked = [(word, stem, word[len(stem) :]) for word, stem in parted if stem.isalpha()]
+        letters = {stem for _, stem, _ in marked}.union(filter(str.isalpha, new)).difference(known)
+        if folds_case:
+            capital = [word for word in letters if word.isascii() and not word.islower()]
+            letters = letters.difference(capital).union([word.lower() for word in capital]).difference(known)
+        if letters:
+            letters = list(letters)
+            known.update(zip(letters, together(letters)))
+        if folds_case:
+            known.update([(word, known[word.lower()]) for word in capital])
+        others = {marks for _, _, marks in marked}.union(word for word, stem in parted if not stem.isalpha())
+        if others := list(others.difference(known)):
             known.update(zip(others, one_by_one(others)))
+        known.update([(word, known[stem] + known[marks]) for word, stem, marks in marked])
 
     def encode(texts: list[str]) -> list[np.ndarray]:
         if len(known) > REMEMBERED_WORDS:
