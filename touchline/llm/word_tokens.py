@@ -52,7 +52,8 @@ def word_encoder(tokenizer_file: str) -> Callable[[list[str]], list[np.ndarray]]
         """Add the ids of ``new`` words. Words of letters are encoded together; a
         word followed by punctuation gets the ids of the word and of the marks."""
         parted = [(word, word.rstrip(punctuation)) for word in new if not word.isalpha()]
-        marked = [(word, stem, word[len(stem) :]) for word, stem in parted if stem.isalpha()]
+        # One capital letter gains a mark in lower case, which would join the others.
+        marked = [(word, stem, word[len(stem) :]) for word, stem in parted if stem.lower().isalpha()]
         letters = {stem for _, stem, _ in marked}.union(filter(str.isalpha, new)).difference(known)
         if folds_case:
             capital = [word for word in letters if word.isascii() and not word.islower()]
@@ -62,7 +63,7 @@ def word_encoder(tokenizer_file: str) -> Callable[[list[str]], list[np.ndarray]]
             known.update(zip(letters, together(letters)))
         if folds_case:
             known.update([(word, known[word.lower()]) for word in capital])
-        others = {marks for _, _, marks in marked}.union(word for word, stem in parted if not stem.isalpha())
+        others = {marks for _, _, marks in marked}.union(word for word, stem in parted if not stem.lower().isalpha())
         if others := list(others.difference(known)):
             known.update(zip(others, one_by_one(others)))
         known.update([(word, known[stem] + known[marks]) for word, stem, marks in marked])
