@@ -6,13 +6,15 @@ import json
 import os
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import islice
 from string import punctuation
 
 import numpy as np
 from tokenizers import Tokenizer
 
-# Words whose ids are remembered between documents, and their longest length.
-REMEMBERED_WORDS = 1_000_000
+# Words whose ids are remembered between documents (about 300 MB for each Python
+# worker), and their longest length.
+REMEMBERED_WORDS = 1_500_000
 LONGEST_REMEMBERED = 40
 
 
@@ -70,7 +72,10 @@ def word_encoder(tokenizer_file: str) -> Callable[[list[str]], list[np.ndarray]]
 
     def encode(texts: list[str]) -> list[np.ndarray]:
         if len(known) > REMEMBERED_WORDS:
+            # Frequent words were met first; they stay.
+            first = list(islice(known.items(), REMEMBERED_WORDS // 2))
             known.clear()
+            known.update(first)
         parts = [text.replace("\n", " ").split(" ") for text in texts]
         new = set().union(*parts).difference(known)
         if new:
