@@ -154,11 +154,11 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     found = find_copies(docs, id_col, text_col).where("group_size > 1").checkpoint()
     dropped = small_side(found.where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct().checkpoint())
-    stay = docs.join(dropped, docs[id_col].eqNullSafe(F.col("dropped_id")), "left_anti")
+    stay = docs.join(dropped, docs[id_col].eqNullSafe(dropped["dropped_id"]), "left_anti")
     repeated = found.where("kept").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("repeated_id")).checkpoint()
     if repeated.isEmpty():
         return stay
-    repeats = docs[id_col].eqNullSafe(F.col("repeated_id"))
+    repeats = docs[id_col].eqNullSafe(repeated["repeated_id"])
     return stay.join(repeated, repeats, "left_anti").unionByName(
         stay.join(repeated, repeats, "left_semi").dropDuplicates([id_col])
     )

@@ -217,6 +217,7 @@ def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     found = find_personal_data(docs, id_col, text_col).where("found <> ''")
     found = found.groupBy(F.col("doc_id").alias("found_id")).agg(F.array_join(F.array_distinct(F.flatten(F.collect_list(F.split("found", ",")))), ",").alias("found_spans"))
     mask = F.pandas_udf(_masked, "string")
-    joined = docs.join(small_side(found.checkpoint()), docs[id_col] == F.col("found_id"), "left")
-    columns = [mask(docs[text_col], F.col("found_spans")).alias(c) if c == text_col else docs[c] for c in docs.columns]
+    found = small_side(found.checkpoint())
+    joined = docs.join(found, docs[id_col] == found["found_id"], "left")
+    columns = [mask(docs[text_col], found["found_spans"]).alias(c) if c == text_col else docs[c] for c in docs.columns]
     return joined.select(*columns)

@@ -194,4 +194,4 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     duplicates, all columns kept. Rows without an id stay."""
     found = near_duplicates(docs, id_col, text_col, shingle, radius)
     dropped = small_side(found.where("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct().checkpoint())
-    return docs.join(dropped, docs[id_col] == F.col("dropped_id"), "left_anti")
+    return docs.join(dropped, docs[id_col] == dropped["dropped_id"], "left_anti")
