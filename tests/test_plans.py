@@ -5,7 +5,9 @@ import re
 
 import pytest
 
+from touchline.operators.feed import apply_updates
 from touchline.plans import feed, loads, reports, squads
+from touchline.sources.tables import read_formation_slots, read_player_updates, read_players
 
 
 def _formatted(df) -> str:
@@ -36,7 +38,13 @@ def test_cleaned_queries_prune_columns_and_push_filters(spark, sf001, job, colum
 
 @pytest.mark.parametrize(
     "job",
-    [reports.run_reports, squads.club_rankings, feed.apply_player_updates, feed.club_transfers, loads.load_wide_column],
+    [
+        lambda spark, data_dir: reports.reports_for(read_players(spark, data_dir), read_formation_slots(spark, data_dir)),
+        lambda spark, data_dir: apply_updates(read_players(spark, data_dir), read_player_updates(spark, data_dir)),
+        squads.club_rankings,
+        feed.club_transfers,
+        loads.load_wide_column,
+    ],
 )
 def test_no_python_evaluation(spark, sf001, job):
     plan = _formatted(job(spark, sf001))

@@ -62,8 +62,8 @@ def money_fixed_scale(text: Column | str, factor: int) -> Column:
     decimal(18,0), the types of the relational load.
     """
     digits = money_digits(text)
-    whole = F.when(_is_number(digits), digits.try_cast("decimal(10,0)"))
-    return whole * F.lit(factor)
+    whole = F.when(_is_number(digits), digits.try_cast("decimal(12,0)"))
+    return (whole * F.lit(factor)).try_cast("decimal(15,0)" if factor <= 1000 else "decimal(18,0)")
 
 
 def fixed_scale_wage(text: Column | str) -> Column:

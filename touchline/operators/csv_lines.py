@@ -45,8 +45,8 @@ def split_fields(text: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_ITEM), 1)
 
     def unquote(t: Column) -> Column:
-        inner = F.regexp_extract(t, r'^"((?:[^"]|"")*)"', 1)
-        tail = F.regexp_extract(t, r'^"(?:[^"]|"")*"(.*)$', 1)
+        inner = F.regexp_extract(t, r'^"((?:[^"]|"")*+)"', 1)
+        tail = F.regexp_extract(t, r'^"(?:[^"]|"")*+"(.*)$', 1)
         value = F.when(t.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), tail)).otherwise(t)
         return F.nullif(value, F.lit(""))
 
@@ -160,6 +160,37 @@ def quarantined_lines(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("kind") == F.lit("bad")).select("file_name", "line_number", "line", "reason")
 
 
+def named_cells(lines: DataFrame) -> DataFrame:
+    """One row per non-null field of every whole line, whatever its content:
+    file_name, line_number, column_name and value as text.
+
+    Every column that a file's header names is kept under its lower-cased name;
+    an empty name becomes '_c' and the field's position from 0. A header whose
+    names become equal makes the job fail.
+    """
+    names = F.transform(
+        "header_names", lambda n, i: F.when(n == "", F.concat(F.lit("_c"), i.cast("string"))).otherwise(F.lower(n))
+    )
+    clash = F.raise_error(F.concat(F.lit("column names of one header are equal in "), F.col("file_name")))
+    headers = file_headers(lines).select("file_name", names.alias("_names"))
+    headers = headers.select(
+        "file_name", F.when(F.size(F.array_distinct("_names")) == F.size("_names"), F.col("_names")).otherwise(clash).alias("_names")
+    )
+    whole = classify_lines(lines).where(
+        F.col("kind").isin("valid", "bad") & F.col("well_formed") & (F.size("fields") == F.col("header_fields"))
+    )
+    cells = whole.join(headers, "file_name").select("file_name", "line_number", "_names", F.posexplode("fields").alias("_pos", "value"))
+    return cells.where(F.col("value").isNotNull()).select(
+        "file_name", "line_number", F.get("_names", F.col("_pos")).alias("column_name"), "value"
+    )
+
+
+def incomplete_lines(lines: DataFrame) -> DataFrame:
+    """Lines that ``named_cells`` can't read: an open quote or another field count."""
+    broken = ~F.col("well_formed") | (F.size("fields") != F.col("header_fields"))
+    return quarantined_lines(classify_lines(lines).where(broken))
+
+
 def file_summary(lines: DataFrame) -> DataFrame:
     """Per file: byte-order mark, carriage returns, header width and the
     count of valid, bad, blank and repeated-header lines."""

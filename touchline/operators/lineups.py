@@ -40,36 +40,32 @@ def slot_counts(slots: DataFrame, formation: str | None = None) -> DataFrame:
 
 
 def slot_candidates(cleaned: DataFrame, slots: DataFrame, formation: str | None = None) -> DataFrame:
-    """Every (formation, club, slot, player row) pairing where the row's
-    position is eligible for the slot. The slot table is a formation
-    definition of a few dozen rows; Spark's size check (file statistics
-    against the broadcast threshold, then adaptive execution) broadcasts it,
-    and would fall back to a shuffle join if a slot table were ever large."""
-    players = cleaned.select("club", "position", "player_id", "overall")
-    return players.join(formation_slots(slots, formation), "position")
+    """Every (formation, club, slot, row) pairing where the row's position is
+    eligible for the slot. Reduce the rows per club and position first. The
+    slot table is a formation definition of a few dozen rows; Spark's size
+    check broadcasts it, and would fall back to a shuffle join if a slot table
+    were ever large."""
+    return cleaned.join(formation_slots(slots, formation), "position")
 
 
 def formation_lineup(cleaned: DataFrame, slots: DataFrame, formation: str = DEFAULT_FORMATION) -> DataFrame:
     """Per club and slot the best eligible row (highest overall, ties to the
     smallest player_id); slots are chosen independently."""
-    cand = slot_candidates(cleaned, slots, formation)
-    best = best_row_per_group(
-        cand,
-        ["club", "slot"],
-        [-F.col("overall"), F.col("player_id")],
-        ["player_id", "overall"],
-    )
+    order, kept = [-F.col("overall"), F.col("player_id")], ["player_id", "overall"]
+    per_position = best_row_per_group(cleaned, ["club", "position"], order, kept)
+    best = best_row_per_group(slot_candidates(per_position, slots, formation), ["club", "slot"], order, kept)
     return best.select("club", "slot", "player_id", "overall")
 
 
 def lineup_totals(cleaned: DataFrame, slots: DataFrame, formation: str | None = None) -> DataFrame:
     """Per formation and club: slots filled, whether all are filled, and the
     summed best rating, with slots chosen independently (a CB or CM row may
-    fill two slots)."""
-    cand = slot_candidates(cleaned, slots, formation)
+    fill two slots). A slot counts as filled if a player with a rating fits it."""
+    per_position = cleaned.groupBy("club", "position").agg(F.max("overall").alias("overall"))
+    cand = slot_candidates(per_position, slots, formation)
     per_slot = cand.groupBy("formation", "club", "slot").agg(F.max("overall").alias("rating"))
     per_club = per_slot.groupBy("formation", "club").agg(
-        F.count("slot").alias("slots_filled"),
+        F.count("rating").alias("slots_filled"),
         F.sum("rating").cast("bigint").alias("total_overall"),
     )
     return per_club.join(slot_counts(slots, formation), "formation").withColumn(
@@ -81,12 +77,11 @@ def club_slot_coverage(cleaned: DataFrame, slots: DataFrame, formation: str = DE
     """Per club: slots filled, completeness, lineup total and rank among the
     complete clubs (null for incomplete ones)."""
     totals = lineup_totals(cleaned, slots, formation)
-    complete = competition_rank(
-        totals.where(F.col("complete")), "total_overall", "strength_rank"
-    )
-    incomplete = totals.where(~F.col("complete")).withColumn("strength_rank", F.lit(None).cast("int"))
-    cols = ["club", "slots_filled", "complete", "total_overall", "strength_rank"]
-    return complete.select(*cols).unionByName(incomplete.select(*cols))
+    # Null totals rank last, so incomplete clubs never shift a complete one.
+    strength = totals.withColumn("_strength", F.when(F.col("complete"), F.col("total_overall")))
+    ranked = competition_rank(strength, "_strength", "_rank")
+    rank = F.when(F.col("complete"), F.col("_rank")).alias("strength_rank")
+    return ranked.select("club", "slots_filled", "complete", "total_overall", rank)
 
 
 def best_lineup_per_formation(cleaned: DataFrame, slots: DataFrame) -> DataFrame:
@@ -124,12 +119,22 @@ def distinct_player_lineups(
     counts = slot_counts(slots, formation)
     if max_slots is None:
         max_slots = counts.agg(F.max("slots")).first()[0] or 0
+    # A slot's best candidates are among the best of each of its positions.
+    best_first = [F.col("score").desc(), F.col("player_id")]
+    in_position = Window.partitionBy("club", "position").orderBy(*best_first)
+    per_position = (
+        cleaned.groupBy("club", "position", "player_id")
+        .agg(F.max("overall").alias("score"))
+        .withColumn("_place", F.row_number().over(in_position))
+        .where(F.col("_place") <= F.lit(max_slots))
+        .drop("_place")
+    )
     cand = (
-        slot_candidates(cleaned, slots, formation)
+        slot_candidates(per_position, slots, formation)
         .groupBy("formation", "club", "slot", "player_id")
-        .agg(F.max("overall").alias("score"))
+        .agg(F.max("score").alias("score"))
     )
-    w = Window.partitionBy("formation", "club", "slot").orderBy(F.col("score").desc(), F.col("player_id"))
+    w = Window.partitionBy("formation", "club", "slot").orderBy(*best_first)
     pruned = cand.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= F.lit(max_slots))
     slot_lists = formation_slots(slots, formation).groupBy("formation").agg(
         F.collect_set("slot").alias("formation_slots"), F.count_distinct("slot").alias("slots")

@@ -9,8 +9,8 @@ None of them funnels a whole table through one task:
   aggregation, so a club holding a third of all rows is reduced before the
   shuffle;
 * ``competition_rank`` ranks distinct metric values in quantile buckets, so no
-  global window sorts every value in one task; the bucket boundaries are a
-  small collected list, so every branch of the plan sees the same ones.
+  global window sorts every value in one task; the bucket boundaries are
+  stored once, so every branch of the plan sees the same ones.
 """
 
 from __future__ import annotations
@@ -61,7 +61,9 @@ def best_row_per_group(
     )
 
 
-MAX_RANK_PARTITIONS = 10000
+# Boundary rows (one per ranked group) that are sent to every executor; more of
+# them are joined by a shuffle.
+SMALL_BOUNDARY_TABLE = 10000
 
 
 def materialized(df: DataFrame) -> DataFrame:
@@ -96,11 +98,9 @@ def competition_rank(
     ranks are exact; only the balance of the ranges is approximate. The ranks
     are joined back on (partition, value), null-safe.
 
-    The range boundaries are computed once and collected: at most
-    ``buckets - 1`` values per partition key, for at most
-    ``MAX_RANK_PARTITIONS`` keys (partition by few keys, such as a metric or a
-    formation). Using the same literal boundaries in every branch of the plan
-    keeps the ranks consistent even when Spark recomputes a branch.
+    The range boundaries, at most ``buckets - 1`` values per partition key,
+    are computed once (``materialized``), which keeps the ranks consistent even
+    when Spark recomputes a branch of the plan.
 
     ``df`` feeds the boundaries, the ranks and the final join, so it is
     computed once (``materialized``) unless ``materialize_input`` is False,
@@ -114,13 +114,11 @@ def competition_rank(
     v = F.col(value)
     distinct = base.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
     fractions = [i / buckets for i in range(1, buckets)]
-    bounds_plan = distinct.where(v.isNotNull()).groupBy(*keys).agg(
-        F.percentile_approx(value, fractions, 1000).alias("_bounds")
+    bounds = materialized(
+        distinct.where(v.isNotNull()).groupBy(*keys).agg(F.percentile_approx(value, fractions, 1000).alias("_bounds"))
     )
-    bound_rows = bounds_plan.limit(MAX_RANK_PARTITIONS + 1).collect()
-    if len(bound_rows) > MAX_RANK_PARTITIONS:
-        raise ValueError(f"competition_rank partitions by at most {MAX_RANK_PARTITIONS} keys")
-    stats = df.sparkSession.createDataFrame(bound_rows, bounds_plan.schema)
+    if bounds.limit(SMALL_BOUNDARY_TABLE + 1).count() <= SMALL_BOUNDARY_TABLE:
+        bounds = F.broadcast(bounds)
     if descending:
         in_range = F.size(F.filter(F.col("_bounds"), lambda b: b > v))
         order = v.desc()
@@ -129,7 +127,7 @@ def competition_rank(
         order = v.asc()
     # Nulls go to a range after the last one, so they never shift an offset;
     # a partition with only nulls has no boundaries and no other range.
-    bucketed = distinct.join(F.broadcast(stats), keys, "left").withColumn(
+    bucketed = distinct.join(bounds, keys, "left").withColumn(
         "_b", F.when(v.isNull(), F.lit(buckets)).otherwise(in_range)
     )
     earlier = Window.unboundedPreceding

@@ -11,16 +11,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans.loads import relational_rows, wide_column_rows
+from touchline.operators.csv_lines import classify_lines, named_cells, typed_players
+from touchline.plans.loads import relational_rows
 from touchline.plans.reports import reports_for
-from touchline.sources.csv_files import cast_export_columns, read_player_csv
+from touchline.sources.csv_files import cast_export_columns, read_export_lines, read_player_csv
 from touchline.sources.sinks import CASSANDRA_FORMAT, write_relational, write_wide_column
 
 
 def read_export(spark: SparkSession, csv_path: str, infer_types: bool = False) -> DataFrame:
-    """The export as player rows. By default every field is read as text and
-    cast by column name; with ``infer_types`` Spark infers the types first
-    (one extra pass over the files)."""
+    """The export as player rows. By default each file's columns are bound by
+    its own header, so the files of a folder may differ; lines that can't become
+    a player row are left out. With ``infer_types`` Spark's CSV reader infers the
+    types (one extra pass), which needs files of one layout."""
+    if not infer_types:
+        return typed_players(classify_lines(read_export_lines(spark, csv_path)))
     return cast_export_columns(read_player_csv(spark, csv_path, infer_types=infer_types))
 
 
@@ -48,5 +52,6 @@ def relational_load_from_export(
 def wide_column_load_from_export(
     spark: SparkSession, csv_path: str, keyspace: str, table: str, fmt: str = CASSANDRA_FORMAT
 ) -> None:
-    """Copy every row of the CSV export files to a wide-column table."""
-    write_wide_column(wide_column_rows(read_export(spark, csv_path)), keyspace, table, fmt)
+    """Copy every field of the CSV export files to a wide-column table, one row
+    per cell, under the column name that its own file's header gives it."""
+    write_wide_column(named_cells(read_export_lines(spark, csv_path)), keyspace, table, fmt)

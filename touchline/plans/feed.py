@@ -10,16 +10,17 @@ from touchline.functions.money import money_euros_exact
 from touchline.operators import feed
 from touchline.operators.cleaning import cleaned_players
 from touchline.operators.lineups import strongest_formation_club
+from touchline.session import run_folder
 from touchline.sources.tables import read_formation_slots, read_player_updates, read_players
 
 
 def apply_player_updates(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """The player table with the feed merged in; written to ``output_path``
-    when given (which must not exist yet)."""
+    """The player table with the feed merged in, as written to ``output_path``
+    (which must not exist yet) or to a new run folder."""
+    output_path = output_path or run_folder(spark, "merged-players")
     merged = feed.apply_updates(read_players(spark, data_dir), read_player_updates(spark, data_dir))
-    if output_path is not None:
-        merged.write.mode("errorifexists").parquet(output_path)
-    return merged
+    merged.write.mode("errorifexists").parquet(output_path)
+    return spark.read.parquet(output_path)
 
 
 def latest_update_per_player(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import csv_lines
-from touchline.sources.sinks import write_quarantine
+from touchline.session import run_folder
+from touchline.sources.sinks import read_quarantine, write_quarantine
 from touchline.sources.tables import read_player_csv_lines
 
 
@@ -18,20 +19,24 @@ def ingest_player_csv(
     quarantine_path: str | None = None,
 ) -> DataFrame:
     """Typed player rows from the raw export lines, columns bound by header
-    name. With paths given, the typed rows (to a new table) and the
-    quarantined lines are written from one classification pass."""
-    classified = csv_lines.classify_lines(read_player_csv_lines(spark, data_dir))
-    if output_path is not None or quarantine_path is not None:
-        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-        if output_path is not None:
-            csv_lines.typed_players(classified).write.mode("errorifexists").parquet(output_path)
-        if quarantine_path is not None:
-            write_quarantine(csv_lines.quarantined_lines(classified), quarantine_path)
-    return csv_lines.typed_players(classified)
-
-
-def quarantine_bad_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_lines.quarantined_lines(csv_lines.classify_lines(read_player_csv_lines(spark, data_dir)))
+    name, as written to a new table. The quarantined lines are written from the
+    same classification pass. Paths that are not given lie in a new run folder."""
+    output_path = output_path or run_folder(spark, "typed-players")
+    classified = csv_lines.classify_lines(read_player_csv_lines(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        csv_lines.typed_players(classified).write.mode("errorifexists").parquet(output_path)
+        write_quarantine(csv_lines.quarantined_lines(classified), quarantine_path or run_folder(spark, "quarantine"))
+    finally:
+        classified.unpersist()
+    return spark.read.parquet(output_path)
+
+
+def quarantine_bad_csv_lines(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """The lines that can't become a player row, as written to the quarantine."""
+    quarantine_path = quarantine_path or run_folder(spark, "quarantine")
+    bad = csv_lines.quarantined_lines(csv_lines.classify_lines(read_player_csv_lines(spark, data_dir)))
+    write_quarantine(bad, quarantine_path)
+    return read_quarantine(spark, quarantine_path)
 
 
 def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,8 +20,9 @@ from touchline.functions.money import (
     unit_aware_wage,
 )
 from touchline.operators.cleaning import cleaned_players, lowercase_columns
-from touchline.operators.csv_lines import classify_lines, quarantined_lines, typed_players
+from touchline.operators.csv_lines import classify_lines, incomplete_lines, named_cells, quarantined_lines, typed_players
 from touchline.schema import RELATIONAL_COLUMNS
+from touchline.session import run_folder
 from touchline.sources.sinks import CASSANDRA_FORMAT, write_quarantine, write_relational, write_wide_column
 from touchline.sources.tables import read_player_csv_lines, read_players
 
@@ -85,9 +86,7 @@ def load_wide_column_to(
 
 def _csv_players(spark: SparkSession, data_dir: str, quarantine_dir: str | None) -> DataFrame:
     classified = classify_lines(read_player_csv_lines(spark, data_dir))
-    if quarantine_dir is not None:
-        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-        write_quarantine(quarantined_lines(classified), quarantine_dir)
+    write_quarantine(quarantined_lines(classified), quarantine_dir or run_folder(spark, "quarantine"))
     return typed_players(classified)
 
 
@@ -101,6 +100,15 @@ def load_wide_column_from_csv(spark: SparkSession, data_dir: str, quarantine_dir
     return wide_column_rows(_csv_players(spark, data_dir, quarantine_dir))
 
 
+def load_wide_column_all_csv_columns(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Every field of the raw CSV export lines under the name its file's header
+    gives it, known or not, one row per cell. Lines with an open quote or another
+    field count are set aside."""
+    lines = read_player_csv_lines(spark, data_dir)
+    write_quarantine(incomplete_lines(lines), quarantine_dir or run_folder(spark, "quarantine"))
+    return named_cells(lines)
+
+
 def load_relational_from_csv_to(
     spark: SparkSession,
     data_dir: str,

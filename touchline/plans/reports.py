@@ -15,9 +15,10 @@ from touchline.operators.cleaning import cleaned_players
 from touchline.operators.csv_lines import classify_lines, quarantined_lines, typed_players
 from touchline.operators.lineups import strongest_formation_club as _strongest
 from touchline.operators.lineups import strongest_formation_club_distinct as _strongest_distinct
-from touchline.operators.reports import report_lines
+from touchline.operators.reports import REPORT_NAMES, report_lines
 from touchline.schema import SKILLS
-from touchline.sources.sinks import write_quarantine, write_reports
+from touchline.session import run_folder
+from touchline.sources.sinks import read_reports, write_quarantine, write_reports
 from touchline.sources.tables import read_formation_slots, read_player_csv_lines, read_players
 
 # Columns the six questions read; the cleaned rows keep only these.
@@ -79,19 +80,24 @@ def top_striker_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reports_for(players: DataFrame, slots: DataFrame, output_dir: str | None = None) -> DataFrame:
-    """Clean the rows once, keep them (memory, spilling to disk) for all six
-    questions, and optionally write the report lines to ``output_dir``."""
-    cleaned = cleaned_players(players).select(*REPORT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    lines = report_lines(cleaned, slots)
-    if output_dir is not None:
-        write_reports(lines, output_dir)
+    """Report lines of the six questions. With an ``output_dir``, the cleaned
+    rows are kept (memory, spilling to disk) for all questions while the lines
+    are written there, and the written lines are returned."""
+    cleaned = cleaned_players(players).select(*REPORT_COLUMNS)
+    if output_dir is None:
+        return report_lines(cleaned, slots)
+    cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_reports(report_lines(cleaned, slots), output_dir, REPORT_NAMES)
+    finally:
         cleaned.unpersist()
-    return lines
+    return read_reports(players.sparkSession, output_dir)
 
 
 def run_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read the player export, answer the six questions and, given
-    ``output_dir``, write one text line per report."""
+    """Read the player export, answer the six questions and write one text
+    line per report, to a new run folder if ``output_dir`` names none."""
+    output_dir = output_dir or run_folder(spark, "reports")
     return reports_for(read_players(spark, data_dir), read_formation_slots(spark, data_dir), output_dir)
 
 
@@ -103,8 +109,7 @@ def run_reports_from_csv(
 ) -> DataFrame:
     """As ``run_reports``, starting from the raw CSV export lines: valid lines
     become player rows, and bad lines are written to ``quarantine_dir``."""
+    output_dir = output_dir or run_folder(spark, "reports")
     classified = classify_lines(read_player_csv_lines(spark, data_dir))
-    if quarantine_dir is not None:
-        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-        write_quarantine(quarantined_lines(classified), quarantine_dir)
+    write_quarantine(quarantined_lines(classified), quarantine_dir or run_folder(spark, "quarantine"))
     return reports_for(typed_players(classified), read_formation_slots(spark, data_dir), output_dir)

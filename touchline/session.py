@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime
@@ -31,6 +33,21 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return value or None
 
 
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for the output of one run, shared by the cluster."""
+    root = checkpoint_root(spark)
+    if not root:
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster, or name an output folder")
+    return f"{root.rstrip('/')}/touchline-runs/{job}/{uuid.uuid4().hex}"
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a glob pattern, on any file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().toString() for status in found or [])
+
+
 def build_session(master: str | None = None, app_name: str = "touchline", **conf: str) -> SparkSession:
     """A session with ``RECOMMENDED_CONF`` plus ``conf`` (dots written as
     underscores are not translated; pass real keys via a dict)."""

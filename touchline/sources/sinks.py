@@ -7,15 +7,18 @@ credentials always come from the caller.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.session import checkpoint_root
 
 __all__ = [
     "CASSANDRA_FORMAT",
     "checkpoint_root",
+    "read_quarantine",
+    "read_reports",
     "write_catalog_table",
     "write_quarantine",
     "write_relational",
@@ -26,12 +29,17 @@ __all__ = [
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 
 
-def write_reports(reports: DataFrame, output_dir: str) -> None:
+def write_reports(reports: DataFrame, output_dir: str, names: Sequence[str] = ()) -> None:
     """Write (report, line) rows as text: one folder partition per report
     (``report=<name>/``) holding its newline-terminated line. Partitions are
     named after the questions, so they read back as strings. A rerun
     replaces the earlier reports: only the partitions being written are
-    replaced (dynamic partition overwrite), nothing else in the folder."""
+    replaced (dynamic partition overwrite), nothing else in the folder.
+    Questions of ``names`` without an answer get an empty line, so that no
+    earlier answer outlives them."""
+    if names:
+        asked = reports.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, names))).alias("report"))
+        reports = asked.join(reports, "report", "left").fillna("", ["line"])
     (
         reports.select("report", "line")
         .repartition("report")
@@ -42,6 +50,11 @@ def write_reports(reports: DataFrame, output_dir: str) -> None:
     )
 
 
+def read_reports(spark: SparkSession, output_dir: str) -> DataFrame:
+    """(report, line) of the questions that had an answer."""
+    return spark.read.text(output_dir).where(F.col("value") != "").select("report", F.col("value").alias("line"))
+
+
 def write_relational(
     df: DataFrame,
     url: str,
@@ -69,6 +82,12 @@ def write_quarantine(bad_lines: DataFrame, path: str) -> None:
     )
 
 
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantined lines; an empty quarantine has no rows."""
+    schema = "line_number bigint, line string, reason string, file_name string"
+    return spark.read.schema(schema).parquet(path).select("file_name", "line_number", "line", "reason")
+
+
 def write_catalog_table(df: DataFrame, table: str, mode: str = "errorifexists", fmt: str = "parquet") -> None:
     """Write ``df`` as a table of the session catalog (same failure rule)."""
     df.write.mode(mode).format(fmt).saveAsTable(table)

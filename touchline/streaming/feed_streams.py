@@ -11,7 +11,9 @@ counts use Spark's Parquet file sink, which commits through its own log.
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
+import uuid
+
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from touchline.functions.money import money_euros_exact
 from touchline.operators.feed import UPDATE_COLUMNS, effective_updates
+from touchline.session import matching_paths
 from touchline.streaming import state_functions
 
 cloudpickle.register_pickle_by_value(state_functions)
@@ -267,6 +270,11 @@ def _club_deltas(transitions: DataFrame, base: DataFrame) -> DataFrame:
     )
 
 
+def _base_contributions(spark: SparkSession, root: str) -> DataFrame:
+    """The first complete base table under ``root``."""
+    return spark.read.parquet(matching_paths(spark, f"{root}/base/*/_SUCCESS")[0].rpartition("/")[0])
+
+
 def start_club_wage_bill(
     players: DataFrame,
     updates: DataFrame,
@@ -284,13 +292,11 @@ def start_club_wage_bill(
     under ``output_dir/deltas`` (replaced on replay). Current bills are the
     base totals plus all deltas (``read_club_wage_bills``).
     """
-    base_dir = f"{output_dir.rstrip('/')}/base"
-    spark = players.sparkSession
-    try:
-        spark.read.parquet(base_dir)
-    except Exception:
-        player_base_contributions(players).write.mode("errorifexists").parquet(base_dir)
-    base = spark.read.parquet(base_dir)
+    root, spark = output_dir.rstrip("/"), players.sparkSession
+    if not matching_paths(spark, f"{root}/base/*/_SUCCESS"):
+        # Each attempt has its own folder, so one that was cut short does no harm.
+        player_base_contributions(players).write.parquet(f"{root}/base/{uuid.uuid4().hex}")
+    base = _base_contributions(spark, root)
     keyed = updates.select(
         "player_id", "update_id", F.unix_micros("updated_at").alias("updated_us"), "club", "position", "wage"
     )
@@ -305,7 +311,12 @@ def start_club_wage_bill(
     write_deltas = _batch_writer(f"{output_dir.rstrip('/')}/deltas")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_deltas(_club_deltas(batch, base), batch_id)
+        # The transitions are read three times; the state function should run once.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_deltas(_club_deltas(batch, base), batch_id)
+        finally:
+            batch.unpersist()
 
     stream = transitions.writeStream.outputMode("append").foreachBatch(apply)
     return _run(stream, checkpoint_dir, available_now)
@@ -314,17 +325,15 @@ def start_club_wage_bill(
 def read_club_wage_bills(spark: SparkSession, output_dir: str) -> DataFrame:
     """Current per-club head count and wage bill (null when no wage converts)."""
     root = output_dir.rstrip("/")
-    base = spark.read.parquet(f"{root}/base").where(F.col("club").isNotNull()).select(
+    base = _base_contributions(spark, root).where(F.col("club").isNotNull()).select(
         "club",
         F.lit(1).cast("bigint").alias("d_players"),
         F.col("wage_sum").cast("decimal(38,8)").alias("d_wage"),
         F.col("wage_rows").cast("bigint").alias("d_wage_rows"),
     )
-    try:
-        deltas = spark.read.parquet(f"{root}/deltas").drop("batch_id")
-        parts = base.unionByName(deltas)
-    except Exception:
-        parts = base
+    parts = base
+    if matching_paths(spark, f"{root}/deltas/batch_id=*"):
+        parts = base.unionByName(spark.read.parquet(f"{root}/deltas").drop("batch_id"))
     totals = parts.groupBy("club").agg(
         F.sum("d_players").alias("players"),
         F.sum("d_wage").alias("_wage"),

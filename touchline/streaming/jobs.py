@@ -8,24 +8,16 @@ session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.session import checkpoint_root
+from touchline.session import run_folder
 from touchline.sources.tables import read_players
 from touchline.streaming import feed_streams as fs
 
 
-def run_folder(spark: SparkSession, job: str) -> str:
-    root = checkpoint_root(spark)
-    if not root:
-        raise ValueError("streaming jobs need spark.checkpoint.dir (a folder shared by the cluster)")
-    return f"{root.rstrip('/')}/touchline-runs/{job}/{uuid.uuid4().hex}"
-
-
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fs.read_update_stream(spark, data_dir, file_glob="player_updates.parquet")
+    # A pattern reads the table whether it is one file or a folder of files.
+    return fs.read_update_stream(spark, f"{data_dir.rstrip('/')}/player_updates.parque[t]")
 
 
 def stream_player_updates_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
