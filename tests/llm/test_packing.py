@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tests.llm.rows import documents, odd_texts
@@ -23,7 +24,7 @@ def test_word_encoder_equals_the_tokenizer():
     tokenizer = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
     texts = ["", "Don't stop, it's  fine...", "İ| İa ÉTÉ, été", "a b\tc\x1fd 12a,", "<|endoftext|> x<|endoftext|>", "word\x01word ' 's", "é é."]
     texts += [text or "" for text in odd_texts()]
-    found = word_encoder(tokenizer_file(WORD_TOKENIZER))(texts)
+    found = word_encoder(tokenizer_file(WORD_TOKENIZER))(pa.array(texts))
     assert [ids.tolist() for ids in found] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 

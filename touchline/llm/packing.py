@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,8 @@ from touchline.llm.word_tokens import word_encoder
 GROUP_WINDOWS = 256
 LONGEST_PIECE = 512
 PIECES_PER_BATCH = 4096
-TEXTS_AT_ONCE = 64
+# Bytes of text that are tokenized at once, unless one text is longer.
+TEXT_BYTES_AT_ONCE = 1 << 23
 PIECES_SCHEMA = "doc_id long, start long, ids array<int>, doc_tokens long, sequence_id long, offset long"
 
 
@@ -91,11 +93,12 @@ def _packed(batches: Iterator[pa.RecordBatch], encoder: Callable, end_id: int, c
         waiting.clear()
 
     def encoded() -> Iterator[tuple[int, np.ndarray]]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
-                batch = whole.slice(at, TEXTS_AT_ONCE)
-                texts = [text or "" for text in batch.column("text").to_pylist()]
-                yield from zip(batch.column("doc_id").to_pylist(), encode(texts))
+        for batch in batches:
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+            cuts = (np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // TEXT_BYTES_AT_ONCE)) + 1).tolist()
+            for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+                part = batch.slice(start, end - start)
+                yield from zip(part.column("doc_id").to_pylist(), encode(part.column("text")))
 
     for doc_id, text_ids in encoded():
         ids = np.append(text_ids, np.int32(end_id))

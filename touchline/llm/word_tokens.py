@@ -10,6 +10,8 @@ from itertools import islice
 from string import punctuation
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Words whose ids are remembered between documents (about 300 MB for each Python
@@ -19,7 +21,7 @@ LONGEST_REMEMBERED = 40
 
 
 @lru_cache(maxsize=2)
-def word_encoder(tokenizer_file: str) -> Callable[[list[str]], list[np.ndarray]]:
+def word_encoder(tokenizer_file: str) -> Callable[[pa.StringArray], list[np.ndarray]]:
     """A function from texts to their ids, without special tokens added.
 
     The tokenizer must drop white space, never join characters across it, and
@@ -53,10 +55,10 @@ def word_encoder(tokenizer_file: str) -> Callable[[list[str]], list[np.ndarray]]
     def learn(new: set[str]) -> None:
         """Add the ids of ``new`` words. Words of letters are encoded together; a
         word followed by punctuation gets the ids of the word and of the marks."""
-        parted = [(word, word.rstrip(punctuation)) for word in new if not word.isalpha()]
-        # One capital letter gains a mark in lower case, which would join the others.
-        marked = [(word, stem, word[len(stem) :]) for word, stem in parted if stem.lower().isalpha()]
-        letters = {stem for _, stem, _ in marked}.union(filter(str.isalpha, new)).difference(known)
+        plain = set(filter(str.isalpha, new))
+        marked = list(new.difference(plain))
+        stems = [word.rstrip(punctuation) for word in marked]
+        letters = plain.union(filter(str.isalpha, stems)).difference(known)
         if folds_case:
             capital = [word for word in letters if word.isascii() and not word.islower()]
             letters = letters.difference(capital).union([word.lower() for word in capital]).difference(known)
@@ -65,24 +67,35 @@ def word_encoder(tokenizer_file: str) -> Callable[[list[str]], list[np.ndarray]]
             known.update(zip(letters, together(letters)))
         if folds_case:
             known.update([(word, known[word.lower()]) for word in capital])
-        others = {marks for _, _, marks in marked}.union(word for word, stem in parted if not stem.lower().isalpha())
-        if others := list(others.difference(known)):
+        # One capital letter gains a mark in lower case, which would join the others.
+        whole = [word for word, stem in zip(marked, stems) if not stem.isalpha() or "İ" in stem]
+        tails = [word[len(stem) :] for word, stem in zip(marked, stems)]
+        if others := list(set(tails).union(whole).difference(known)):
             known.update(zip(others, one_by_one(others)))
-        known.update([(word, known[stem] + known[marks]) for word, stem, marks in marked])
+        known.update({word: known[stem] + known[tail] for word, stem, tail in zip(marked, stems, tails) if word not in known})
 
-    def encode(texts: list[str]) -> list[np.ndarray]:
+    def encode(texts: pa.StringArray) -> list[np.ndarray]:
         if len(known) > REMEMBERED_WORDS:
             # Frequent words were met first; they stay.
             first = list(islice(known.items(), REMEMBERED_WORDS // 2))
             known.clear()
             known.update(first)
-        parts = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*parts).difference(known)
-        if new:
+        words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        if new := set(distinct).difference(known):
             learn(new)
-        ids = [np.frombuffer(b"".join(map(known.__getitem__, words)), "<i4") for words in parts]
+        parts = [known[word] for word in distinct]
         for word in [word for word in new if len(word) > LONGEST_REMEMBERED]:
             del known[word]
-        return ids
+        # The ids of the distinct words side by side, then taken in the texts' order.
+        ids, sizes = np.frombuffer(b"".join(parts), "<i4"), np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        place = coded.indices.to_numpy()
+        counts = sizes[place]
+        ends = np.cumsum(np.append(0, counts))
+        shift = (np.cumsum(sizes) - sizes)[place] - ends[:-1]
+        found = ids[np.repeat(shift, counts) + np.arange(ends[-1])]
+        bounds = ends[words.offsets.to_numpy()].tolist()
+        return [found[start:end] for start, end in zip(bounds, bounds[1:])]
 
     return encode
