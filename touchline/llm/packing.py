@@ -29,7 +29,7 @@ GROUP_WINDOWS = 256
 LONGEST_PIECE = 512
 PIECES_PER_BATCH = 4096
 # Bytes of text that are tokenized at once, unless one text is longer.
-TEXT_BYTES_AT_ONCE = 1 << 23
+TEXT_BYTES_AT_ONCE = 1 << 22
 PIECES_SCHEMA = "doc_id long, start long, ids array<int>, doc_tokens long, sequence_id long, offset long"
 
 

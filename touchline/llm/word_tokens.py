@@ -14,9 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# Words whose ids are remembered between documents (about 300 MB for each Python
+# Words whose ids are remembered between documents (about 200 MB for each Python
 # worker), and their longest length.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED = 40
 
 
@@ -94,7 +94,10 @@ def word_encoder(tokenizer_file: str) -> Callable[[pa.StringArray], list[np.ndar
         counts = sizes[place]
         ends = np.cumsum(np.append(0, counts))
         shift = (np.cumsum(sizes) - sizes)[place] - ends[:-1]
-        found = ids[np.repeat(shift, counts) + np.arange(ends[-1])]
+        number = np.int32 if ends[-1] < 2**31 else np.int64
+        taken = np.repeat(shift.astype(number), counts)
+        taken += np.arange(ends[-1], dtype=number)
+        found = ids[taken]
         bounds = ends[words.offsets.to_numpy()].tolist()
         return [found[start:end] for start, end in zip(bounds, bounds[1:])]
 
