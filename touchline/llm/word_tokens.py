@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 # worker), and their longest length.
 REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED = 40
+WORDS_AT_ONCE = 5000
 
 
 @lru_cache(maxsize=2)
@@ -64,7 +65,9 @@ def word_encoder(tokenizer_file: str) -> Callable[[pa.StringArray], list[np.ndar
             letters = letters.difference(capital).union([word.lower() for word in capital]).difference(known)
         if letters:
             letters = list(letters)
-            known.update(zip(letters, together(letters)))
+            for at in range(0, len(letters), WORDS_AT_ONCE):
+                part = letters[at : at + WORDS_AT_ONCE]
+                known.update(zip(part, together(part)))
         if folds_case:
             known.update([(word, known[word.lower()]) for word in capital])
         # One capital letter gains a mark in lower case, which would join the others.
