@@ -19,6 +19,7 @@ labels every text scores 0.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -203,6 +204,16 @@ def _logistic(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return curve
 
 
+def _marked_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts with the smallest checksum of their runs of four words."""
+    for batch in batches:
+        runs = []
+        for text in batch.column("text").to_pylist():
+            words = (text or "").split()
+            runs.append(min(zlib.crc32(" ".join(words[i : i + 4]).encode()) for i in range(max(1, len(words) - 3))))
+        yield pa.RecordBatch.from_arrays([batch.column("text"), batch.column("toxic"), pa.array(runs, pa.int64())], ["text", "toxic", "run"])
+
+
 def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = [sorted({"".join(filter(str.isalpha, word)) for word in (text or "").lower().split()} - {""}) for text in batch.column("text").to_pylist()]
@@ -218,7 +229,10 @@ def _features_of(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iter
 def learn_toxicity(texts: DataFrame) -> ToxicityModel:
     """A model of the labelled ``texts(text, toxic)``, which should be a sample
     of bounded size."""
-    sample = texts.select("text", "toxic").checkpoint()
+    # Copies of one text would pass off all its words as insults. Near copies nearly
+    # always share the smallest hash of their runs of four words; one of them counts.
+    sample = texts.select("text", "toxic").mapInArrow(_marked_runs, "text string, toxic boolean, run long").dropDuplicates(["toxic", "run"])
+    sample = sample.select("text", "toxic").checkpoint()
     sizes = {bool(row.toxic): row["count"] for row in sample.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return ToxicityModel(None, np.array([50.0 if True in sizes else -50.0]))

@@ -14,9 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# Words whose ids are remembered between documents (about 200 MB for each Python
+# Words whose ids are remembered between documents (about 250 MB for each Python
 # worker), and their longest length.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_300_000
 LONGEST_REMEMBERED = 40
 WORDS_AT_ONCE = 5000
 
