@@ -44,6 +44,23 @@ def test_dropping_copies_keeps_columns_and_repeated_ids_once(spark):
     assert drop_copies(docs.limit(0)).count() == 0
 
 
+def odd_ids(spark, rows):
+    return spark.createDataFrame(rows, "doc_id long, text string")
+
+
+def test_dropping_copies_judges_rows_that_share_an_id_or_have_none(spark):
+    rows = [(1, "copied"), (None, "copied"), (None, "unique"), (None, "twice"), (None, "twice"), (7, "copied"), (7, "other")]
+    kept = drop_copies(odd_ids(spark, rows)).collect()
+    assert sorted(map(str, kept)) == sorted(map(str, odd_ids(spark, [rows[i] for i in (0, 2, 3, 6)]).collect()))
+
+
+def test_dropping_near_copies_judges_rows_that_share_an_id_or_have_none(spark):
+    a, b, c = (words(seed, 300) for seed in (21, 22, 23))
+    rows = [(3, a), (7, a.upper()), (7, b), (None, b.upper()), (None, c), (None, c.upper())]
+    kept = keep_one_of_each(odd_ids(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == sorted([(3, a), (7, b), (0, c)])
+
+
 def fingerprint(text):
     found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     if not found:

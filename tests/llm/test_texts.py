@@ -55,6 +55,15 @@ def test_context_finds_unseen_identifiers_and_masks_them(spark):
     assert mask_personal_data(docs.limit(0)).count() == 0
 
 
+def test_context_masks_each_text_at_its_own_positions(spark):
+    # Made-up addresses and account names, in rows that share an id or have none.
+    texts = [f"please contact user{i}@mail.example today" for i in range(30)] + ["please contact jo99871 today", "nothing private in this line"]
+    for doc_id in ("7", "null"):
+        docs = documents(spark, texts).selectExpr(f"cast({doc_id} as long) as doc_id", "text")
+        found = {r.text for r in mask_personal_data(docs).collect()}
+        assert found == {"please contact <EMAIL> today", "please contact <OTHER> today", texts[31]}
+
+
 def test_pieces_equal_the_library_and_spans_cover_the_text(spark):
     library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(PIECE_TOKENIZER))
     texts = odd_texts() + ["  two  spaces ", "ﬁne ½ ™ 　wide", "tab\there\r\n", "▁mark <s> </s>", "\x00nul", "é"]

@@ -8,7 +8,8 @@ equal when their ordered lists of identifiers are equal. Only identifiers are
 shuffled, never texts.
 
 Defined results: a null text counts as empty, and all empty texts are equal.
-A null id never wins over another id. Columns other than the id and the text
+A null id never wins over another id. Each row is judged by itself, so of rows
+that share an id, or have none, only those with equal texts are copies. Columns other than the id and the text
 are ignored by ``find_copies`` and kept by ``drop_copies``.
 """
 
@@ -19,9 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.row_keys import keyed_rows
 from touchline.llm.sides import small_side
 
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -32,7 +34,7 @@ LONGEST_CHUNK = 16384
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 BLOCK = 1 << 20
 
-RECIPE_SCHEMA = "doc_id long, n_chars long, text_sha256 string, recipe array<long>, checks array<long>"
+RECIPE_SCHEMA = "row_key long, doc_id long, n_chars long, text_sha256 string, recipe array<long>, checks array<long>"
 
 
 def chunk_ends(data: bytes) -> list[int]:
@@ -75,13 +77,14 @@ def _recipes(batches: Iterator[pa.RecordBatch], id_bits: int) -> Iterator[pa.Rec
             checks.append(check)
         yield pa.RecordBatch.from_arrays(
             [
+                batch.column("row_key"),
                 batch.column("doc_id"),
                 batch.column("n_chars"),
                 pa.array(digests, pa.string()),
                 pa.array(recipes, pa.list_(pa.int64())),
                 pa.array(checks, pa.list_(pa.int64())),
             ],
-            ["doc_id", "n_chars", "text_sha256", "recipe", "checks"],
+            ["row_key", "doc_id", "n_chars", "text_sha256", "recipe", "checks"],
         )
 
 
@@ -89,14 +92,20 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """For every row of ``docs``, the row that stands for all equal texts.
 
     Of equal texts the one with the most code points before white space is
-    deleted stays, then the smallest id. Returns ``doc_id, keep_id, group_size,
-    kept, text_sha256``, one row per input row. ``id_bits`` is the width of the
-    chunk identifiers.
+    deleted stays, then the smallest id, then any one row. Returns ``doc_id,
+    keep_id, group_size, kept, text_sha256``, one row per input row. ``id_bits``
+    is the width of the chunk identifiers.
     """
-    texts = docs.select(
-        F.col(id_col).cast("long").alias("doc_id"),
-        F.coalesce(F.char_length(text_col), F.lit(0)).cast("long").alias("n_chars"),
-        F.col(text_col).alias("text"),
+    return _compared(docs, F.monotonically_increasing_id(), F.col(id_col), F.col(text_col), id_bits).drop("row_key")
+
+
+def _compared(rows: DataFrame, row_key: Column, doc_id: Column, text: Column, id_bits: int = 64) -> DataFrame:
+    """What ``find_copies`` returns, with the key of each row."""
+    texts = rows.select(
+        row_key.alias("row_key"),
+        doc_id.cast("long").alias("doc_id"),
+        F.coalesce(F.char_length(text), F.lit(0)).cast("long").alias("n_chars"),
+        text.alias("text"),
     )
     recipes = texts.mapInArrow(lambda batches: _recipes(batches, id_bits), RECIPE_SCHEMA).checkpoint()
 
@@ -110,6 +119,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # over 2**65, so this list stays tiny for any corpus.
     ambiguous = [row.chunk_id for row in shared.select("chunk_id").collect()]
     recipes = recipes.select(
+        "row_key",
         "doc_id",
         "n_chars",
         "text_sha256",
@@ -127,10 +137,10 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         recipes.groupBy(*same)
         .agg(
             F.count("*").alias("group_size"),
-            F.max(F.struct("n_chars", (-F.col("doc_id")).alias("minus_id"))).alias("longest"),
+            F.max(F.struct("n_chars", (-F.col("doc_id")).alias("minus_id"), "row_key")).alias("longest"),
         )
         .where("group_size > 1")
-        .select(*same, "group_size", (-F.col("longest.minus_id")).alias("keep_id"))
+        .select(*same, "group_size", (-F.col("longest.minus_id")).alias("keep_id"), F.col("longest.row_key").alias("keep_key"))
         .checkpoint()
     )
     keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
@@ -138,27 +148,19 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         recipes.join(groups, same, "left")
         .withColumn("keep_id", keep_id)
         .select(
+            "row_key",
             "doc_id",
             "keep_id",
             F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-            F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+            (F.col("row_key") == F.coalesce("keep_key", "row_key")).alias("kept"),
             "text_sha256",
         )
     )
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of equal texts, all columns kept.
-
-    Rows that repeat an id along with the text are copies too: one of them stays.
-    """
-    found = find_copies(docs, id_col, text_col).where("group_size > 1").checkpoint()
-    dropped = small_side(found.where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct().checkpoint())
-    stay = docs.join(dropped, docs[id_col].eqNullSafe(dropped["dropped_id"]), "left_anti")
-    repeated = found.where("kept").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("repeated_id")).checkpoint()
-    if repeated.isEmpty():
-        return stay
-    repeats = docs[id_col].eqNullSafe(repeated["repeated_id"])
-    return stay.join(repeated, repeats, "left_anti").unionByName(
-        stay.join(repeated, repeats, "left_semi").dropDuplicates([id_col])
-    )
+    """``docs`` with one row of each group of equal texts, all columns kept."""
+    rows = keyed_rows(docs)
+    found = _compared(rows, F.col("row_key"), F.col("row")[id_col], F.col("row")[text_col])
+    dropped = small_side(found.where("not kept").select("row_key").checkpoint())
+    return rows.join(dropped, "row_key", "left_anti").select("row.*")

@@ -9,8 +9,8 @@ data, and a value is believed by the patterns that hold it. Values in trusted
 patterns are reported as kind ``other``.
 
 Positions are code points, end exclusive. Defined results: a null text counts
-as empty. Rows that repeat an id share what context finds in any of them only
-at the same positions of the same text. Other columns are ignored by
+as empty. What is found in a text depends on this text and the trusted patterns
+alone, so ids may be missing or repeated. Other columns are ignored by
 ``find_personal_data`` and kept by ``mask_personal_data``.
 """
 
@@ -24,8 +24,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.sides import small_side
-
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -43,10 +41,7 @@ SUPPORT = 3
 TRUST = 0.8
 ROUNDS = 2
 
-MENTIONS_SCHEMA = (
-    "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base string, "
-    "mentions array<struct<value:string,seed:boolean,start:int,end:int,patterns:array<string>>>"
-)
+SPANS_SCHEMA = "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base string, found string"
 
 
 def luhn(digits: str) -> bool:
@@ -108,27 +103,27 @@ def _identifiers(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int,
             yield start, end
 
 
-def _mention(text: str, start: int, end: int, seed: bool) -> dict:
+def _patterns(text: str, start: int, end: int) -> list[str]:
+    """Patterns of the words around a span."""
     left = [w.lower() for w in text[max(0, start - CONTEXT) : start].split()[-2:]]
     right = [w.lower() for w in text[end : end + CONTEXT].split()[:1]]
     patterns = [f"{' '.join(left)} <>"] if len(left) == 2 else []
     if left and right:
         patterns.append(f"{left[-1]} <> {right[0]}")
-    return {"value": text[start:end], "seed": seed, "start": start, "end": end, "patterns": patterns}
+    return patterns
 
 
-def _mentions(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Patterns with the values that they hold."""
     for batch in batches:
-        rows = []
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-            text = text or ""
-            base = known_formats(text)
-            mentions = [_mention(text, start, end, True) for _, start, end in base]
-            mentions += [_mention(text, *span, False) for span in _identifiers(text, [span[1:] for span in base])]
-            kinds = [kind for kind, _, _ in base]
-            row = {f"n_{kind}": kinds.count(kind) for kind in KINDS}
-            rows.append({"doc_id": doc_id, **row, "base": ",".join(f"{k}:{a}:{b}" for k, a, b in base), "mentions": mentions})
-        yield pa.RecordBatch.from_pylist(rows, schema)
+        links = set()
+        for text in filter(None, batch.column("text").to_pylist()):
+            base = [span[1:] for span in known_formats(text)]
+            for seed, spans in ((True, base), (False, _identifiers(text, base))):
+                links.update((p, text[a:b], seed) for a, b in spans for p in _patterns(text, a, b))
+        patterns, values, seeds = zip(*links) if links else ((), (), ())
+        columns = [pa.array(patterns, pa.string()), pa.array(values, pa.string()), pa.array(seeds, pa.bool_())]
+        yield pa.RecordBatch.from_arrays(columns, ["pattern", "value", "seed"])
 
 
 def trusted_patterns(links: DataFrame, support: int = SUPPORT, trust: float = TRUST, rounds: int = ROUNDS) -> DataFrame:
@@ -156,6 +151,33 @@ def trusted_patterns(links: DataFrame, support: int = SUPPORT, trust: float = TR
     return patterns.where(F.col("trust") >= trust)
 
 
+def learn_contexts(texts: DataFrame) -> frozenset[str]:
+    """The trusted patterns of ``texts(text)``. Each has several known values, so
+    they are few beside the texts."""
+    links = texts.mapInArrow(_links, "pattern string, value string, seed boolean").distinct().checkpoint()
+    return frozenset(row.pattern for row in trusted_patterns(links).select("pattern").collect())
+
+
+def found_by_context(text: str, base: list[tuple[str, int, int]], contexts: frozenset[str]) -> list[tuple[str, int, int]]:
+    """Spans that trusted patterns add to those of known formats."""
+    spans = _identifiers(text, [span[1:] for span in base]) if contexts else ()
+    return [("other", a, b) for a, b in spans if not contexts.isdisjoint(_patterns(text, a, b))]
+
+
+def _spans(batches: Iterator[pa.RecordBatch], contexts: frozenset[str]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for text in batch.column("text").to_pylist():
+            base = known_formats(text or "")
+            kinds = [kind for kind, _, _ in base]
+            listed = (",".join(f"{k}:{a}:{b}" for k, a, b in spans) for spans in (base, found_by_context(text or "", base, contexts)))
+            rows.append((*map(kinds.count, KINDS), *listed))
+        columns = zip(*rows) if rows else [()] * (len(KINDS) + 2)
+        types = [pa.int64()] * len(KINDS) + [pa.string()] * 2
+        arrays = [pa.array(column, kind) for column, kind in zip(columns, types)]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], ["doc_id", *(f"n_{k}" for k in KINDS), "base", "found"])
+
+
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_email, n_ip, n_card, n_phone, base, found`` per row.
 
@@ -163,61 +185,27 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     that context adds; both are comma-joined and may be empty.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    schema = pa.schema(
-        [("doc_id", pa.int64())]
-        + [(f"n_{kind}", pa.int64()) for kind in KINDS]
-        + [("base", pa.string())]
-        + [("mentions", pa.list_(pa.struct([("value", pa.string()), ("seed", pa.bool_()), ("start", pa.int32()), ("end", pa.int32()), ("patterns", pa.list_(pa.string()))])))]
-    )
-    marked = texts.mapInArrow(lambda batches: _mentions(batches, schema), MENTIONS_SCHEMA).checkpoint()
-    links = (
-        marked.select("doc_id", F.explode("mentions").alias("m"))
-        .select("doc_id", "m.value", "m.seed", "m.start", "m.end", F.explode("m.patterns").alias("pattern"))
-        .checkpoint()
-    )
-    trusted = trusted_patterns(links.select("pattern", "value", "seed").distinct().checkpoint()).checkpoint()
-    found = (
-        links.where("not seed")
-        .join(small_side(trusted), "pattern")
-        .select("doc_id", "start", "end")
-        .distinct()
-        .groupBy("doc_id")
-        .agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
-        .select("doc_id", F.array_join(F.transform("spans", lambda s: F.concat_ws(":", F.lit("other"), s["start"], s["end"])), ",").alias("found"))
-        .checkpoint()
-    )
-    return (
-        marked.drop("mentions")
-        .join(small_side(found), "doc_id", "left")
-        .withColumn("found", F.coalesce("found", F.lit("")))
-    )
-
-
-def masked(text: str, found: str | None) -> str:
+    contexts = learn_contexts(texts.select("text"))
+    return texts.mapInArrow(lambda batches: _spans(batches, contexts), SPANS_SCHEMA)
+
+
+def masked(text: str, contexts: frozenset[str]) -> str:
     """``text`` with each span of personal data replaced by its kind."""
-    spans = [(start, end, kind) for kind, start, end in known_formats(text)]
-    for span in found.split(",") if found else []:
-        kind, start, end = span.split(":")
-        spans.append((int(start), int(end), kind))
+    base = known_formats(text)
     parts, last = [], 0
-    for start, end, kind in sorted(spans):
+    for start, end, kind in sorted((a, b, kind) for kind, a, b in base + found_by_context(text, base, contexts)):
         if start >= last:
             parts += [text[last:start], f"<{kind.upper()}>"]
         last = max(last, end)
     return "".join(parts) + text[last:]
 
 
-def _masked(text: pd.Series, found: pd.Series) -> pd.Series:
-    return pd.Series([None if t is None else masked(t, f) for t, f in zip(text, found)], dtype=object)
-
-
-def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with personal data in the texts replaced by its kind, such as
     ``<EMAIL>``. Null texts stay null."""
-    found = find_personal_data(docs, id_col, text_col).where("found <> ''")
-    found = found.groupBy(F.col("doc_id").alias("found_id")).agg(F.array_join(F.array_distinct(F.flatten(F.collect_list(F.split("found", ",")))), ",").alias("found_spans"))
-    mask = F.pandas_udf(_masked, "string")
-    found = small_side(found.checkpoint())
-    joined = docs.join(found, docs[id_col] == found["found_id"], "left")
-    columns = [mask(docs[text_col], found["found_spans"]).alias(c) if c == text_col else docs[c] for c in docs.columns]
-    return joined.select(*columns)
+    contexts = learn_contexts(docs.select(F.col(text_col).alias("text")))
+
+    def mask(texts: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else masked(t, contexts) for t in texts], dtype=object)
+
+    return docs.withColumn(text_col, F.pandas_udf(mask, "string")(text_col))

@@ -8,8 +8,9 @@ fingerprints are gathered in tiles of equal segment counts, and a pair of tiles
 is compared, bit by bit and exactly, only if its counts are that close.
 
 Defined results: a null text counts as empty and has fingerprint zero, which
-links like any other. A row without an id gets a fingerprint but joins no
-group. Columns other than the id and the text are ignored.
+links like any other. In ``near_duplicates``, which names groups by id, a row
+without an id gets a fingerprint but joins no group; ``keep_one_of_each`` judges
+each row by its own text, whether its id is missing or repeated.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.components import connected_components
+from touchline.llm.row_keys import keyed_rows
 from touchline.llm.sides import small_side
 
 SEED = 42
@@ -52,7 +54,8 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[p
     for batch in batches:
         texts = batch.column("text").cast(pa.binary()).to_pylist()
         prints = np.array([fingerprint(t or b"", shingle) for t in texts], np.uint64).view(np.int64)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints)], ["doc_id", "print"])
+        keys = [name for name in batch.schema.names if name != "text"]
+        yield pa.RecordBatch.from_arrays([*map(batch.column, keys), pa.array(prints)], [*keys, "print"])
 
 
 def segments_for(rows: int) -> int:
@@ -168,6 +171,14 @@ def near_links(prints: DataFrame, radius: int, segments: int) -> DataFrame:
     )
 
 
+def _grouped(distinct: DataFrame, radius: int) -> DataFrame:
+    """``distinct(print, node, ...)`` with the smallest node reachable over links
+    as ``component_id``."""
+    links = near_links(distinct.select("print", "node"), radius, segments_for(distinct.count()))
+    joined = distinct.join(connected_components(links), "node", "left")
+    return joined.withColumn("component_id", F.coalesce("component", "node"))
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, radius: int = 2
 ) -> DataFrame:
@@ -180,18 +191,20 @@ def near_duplicates(
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     marked = texts.mapInArrow(lambda batches: _fingerprints(batches, shingle), "doc_id long, print long").checkpoint()
     distinct = marked.where("doc_id is not null").groupBy("print").agg(F.min("doc_id").alias("node")).checkpoint()
-    links = near_links(distinct, radius, segments_for(distinct.count()))
-    named = distinct.join(connected_components(links), "node", "left").select(
-        "print", F.coalesce("component", "node").alias("component_id")
-    )
+    named = _grouped(distinct, radius).select("print", "component_id")
     return marked.join(named.checkpoint(), "print", "left").select(
         "doc_id", "print", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")
     )
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, radius: int = 2) -> DataFrame:
-    """``docs`` with only the document of smallest id of each group of near
-    duplicates, all columns kept. Rows without an id stay."""
-    found = near_duplicates(docs, id_col, text_col, shingle, radius)
-    dropped = small_side(found.where("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct().checkpoint())
-    return docs.join(dropped, docs[id_col] == dropped["dropped_id"], "left_anti")
+    """``docs`` with only the row of smallest id of each group of near duplicates,
+    all columns kept. A row without an id stays if no row of its group has one."""
+    rows = keyed_rows(docs)
+    texts = rows.select("row_key", F.col("row")[id_col].cast("long").alias("doc_id"), F.col("row")[text_col].alias("text"))
+    marked = texts.mapInArrow(lambda batches: _fingerprints(batches, shingle), "row_key long, doc_id long, print long").checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")
+    distinct = marked.groupBy("print").agg(first).withColumn("node", F.col("first.row_key")).checkpoint()
+    kept = _grouped(distinct, radius).groupBy("component_id").agg(F.min("first").alias("first")).select("first.row_key")
+    dropped = small_side(marked.select("row_key").join(kept, "row_key", "left_anti").checkpoint())
+    return rows.join(dropped, "row_key", "left_anti").select("row.*")
