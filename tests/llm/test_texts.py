@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
-from tests.llm.rows import documents, odd_texts
+from tests.llm.rows import documents, odd_texts, words
 from touchline.llm.html_text import extract_main_text, main_text
 from touchline.llm.personal_data import find_personal_data, mask_personal_data
 from touchline.llm.pieces import decode_pieces, encode_pieces
@@ -55,6 +55,17 @@ def test_context_finds_unseen_identifiers_and_masks_them(spark):
     assert mask_personal_data(docs.limit(0)).count() == 0
 
 
+def test_context_finds_grouped_numbers_and_names_without_digits(spark):
+    # Made-up addresses, numbers and account names.
+    texts = [f"please contact user{i}@mail.example today" for i in range(60)]
+    texts += [f"or look at host{i}@mail.example now" for i in range(20)] + [f"or look at {w} now" for w in words(8, 20).split()]
+    private = ["030 123 4567", "(017) 555-7713", "1234 5678 9012 3456", "DE00 1234 5678 9012", "jo_smith", "030 12-34 (56)"]
+    texts += [f"please contact {p} today" for p in private]
+    found = [r.text for r in mask_personal_data(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert found[-len(private) :] == ["please contact <OTHER> today"] * len(private)
+    assert found[80:100] == texts[80:100]
+
+
 def test_context_masks_each_text_at_its_own_positions(spark):
     # Made-up addresses and account names, in rows that share an id or have none.
     texts = [f"please contact user{i}@mail.example today" for i in range(30)] + ["please contact jo99871 today", "nothing private in this line"]
@@ -99,6 +110,16 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert {r.page_id: r.text for r in extract_main_text(pages).collect()} == {1: "\n".join(lines), 2: "", 3: "", 4: "just text"}
 
 
+@pytest.mark.parametrize("headline", ["h1", "h2"])
+def test_a_form_around_the_page_keeps_the_text(headline):
+    fields = "<label>Your name</label><input name=n><select><option>One</select><button>Send</button>"
+    page = PAGE.replace("h1>", f"{headline}>")
+    inside = page.replace("<body>", f"<body><form id=form1 method=post>{fields}").replace("<footer>", "</form><footer>")
+    assert main_text(inside) == main_text(page) != ""
+    beside = page.replace("<footer>", f"<form><p>Ask us anything about this.</p>{fields}</form><footer>")
+    assert main_text(beside) == main_text(page)
+
+
 @pytest.mark.parametrize("depth", [20_000])
 def test_deeply_nested_pages_are_read(depth):
     assert main_text("<div>" * depth + "deep") == "deep"

@@ -5,7 +5,8 @@ links. The subtree whose children have the highest summed density is the main
 text. The lowest density on the path from there to the body is the threshold
 that other parts beside this path must reach to belong to the text too. Parts
 that name themselves as menus, footers, adverts, forms or comments are left out
-before, and an enclosing article element is taken whole.
+before, and an enclosing article element is taken whole. A form around the page
+itself is no such part: only its fields, buttons and labels are left out.
 
 Defined results: a null or empty page gives an empty text, plain text without
 tags gives itself. Rows are independent, so repeated rows give equal results.
@@ -49,11 +50,11 @@ NAME_PARTS = re.compile(r"[a-z]+")
 
 
 class Node:
-    __slots__ = ("tag", "apart", "holds_article", "parent", "children", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "apart", "holds_article", "holds_page", "parent", "children", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
     def __init__(self, tag: str, parent: Node | None, apart: bool = False):
         self.tag, self.parent, self.apart = tag, parent, apart
-        self.holds_article, self.children = False, []
+        self.holds_article, self.holds_page, self.children = False, False, []
 
 
 def _named_apart(attrs: dict) -> bool:
@@ -71,6 +72,7 @@ class PageParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", None)
+        self.has_forms = False
 
     def _close(self, tags: tuple, within: tuple) -> None:
         node = self.at
@@ -91,6 +93,7 @@ class PageParser(HTMLParser):
             self._close(*CLOSES[tag])
         node = Node(tag, self.at, bool(attrs) and tag not in ARTICLES and tag != "body" and _named_apart(dict(attrs)))
         self.at.children.append(node)
+        self.has_forms = self.has_forms or tag == "form"
         if tag in ARTICLES or tag == "h1":
             above = self.at
             while above is not None and not above.holds_article:
@@ -109,7 +112,24 @@ class PageParser(HTMLParser):
         self.at.children.append(data)
 
 
+def _mark_page_forms(root: Node) -> None:
+    """Mark the forms that hold an article or most of the page's text."""
+    nodes, todo = [], [root]
+    while todo:
+        node = todo.pop()
+        node.chars = sum(len("".join(c.split())) for c in node.children if isinstance(c, str))
+        nodes.append(node)
+        inner = (c for c in node.children if not isinstance(c, str) and c.tag != "label")
+        todo += [c for c in inner if c.tag == "form" or not _left_out(c, True)]
+    for node in reversed(nodes[1:]):
+        node.parent.chars += node.chars
+    for node in nodes:
+        node.holds_page = node.tag == "form" and (node.holds_article or 2 * node.chars > root.chars)
+
+
 def _left_out(node: Node, in_article: bool) -> bool:
+    if node.holds_page:
+        return False
     if node.tag in SILENT or node.tag in APART:
         return True
     # A site's header may hold the headline; a box around the article is no sidebar.
@@ -118,13 +138,14 @@ def _left_out(node: Node, in_article: bool) -> bool:
 
 def _walk(root: Node) -> Iterator[Node]:
     """Nodes that may hold main text, parents first."""
-    todo = [(root, False)]
+    todo = [(root, False, False)]
     while todo:
-        node, in_article = todo.pop()
+        node, in_article, in_form = todo.pop()
         in_article = in_article or node.tag in ARTICLES
-        node.children = [c for c in node.children if isinstance(c, str) or not _left_out(c, in_article)]
+        in_form = in_form or node.tag == "form"
+        node.children = [c for c in node.children if isinstance(c, str) or not (_left_out(c, in_article) or in_form and c.tag == "label")]
         yield node
-        todo += [(c, in_article) for c in reversed(node.children) if not isinstance(c, str)]
+        todo += [(c, in_article, in_form) for c in reversed(node.children) if not isinstance(c, str)]
 
 
 def _measure(nodes: list[Node]) -> None:
@@ -197,6 +218,8 @@ def main_text(html: str | None) -> str:
     root = next((c for c in parser.root.children if not isinstance(c, str) and c.tag == "body"), parser.root)
     if any(isinstance(c, str) and c.strip() for c in parser.root.children):
         root = parser.root
+    if parser.has_forms:
+        _mark_page_forms(root)
     nodes = list(_walk(root))
     _measure(nodes)
     lines = (" ".join(block.split()) for part in _main_parts(nodes) for block in _blocks(part))

@@ -2,11 +2,13 @@
 
 Email addresses, IP addresses, card and phone numbers are found by their
 format. They are the seeds of a bootstrap: the words around them form lexical
-patterns, and every value that looks like an identifier (a word with digits) is
-linked to the patterns it occurs in. Spark scores this graph in rounds: a
+patterns, and every value that looks like an identifier (a word with digits, or
+neighbouring groups of digits) is linked to the patterns it occurs in. Spark scores this graph in rounds: a
 pattern is trusted by the share of its values that are believed to be personal
 data, and a value is believed by the patterns that hold it. Values in trusted
-patterns are reported as kind ``other``.
+patterns are reported as kind ``other``. Words without digits, such as user
+names, are reported too where a pattern stays trusted with all words that it
+holds counted as harmless.
 
 Positions are code points, end exclusive. Defined results: a null text counts
 as empty. What is found in a text depends on this text and the trusted patterns
@@ -17,7 +19,7 @@ alone, so ids may be missing or repeated. Other columns are ignored by
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 import pyarrow as pa
@@ -31,10 +33,17 @@ DIGIT = re.compile(r"[0-9]")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9]){12,}+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+# Groups of digits joined by single spaces, hyphens or brackets, such as phone and
+# account numbers; the first may start with a country code.
+GROUP = r"(?:\([0-9]++\)|[0-9]++(?!\w))"
+GROUPS = re.compile(rf"(?<![^\s\"'`(\[{{<=:,;])(?:[A-Za-z]{{1,4}}+[0-9]++(?!\w)|{GROUP})(?:(?:[\x20\xa0-]|(?<=\))|(?=\()){GROUP})++")
 SPACE = re.compile(r"\s")
+WORD = re.compile(r"\S+")
 EDGES = "\"'`.,;:!?()[]{}<>"
 LEAST_LENGTH = 6
 LEAST_DIGITS = 3
+# The longest account numbers; more groups in a row are a list of numbers.
+MOST_DIGITS = 34
 CONTEXT = 80
 # Distinct seed values that a trusted pattern holds at least, and its trust.
 SUPPORT = 3
@@ -44,6 +53,14 @@ ROUNDS = 2
 SPANS_SCHEMA = "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base string, found string"
 
 
+class Contexts:
+    """Patterns, and the words that stand right before their values."""
+
+    def __init__(self, patterns: Iterable[str]):
+        self.patterns = frozenset(patterns)
+        self.heads = frozenset(p.partition(" <>")[0].rpartition(" ")[2] for p in self.patterns)
+
+
 def luhn(digits: str) -> bool:
     total = sum(int(d) for d in digits[-1::-2])
     return (total + sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])) % 10 == 0
@@ -103,6 +120,44 @@ def _identifiers(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int,
             yield start, end
 
 
+def _candidates(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Identifiers of one word or of several groups of digits, by start."""
+    spans = set(_identifiers(text, taken))
+    taken, at = sorted(taken), 0
+    for m in GROUPS.finditer(text):
+        start, end = m.span()
+        while at < len(taken) and taken[at][1] <= start:
+            at += 1
+        free = at == len(taken) or taken[at][0] >= end
+        if free and end - start >= LEAST_LENGTH and LEAST_DIGITS <= sum(c.isdigit() for c in m[0]) <= MOST_DIGITS:
+            spans.add((start, end))
+    return sorted(spans)
+
+
+def _plain_words(text: str, taken: list[tuple[int, int]], contexts: Contexts) -> Iterator[tuple[int, int, set[str]]]:
+    """Words outside the ``taken`` spans that stand in ``contexts``, with these."""
+    words = [w.lower() for w in text.split()]
+    # What stands before a word is the word before it, or a bracket or key= of its own.
+    near = [i for i, w in enumerate(words) if (i and words[i - 1] in contexts.heads) or w[0] in EDGES or "=" in w]
+    if not near:
+        return
+    places = [m.span() for m in WORD.finditer(text)]
+    taken, at = sorted(taken), 0
+    for i in near:
+        start, end = places[i]
+        start = max(start, text.rfind("=", start, end) + 1)
+        while start < end and text[start] in EDGES:
+            start += 1
+        while end > start and text[end - 1] in EDGES:
+            end -= 1
+        while at < len(taken) and taken[at][1] <= start:
+            at += 1
+        if (at < len(taken) and taken[at][0] < end) or not any(map(str.isalnum, text[start:end])):
+            continue
+        if held := contexts.patterns.intersection(_patterns(text, start, end)):
+            yield start, end, held
+
+
 def _patterns(text: str, start: int, end: int) -> list[str]:
     """Patterns of the words around a span."""
     left = [w.lower() for w in text[max(0, start - CONTEXT) : start].split()[-2:]]
@@ -119,15 +174,28 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = set()
         for text in filter(None, batch.column("text").to_pylist()):
             base = [span[1:] for span in known_formats(text)]
-            for seed, spans in ((True, base), (False, _identifiers(text, base))):
+            for seed, spans in ((True, base), (False, _candidates(text, base))):
                 links.update((p, text[a:b], seed) for a, b in spans for p in _patterns(text, a, b))
         patterns, values, seeds = zip(*links) if links else ((), (), ())
         columns = [pa.array(patterns, pa.string()), pa.array(values, pa.string()), pa.array(seeds, pa.bool_())]
         yield pa.RecordBatch.from_arrays(columns, ["pattern", "value", "seed"])
 
 
+def _word_links(batches: Iterator[pa.RecordBatch], contexts: Contexts) -> Iterator[pa.RecordBatch]:
+    """Trusted patterns with the plain words that they hold."""
+    for batch in batches:
+        links = set()
+        for text in filter(None, batch.column("text").to_pylist()):
+            taken = [span[1:] for span in known_formats(text)]
+            taken += _candidates(text, taken)
+            links.update((p, text[a:b].lower()) for a, b, held in _plain_words(text, taken, contexts) for p in held)
+        patterns, words = zip(*links) if links else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(patterns, pa.string()), pa.array(words, pa.string())], ["pattern", "word"])
+
+
 def trusted_patterns(links: DataFrame, support: int = SUPPORT, trust: float = TRUST, rounds: int = ROUNDS) -> DataFrame:
-    """``pattern, trust`` of the patterns that reliably hold personal data.
+    """``pattern, trust, held`` of the patterns that reliably hold personal data,
+    with the number of values they hold.
 
     ``links(pattern, value, seed)`` is the distinct pattern-instance graph.
     """
@@ -136,9 +204,9 @@ def trusted_patterns(links: DataFrame, support: int = SUPPORT, trust: float = TR
     for left in reversed(range(rounds)):
         patterns = (
             scored.groupBy("pattern")
-            .agg(F.avg("belief").alias("trust"), F.count_if("seed").alias("support"))
+            .agg(F.avg("belief").alias("trust"), F.count_if("seed").alias("support"), F.count("*").alias("held"))
             .where(F.col("support") >= support)
-            .select("pattern", "trust")
+            .select("pattern", "trust", "held")
             .checkpoint()
         )
         if left:
@@ -151,20 +219,42 @@ def trusted_patterns(links: DataFrame, support: int = SUPPORT, trust: float = TR
     return patterns.where(F.col("trust") >= trust)
 
 
-def learn_contexts(texts: DataFrame) -> frozenset[str]:
-    """The trusted patterns of ``texts(text)``. Each has several known values, so
-    they are few beside the texts."""
+def learn_contexts(texts: DataFrame) -> tuple[Contexts, Contexts]:
+    """The trusted patterns of ``texts(text)``, and those of them that are trusted
+    with plain words too. Each has several known values, so they are few beside
+    the texts."""
     links = texts.mapInArrow(_links, "pattern string, value string, seed boolean").distinct().checkpoint()
-    return frozenset(row.pattern for row in trusted_patterns(links).select("pattern").collect())
-
-
-def found_by_context(text: str, base: list[tuple[str, int, int]], contexts: frozenset[str]) -> list[tuple[str, int, int]]:
-    """Spans that trusted patterns add to those of known formats."""
-    spans = _identifiers(text, [span[1:] for span in base]) if contexts else ()
-    return [("other", a, b) for a, b in spans if not contexts.isdisjoint(_patterns(text, a, b))]
+    trusted = trusted_patterns(links).checkpoint()
+    contexts = Contexts(row.pattern for row in trusted.select("pattern").collect())
+    if not contexts.patterns:
+        return contexts, contexts
+    words = texts.mapInArrow(lambda batches: _word_links(batches, contexts), "pattern string, word string")
+    words = words.distinct().groupBy("pattern").agg(F.count("*").alias("words"))
+    share = F.col("trust") * F.col("held") / (F.col("held") + F.col("words"))
+    # A pattern without plain words has none to report.
+    return contexts, Contexts(row.pattern for row in trusted.join(words, "pattern").where(share >= TRUST).select("pattern").collect())
+
+
+def found_by_context(text: str, base: list[tuple[str, int, int]], contexts: tuple[Contexts, Contexts]) -> list[tuple[str, int, int]]:
+    """Spans that trusted patterns add to those of known formats, by start. Of
+    overlapping ones the first and longest counts."""
+    for_numbers, for_words = contexts
+    if not for_numbers.patterns:
+        return []
+    taken = [span[1:] for span in base]
+    candidates = _candidates(text, taken)
+    found = [span for span in candidates if not for_numbers.patterns.isdisjoint(_patterns(text, *span))]
+    if for_words.patterns:
+        found += [(a, b) for a, b, _ in _plain_words(text, taken + candidates, for_words)]
+    spans, last = [], 0
+    for start, end in sorted(found, key=lambda span: (span[0], -span[1])):
+        if start >= last:
+            spans.append(("other", start, end))
+            last = end
+    return spans
 
 
-def _spans(batches: Iterator[pa.RecordBatch], contexts: frozenset[str]) -> Iterator[pa.RecordBatch]:
+def _spans(batches: Iterator[pa.RecordBatch], contexts: tuple[Contexts, Contexts]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for text in batch.column("text").to_pylist():
@@ -189,7 +279,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     return texts.mapInArrow(lambda batches: _spans(batches, contexts), SPANS_SCHEMA)
 
 
-def masked(text: str, contexts: frozenset[str]) -> str:
+def masked(text: str, contexts: tuple[Contexts, Contexts]) -> str:
     """``text`` with each span of personal data replaced by its kind."""
     base = known_formats(text)
     parts, last = [], 0
