@@ -1,12 +1,13 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
 from tests.llm.rows import documents, odd_texts, words
 from touchline.llm.html_text import extract_main_text, main_text
-from touchline.llm.personal_data import find_personal_data, mask_personal_data
+from touchline.llm.personal_data import TRUST, _word_links, find_personal_data, mask_personal_data
 from touchline.llm.pieces import decode_pieces, encode_pieces
 from touchline.llm.queries import PIECE_TOKENIZER, tokenizer_file
 
@@ -66,6 +67,18 @@ def test_context_finds_grouped_numbers_and_names_without_digits(spark):
     assert found[80:100] == texts[80:100]
 
 
+def test_words_that_refuse_a_pattern_are_enough():
+    # Made-up words in three patterns that hold eight believed values each.
+    texts = [f"ask for {w} now" for w in words(400, 50).split()] + ["mail to jo now", "mail to al now", "mail to Jo now"]
+    texts += [f"sent by {w} now" for w in ("ann", "bo", "cy")]
+    trusted = {p: (1.0, 8) for p in ("ask for <>", "mail to <>", "sent by <>")}
+    batches = [pa.RecordBatch.from_pydict({"text": texts[i : i + 7]}) for i in range(0, len(texts), 7)]
+    links = [tuple(r.values()) for batch in _word_links(iter(batches), trusted) for r in batch.to_pylist()]
+    held = {p: {w for q, w in links if q == p} for p in trusted}
+    assert held["mail to <>"] == {"jo", "al"} and len(links) == 8
+    assert {p for p in trusted if 8 / (8 + len(held[p])) >= TRUST} == {"mail to <>"}
+
+
 def test_context_masks_each_text_at_its_own_positions(spark):
     # Made-up addresses and account names, in rows that share an id or have none.
     texts = [f"please contact user{i}@mail.example today" for i in range(30)] + ["please contact jo99871 today", "nothing private in this line"]

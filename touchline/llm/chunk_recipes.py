@@ -9,8 +9,9 @@ shuffled, never texts.
 
 Defined results: a null text counts as empty, and all empty texts are equal.
 A null id never wins over another id. Each row is judged by itself, so of rows
-that share an id, or have none, only those with equal texts are copies. Columns other than the id and the text
-are ignored by ``find_copies`` and kept by ``drop_copies``.
+that share an id, or have none, only those with equal texts are copies. Columns
+other than the id and the text are ignored by ``find_copies`` and kept by
+``drop_copies``.
 """
 
 from __future__ import annotations

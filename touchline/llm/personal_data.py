@@ -3,10 +3,10 @@
 Email addresses, IP addresses, card and phone numbers are found by their
 format. They are the seeds of a bootstrap: the words around them form lexical
 patterns, and every value that looks like an identifier (a word with digits, or
-neighbouring groups of digits) is linked to the patterns it occurs in. Spark scores this graph in rounds: a
-pattern is trusted by the share of its values that are believed to be personal
-data, and a value is believed by the patterns that hold it. Values in trusted
-patterns are reported as kind ``other``. Words without digits, such as user
+neighbouring groups of digits) is linked to the patterns it occurs in. Spark
+scores this graph in rounds: a pattern is trusted by the share of its values that
+are believed to be personal data, and a value is believed by the patterns that
+hold it. Values in trusted patterns are reported as kind ``other``. Words without digits, such as user
 names, are reported too where a pattern stays trusted with all words that it
 holds counted as harmless.
 
@@ -181,14 +181,35 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["pattern", "value", "seed"])
 
 
-def _word_links(batches: Iterator[pa.RecordBatch], contexts: Contexts) -> Iterator[pa.RecordBatch]:
-    """Trusted patterns with the plain words that they hold."""
+def _trust_with_words(trust: float, held: int, words: int) -> float:
+    """The trust of a pattern that also holds so many harmless words."""
+    return trust * held / (held + words)
+
+
+def _word_links(batches: Iterator[pa.RecordBatch], trusted: dict[str, tuple[float, int]]) -> Iterator[pa.RecordBatch]:
+    """Trusted patterns with the plain words that they hold.
+
+    More words only lower the trust of a pattern. Once the words found are enough
+    to refuse it, further ones can't change that and are not looked for.
+    """
+    contexts, refused = Contexts(trusted), 0
+    found = {pattern: set() for pattern in trusted}
     for batch in batches:
-        links = set()
+        links = []
         for text in filter(None, batch.column("text").to_pylist()):
+            if not contexts.patterns:
+                break
             taken = [span[1:] for span in known_formats(text)]
             taken += _candidates(text, taken)
-            links.update((p, text[a:b].lower()) for a, b, held in _plain_words(text, taken, contexts) for p in held)
+            for a, b, held in _plain_words(text, taken, contexts):
+                word = text[a:b].lower()
+                for p in held:
+                    if word not in found[p] and _trust_with_words(*trusted[p], len(found[p])) >= TRUST:
+                        found[p].add(word)
+                        links.append((p, word))
+                        refused += _trust_with_words(*trusted[p], len(found[p])) < TRUST
+            if 2 * refused >= len(contexts.patterns):
+                contexts, refused = Contexts(p for p in contexts.patterns if _trust_with_words(*trusted[p], len(found[p])) >= TRUST), 0
         patterns, words = zip(*links) if links else ((), ())
         yield pa.RecordBatch.from_arrays([pa.array(patterns, pa.string()), pa.array(words, pa.string())], ["pattern", "word"])
 
@@ -224,15 +245,14 @@ def learn_contexts(texts: DataFrame) -> tuple[Contexts, Contexts]:
     with plain words too. Each has several known values, so they are few beside
     the texts."""
     links = texts.mapInArrow(_links, "pattern string, value string, seed boolean").distinct().checkpoint()
-    trusted = trusted_patterns(links).checkpoint()
-    contexts = Contexts(row.pattern for row in trusted.select("pattern").collect())
-    if not contexts.patterns:
+    trusted = {row.pattern: (row.trust, row.held) for row in trusted_patterns(links).collect()}
+    contexts = Contexts(trusted)
+    if not trusted:
         return contexts, contexts
-    words = texts.mapInArrow(lambda batches: _word_links(batches, contexts), "pattern string, word string")
-    words = words.distinct().groupBy("pattern").agg(F.count("*").alias("words"))
-    share = F.col("trust") * F.col("held") / (F.col("held") + F.col("words"))
+    words = texts.mapInArrow(lambda batches: _word_links(batches, trusted), "pattern string, word string").distinct()
+    counts = words.groupBy("pattern").agg(F.count("*").alias("words")).collect()
     # A pattern without plain words has none to report.
-    return contexts, Contexts(row.pattern for row in trusted.join(words, "pattern").where(share >= TRUST).select("pattern").collect())
+    return contexts, Contexts(row.pattern for row in counts if _trust_with_words(*trusted[row.pattern], row.words) >= TRUST)
 
 
 def found_by_context(text: str, base: list[tuple[str, int, int]], contexts: tuple[Contexts, Contexts]) -> list[tuple[str, int, int]]:
