@@ -1,7 +1,8 @@
 import os
 
 from tests.players import make_slots
-from touchline.plans.exports import read_export, reports_from_export
+from touchline.plans.exports import read_export, reports_from_export, wide_column_load_from_export
+from touchline.sources.sinks import read_quarantine
 
 
 def _write(path, text):
@@ -24,6 +25,16 @@ def test_csv_export_binds_columns_by_name(spark, scratch):
     assert (typed.player_id, typed.age) == (1, 20)
 
 
+def test_lines_left_out_of_a_load_are_kept(spark, scratch):
+    # An invented export with a word for a number and a line that is too short.
+    os.makedirs(f"{scratch}/in")
+    _write(f"{scratch}/in/a.csv", "ID,Name,Age\n1,Al,20\n2,Bo,N/A\n3,Cy\n")
+    assert [r.player_id for r in read_export(spark, f"{scratch}/in", quarantine_dir=f"{scratch}/bad").collect()] == [1]
+    assert {r.line for r in read_quarantine(spark, f"{scratch}/bad").collect()} == {"2,Bo,N/A", "3,Cy"}
+    wide_column_load_from_export(spark, f"{scratch}/in", scratch, "wide", fmt="parquet", quarantine_dir=f"{scratch}/short")
+    assert [r.line for r in read_quarantine(spark, f"{scratch}/short").collect()] == ["3,Cy"]
+
+
 def test_reports_from_csv_export(spark, scratch):
     os.makedirs(f"{scratch}/in")
     _write(f"{scratch}/in/a.csv", "ID,Name,Club,Position,Overall,Wage,Value,Preferred Foot,Age\n1,Al,X,LM,70,€10K,€1M,Left,20\n")
