@@ -11,13 +11,15 @@ import hashlib
 import os
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import chunk_recipes, html_text, kd_search, languages, packing, personal_data, pieces, simhash, toxicity
+from touchline.llm import chunk_recipes, html_text, kd_search, languages, packing, personal_data, pieces, simhash, toxicity, warc
+from touchline.session import run_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
@@ -125,3 +127,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document."""
     found = languages.identify_languages(table(spark, data_dir, "documents"), ~held_out("doc_id"))
     return found.select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page as it is read back from WARC files, found through their index."""
+    pages, folder = table(spark, data_dir, "pages"), run_folder(spark, "archives")
+    captures = warc.write_archives(pages, folder, datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    warc.write_index(captures, folder)
+    found = warc.find_captures(warc.capture_keys(pages), spark, folder)
+    records = warc.read_records(found, folder, payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
