@@ -12,6 +12,9 @@ from touchline.functions.money import (
     money_euros,
     money_magnitude,
     money_whole_euros,
+    repaired_euros,
+    unit_aware_value,
+    unit_aware_wage,
 )
 
 # text, magnitude, fixed-scale wage, fixed-scale value, unit-aware euros
@@ -42,6 +45,29 @@ def test_money_conversions(spark):
     assert [tuple(r) for r in got] == MONEY
 
 
+LONG = ["€123456789012345678901", "€9999999999999999", "€999999999999999M", "€99999999999999999999.5", "€0.4999999999999999999999999", "€-2.5", "€1.0000005M", "€" + "0" * 40 + "7K"]
+
+
+def test_no_length_of_number_stops_a_conversion(spark):
+    df = spark.createDataFrame([(t,) for t in LONG], "t string")
+    columns = [money_magnitude("t"), money_whole_euros("t"), unit_aware_wage("t"), unit_aware_value("t"), fixed_scale_value("t"), money_euros("t")]
+    found = [tuple(r) for r in df.select(*columns).collect()]
+    assert found[0] == (123456789012345678901.0, None, None, None, None, 123456789012345678901.0)
+    assert found[1][:4] == (9999999999999999.0, Decimal(9999999999999999), None, Decimal(9999999999999999))
+    assert found[2][1:4] == (None, None, None)
+    assert found[3][1] is None
+    assert [r[1] for r in found[4:]] == [Decimal(0), Decimal(-3), Decimal(1000001), Decimal(7000)]
+
+
+REPAIRED = [("€600k", 600000), ("EUR 600K", 600000), (" €0.6M ", 600000), ("eur\u00a01,250 k", 1250000), ("7", 7), ("€0.0005K", 1), ("€0.0004999K", 0),
+            ("€1.5", 2), ("€", None), ("€-1", None), ("5KK", None), ("€1.M", None), ("1e3", None), ("", None), (None, None), ("9" * 20, 10**20 - 1), ("9" * 20 + ".5", None), ("9" * 18 + "K", None)]
+
+
+def test_repaired_money(spark):
+    df = spark.createDataFrame([(t,) for t, _ in REPAIRED], "t string")
+    assert [(r[0], None if r[1] is None else int(r[1])) for r in df.select("t", repaired_euros("t")).collect()] == REPAIRED
+
+
 def test_money_types(spark):
     df = spark.createDataFrame([("€1M",)], "t string").select(
         fixed_scale_wage("t").alias("w"), fixed_scale_value("t").alias("v"), money_whole_euros("t").alias("e")

@@ -51,8 +51,26 @@ def money_magnitude_exact(text: Column | str) -> Column:
 
 
 def money_magnitude(text: Column | str) -> Column:
-    """Unit-less magnitude as a double: '€600K' is 600.0, '€5k' is null."""
-    return money_magnitude_exact(text).cast("double")
+    """Unit-less magnitude as a double: '€600K' is 600.0, '€5k' is null.
+    Numbers of any length convert."""
+    digits = money_digits(text)
+    return F.when(_is_number(digits), digits.try_cast("double"))
+
+
+def whole_amount(digits: Column, places: Column | int = 0) -> Column:
+    """A decimal number in text, times 10 to the power of ``places``, rounded half
+    up to a whole number: decimal(21,0), or null beyond 20 digits.
+
+    The decimal point is moved in the text, so no length of number or fraction
+    loses a digit or raises an error."""
+    places = F.lit(places) if isinstance(places, int) else places
+    unsigned = F.ltrim(digits, F.lit("+-"))
+    fraction = F.element_at(F.split(F.concat(unsigned, F.lit(".")), r"\."), 2)
+    moved = F.rpad(fraction, places, "0")
+    whole = F.concat(F.lit("0"), F.substring_index(unsigned, ".", 1), moved)
+    up = F.coalesce(F.substring(fraction, places + 1, F.lit(1)).between("5", "9").cast("int"), F.lit(0))
+    amount = whole.try_cast("decimal(20,0)") + up
+    return F.when(digits.startswith("-"), -amount).otherwise(amount).try_cast("decimal(21,0)")
 
 
 def money_fixed_scale(text: Column | str, factor: int) -> Column:
@@ -74,14 +92,14 @@ def fixed_scale_value(text: Column | str) -> Column:
     return money_fixed_scale(text, 1000000)
 
 
+def _unit(text: Column | str, thousand: object, million: object, one: object) -> Column:
+    trimmed = F.trim(_col(text))
+    return F.when(trimmed.endswith("K"), F.lit(thousand)).when(trimmed.endswith("M"), F.lit(million)).otherwise(F.lit(one))
+
+
 def unit_factor(text: Column | str) -> Column:
     """1,000 for a trailing 'K', 1,000,000 for a trailing 'M', else 1."""
-    trimmed = F.trim(_col(text))
-    return (
-        F.when(trimmed.endswith("K"), F.lit(1000))
-        .when(trimmed.endswith("M"), F.lit(1000000))
-        .otherwise(F.lit(1))
-    )
+    return _unit(text, 1000, 1000000, 1)
 
 
 def money_euros_exact(text: Column | str) -> Column:
@@ -91,22 +109,40 @@ def money_euros_exact(text: Column | str) -> Column:
 
 def money_euros(text: Column | str) -> Column:
     """Unit-aware amount in euros as a double: '€600K' is 600000.0."""
-    return money_euros_exact(text).cast("double")
+    return F.coalesce(money_euros_exact(text).cast("double"), money_magnitude(text) * unit_factor(text))
 
 
 def money_whole_euros(text: Column | str) -> Column:
-    """Unit-aware amount rounded half up to whole euros, decimal(20,0)."""
-    return F.round(money_euros_exact(text), 0).cast("decimal(20,0)")
+    """Unit-aware amount rounded half up to whole euros, decimal(20,0); null if it
+    has more digits."""
+    digits = money_digits(text)
+    return F.when(_is_number(digits), whole_amount(digits, _unit(text, 3, 6, 0))).try_cast("decimal(20,0)")
 
 
 def unit_aware_wage(text: Column | str) -> Column:
     """Whole-euro wage for the unit-aware relational load, decimal(15,0)."""
-    return F.round(money_euros_exact(text), 0).cast("decimal(15,0)")
+    return money_whole_euros(text).try_cast("decimal(15,0)")
 
 
 def unit_aware_value(text: Column | str) -> Column:
     """Whole-euro value for the unit-aware relational load, decimal(18,0)."""
-    return F.round(money_euros_exact(text), 0).cast("decimal(18,0)")
+    return money_whole_euros(text).try_cast("decimal(18,0)")
+
+
+# What a typist may have meant as money: an optional currency in front, a number and
+# an optional unit, once commas and white space are gone and letters are upper case.
+LOOSE_MONEY_TEXT = r"^(?:€|EUR)?([0-9]+(?:[.][0-9]+)?)([KM]?)$"
+
+
+def repaired_euros(text: Column | str) -> Column:
+    """Whole euros, rounded half up, of money text in any spelling that leaves no
+    doubt: '€600k', 'EUR 600K' and ' €0.6M ' are all 600000. Null for other text and
+    for more than 20 digits."""
+    tidy = F.upper(F.regexp_replace(_col(text), r"[\p{IsWhite_Space},]", ""))
+    unit = F.regexp_extract(tidy, LOOSE_MONEY_TEXT, 2)
+    places = F.when(unit == "K", 3).when(unit == "M", 6).otherwise(0)
+    amount = whole_amount(F.regexp_extract(tidy, LOOSE_MONEY_TEXT, 1), places)
+    return F.when(tidy.rlike(LOOSE_MONEY_TEXT), amount).try_cast("decimal(20,0)")
 
 
 # Clean money form: euro sign, digits, optional fraction, optional unit.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from touchline.functions.money import money_euros_exact
 from touchline.operators import feed
 from touchline.operators.cleaning import cleaned_players
+from touchline.operators.history import state_history
 from touchline.operators.lineups import strongest_formation_club
 from touchline.session import run_folder
 from touchline.sources.tables import read_formation_slots, read_player_updates, read_players
@@ -39,6 +40,16 @@ def club_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.club_transfers(read_player_updates(spark, data_dir))
 
 
+def player_state_history(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Every state of every player in the change feed with the time it held, as
+    written to ``output_path`` (which must not exist yet) or to a new run folder.
+
+    To see a past day, keep the rows with valid_from up to then and valid_to after it."""
+    output_path = output_path or run_folder(spark, "player-history")
+    state_history(read_player_updates(spark, data_dir)).write.mode("errorifexists").parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
 def transfer_value_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (from_club, to_club) pair of the change feed's club moves: how many
     transfers, and the summed unit-aware value in euros that the moving

@@ -21,8 +21,10 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from touchline.functions.money import money_euros_exact
 from touchline.operators.feed import UPDATE_COLUMNS, effective_updates
+from touchline.operators.history import moves_on_arrival, newest_state
 from touchline.session import matching_paths
 from touchline.streaming import state_functions
+from touchline.streaming.keyed_log import KeyedLog
 
 cloudpickle.register_pickle_by_value(state_functions)
 
@@ -160,6 +162,30 @@ def start_late_update_alerts(
     return _run(stream, checkpoint_dir, available_now)
 
 
+# Club moves as they arrive ----------------------------------------------------
+
+
+def start_transfer_alerts(updates: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Report each club move in the micro-batch in which its update arrives.
+
+    Moves go to ``output_dir/moves``. Each player's newest update so far is kept under
+    ``output_dir/newest``, so that the next batch continues where this one ends."""
+    root = output_dir.rstrip("/")
+    newest = KeyedLog(updates.sparkSession, f"{root}/newest", "player_id", "struct<updated_at:timestamp,update_id:bigint,club:string>")
+    write_moves = _batch_writer(f"{root}/moves")
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        write_moves(moves_on_arrival(batch, newest.before(batch_id)), batch_id)
+        newest.store(batch_id, batch.select("player_id", newest_state().alias("newest")))
+
+    return _run(updates.writeStream.foreachBatch(report), checkpoint_dir, available_now)
+
+
+def read_transfer_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
+    schema = "update_id bigint, player_id bigint, updated_at timestamp, from_club string, to_club string, batch_id bigint"
+    return spark.read.schema(schema).parquet(f"{output_dir.rstrip('/')}/moves").drop("batch_id")
+
+
 # Hourly counts with late data -----------------------------------------------
 
 

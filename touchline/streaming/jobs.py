@@ -38,6 +38,13 @@ def stream_late_update_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/out").drop("batch_id")
 
 
+def stream_club_transfer_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every club move, reported when its update arrived; late updates move nobody."""
+    run = run_folder(spark, "club_transfer_alerts")
+    fs.start_transfer_alerts(_feed(spark, data_dir), f"{run}/out", f"{run}/checkpoint")
+    return fs.read_transfer_alerts(spark, f"{run}/out")
+
+
 def stream_hourly_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "hourly_update_counts")
     fs.start_hourly_update_counts(_feed(spark, data_dir), f"{run}/out", f"{run}/checkpoint")
