@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.money import money_euros_exact
-from touchline.operators import feed
+from touchline.operators import feed, seasons
 from touchline.operators.cleaning import cleaned_players
 from touchline.operators.history import state_history
 from touchline.operators.lineups import strongest_formation_club
@@ -50,6 +50,17 @@ def player_state_history(spark: SparkSession, data_dir: str, output_path: str |
     return spark.read.parquet(output_path)
 
 
+def transfer_outcomes(spark: SparkSession, data_dir: str, days: int = 180) -> DataFrame:
+    """How the rating and value of every transferred player stood ``days`` later."""
+    return seasons.transfer_outcomes(read_player_updates(spark, data_dir), days)
+
+
+def club_wage_bill_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each club's head count and wage bill in euros, day by day as the feed changed
+    them. A club's last row is what wage_bill_after_updates gives."""
+    return seasons.wage_bill_history(read_players(spark, data_dir), read_player_updates(spark, data_dir))
+
+
 def transfer_value_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (from_club, to_club) pair of the change feed's club moves: how many
     transfers, and the summed unit-aware value in euros that the moving

@@ -16,6 +16,7 @@ from touchline.functions.money import money_euros_exact, money_magnitude_exact
 from touchline.operators.cleaning import cleaned_players
 from touchline.operators.profiles import attribute_means, rank_attributes
 from touchline.operators.ranking import best_row_per_group, competition_ranks
+from touchline.operators.seasons import squads_after_contracts
 from touchline.schema import SKILLS
 from touchline.sources.tables import read_players
 
@@ -315,3 +316,8 @@ def approx_wage_quantiles_by_position(spark: SparkSession, data_dir: str, accura
         )
         .select("position", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
     )
+
+
+def squads_after_contracts_end(spark: SparkSession, data_dir: str, year: int = 2027) -> DataFrame:
+    """Each club's squad now and after the contracts and loans up to ``year`` have ended."""
+    return squads_after_contracts(_cleaned(spark, data_dir), year)
