@@ -1,4 +1,5 @@
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -136,3 +137,58 @@ def test_a_form_around_the_page_keeps_the_text(headline):
 @pytest.mark.parametrize("depth", [20_000])
 def test_deeply_nested_pages_are_read(depth):
     assert main_text("<div>" * depth + "deep") == "deep"
+
+
+@pytest.mark.parametrize("name", ["has-sidebar", "no-sidebar", "page-widget", "ad-hoc", "layout-nav-left", "sidebar"])
+def test_a_box_around_the_page_keeps_the_text_whatever_its_name(name):
+    page = PAGE.replace("h1>", "h2>")
+    boxed = page.replace("<body>", f'<body><div class="{name}">').replace("<footer>", "</div><footer>")
+    assert main_text(boxed) == main_text(page) != ""
+
+
+def test_names_inside_the_text_are_read_whole():
+    page = PAGE.replace("<p>A second", '<p class="ad-hoc">A second').replace("<br>Next.", '</p><p class="ad">Buy now!</p><div class="site-footer">Us</div>')
+    assert main_text(page).splitlines()[2] == "A second paragraph – also long enough to count as text of the article."
+
+
+# Made-up pages without an article element: markup, and the lines that a reader would mark.
+DENSE = "The council met on Monday and agreed on a plan for the old harbour, after years of debate."
+UNMARKED = [
+    (f"<table><tr><td><a href=1>One</a><br><a href=2>Two</a><br><a href=3>Three</a></td><td><p>{DENSE}<p>{DENSE} Twice.</td></tr></table>", [DENSE, f"{DENSE} Twice."]),
+    (f"<div><ul><li><a href=1>Latest</a><li><a href=2>Popular</a></ul></div><div><div><h2>Plan</h2><p>{DENSE}</p><p>Short.</p><p>{DENSE}</p></div></div><div><a href=3>Imprint</a></div>", ["Plan", DENSE, "Short.", DENSE]),
+    (f"<div><a href=1>Home</a> <a href=2>Away</a></div><section><p><b>{DENSE}</b><p>{DENSE} <i>So</i> it goes.</section>", [DENSE, f"{DENSE} So it goes."]),
+]
+
+
+@pytest.mark.parametrize("page, lines", UNMARKED)
+def test_density_finds_the_text_of_pages_without_an_article(page, lines):
+    assert main_text(f"<html><body>{page}</body></html>").splitlines() == lines
+
+
+@pytest.mark.parametrize("page", ["<div>" * 20_000 + "</span>" * 130_000 + "deep", "<p><table><td>" + "<div>" * 50_000 + "deep"])
+def test_broken_pages_take_time_in_proportion_to_their_length(page):
+    start = time.process_time()
+    assert main_text(page) == "deep"
+    assert time.process_time() - start < 30
+
+
+# Made-up keys and tokens.
+KEYS = ["04dbebab91ab85687d33eeaaf9ac699e1188f962", "sk_4fK29dLq81Zx7Pm3Tb6Y", "AKx3m9Pq2Lw8Zt5Rk1Vn7Bs=="]
+
+
+def test_secrets_are_masked_and_lead_to_shorter_ones(spark):
+    texts = [f'set token = "{k}" first' for k in KEYS] + ['set token = "a81f3c" first', "covid19-vaccination-2021-weekly-update and supercalifragilistic words"]
+    docs = documents(spark, texts)
+    masked = [r.text for r in mask_personal_data(docs).orderBy("doc_id").collect()]
+    assert masked == ['set token = "<SECRET>" first'] * 3 + ['set token = "<OTHER>" first', texts[-1]]
+    found = {r.doc_id: r.found for r in find_personal_data(docs).collect()}
+    assert found[0] == "secret:13:53" and found[4] == ""
+
+
+def test_numbers_before_a_long_list_and_far_words_count(spark):
+    # Made-up addresses and numbers.
+    texts = [f"please contact user{i}@mail.example today" for i in range(30)]
+    texts += ["please contact 030 123 4567 " + "1234 " * 40, "please contact" + " " * 500 + "jo99871 today"]
+    found = [r.text for r in mask_personal_data(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert found[30].startswith("please contact <OTHER> 1234") and "030" not in found[30]
+    assert found[31].endswith("<OTHER> today")
