@@ -1,14 +1,15 @@
 """Personal data in texts: known formats, and identifiers found by context.
 
 Email addresses, IP addresses, card and phone numbers are found by their
-format. They are the seeds of a bootstrap: the words around them form lexical
+format, and so are secrets: long words in which letters and digits alternate as in
+random keys. They are the seeds of a bootstrap: the words around them form lexical
 patterns, and every value that looks like an identifier (a word with digits, or
 neighbouring groups of digits) is linked to the patterns it occurs in. Spark
 scores this graph in rounds: a pattern is trusted by the share of its values that
 are believed to be personal data, and a value is believed by the patterns that
-hold it. Values in trusted patterns are reported as kind ``other``. Words without digits, such as user
-names, are reported too where a pattern stays trusted with all words that it
-holds counted as harmless.
+hold it. Values in trusted patterns are reported as kind ``other``. Words without
+digits, such as user names, are reported too where a pattern stays trusted with all
+words that it holds counted as harmless.
 
 Positions are code points, end exclusive. Defined results: a null text counts
 as empty. What is found in a text depends on this text and the trusted patterns
@@ -18,6 +19,7 @@ alone, so ids may be missing or repeated. Other columns are ignored by
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable, Iterator
 
@@ -37,17 +39,25 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # account numbers; the first may start with a country code.
 GROUP = r"(?:\([0-9]++\)|[0-9]++(?!\w))"
 GROUPS = re.compile(rf"(?<![^\s\"'`(\[{{<=:,;])(?:[A-Za-z]{{1,4}}+[0-9]++(?!\w)|{GROUP})(?:(?:[\x20\xa0-]|(?<=\))|(?=\()){GROUP})++")
+GROUP_PARTS = re.compile(r"[^\s-]+")
 SPACE = re.compile(r"\s")
 WORD = re.compile(r"\S+")
 EDGES = "\"'`.,;:!?()[]{}<>"
 LEAST_LENGTH = 6
 LEAST_DIGITS = 3
-# The longest account numbers; more groups in a row are a list of numbers.
+# The longest account numbers. A longer row of groups is read as several values.
 MOST_DIGITS = 34
+# Keys and tokens: at least this long, and at least every fifth character is a digit next
+# to a letter or a letter next to a digit (in random ones about every second is).
+KEY = re.compile(r"(?<![\w+/=-])[A-Za-z0-9_+/-]{20,}+={0,2}")
+KEY_CHANGE = re.compile(r"(?<=[0-9])[A-Za-z]|(?<=[A-Za-z])[0-9]")
 CONTEXT = 80
 # Distinct seed values that a trusted pattern holds at least, and its trust.
 SUPPORT = 3
 TRUST = 0.8
+# It also holds at least this share of all pairs of a pattern and a seed. So there are at
+# most a hundred thousand trusted patterns, however large the corpus is.
+LEAST_SHARE = 1e-5
 ROUNDS = 2
 
 SPANS_SCHEMA = "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base string, found string"
@@ -97,6 +107,32 @@ def known_formats(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
+def secret_keys(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Words that look like random keys, outside the ``taken`` spans."""
+    spans, at = [], 0
+    taken = sorted(taken)
+    for m in KEY.finditer(text):
+        start, end = m.span()
+        while at < len(taken) and taken[at][1] <= start:
+            at += 1
+        if (at == len(taken) or taken[at][0] >= end) and 5 * len(KEY_CHANGE.findall(m[0])) >= end - start:
+            spans.append((start, end))
+    return spans
+
+
+def _pieces(start: int, groups: str) -> Iterator[tuple[int, int, int]]:
+    """Spans of neighbouring groups with at most ``MOST_DIGITS`` digits, or of a single
+    longer group, and their digits."""
+    first = last = count = 0
+    for m in GROUP_PARTS.finditer(groups):
+        digits = sum(map(str.isdigit, m[0]))
+        if count and count + digits > MOST_DIGITS:
+            yield start + first, start + last, count
+            first, count = m.start(), 0
+        last, count = m.end(), count + digits
+    yield start + first, start + last, count
+
+
 def _identifiers(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
     """Words with digits outside the ``taken`` spans; of key=value, the value."""
     at, last = 0, 0
@@ -125,12 +161,12 @@ def _candidates(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int]
     spans = set(_identifiers(text, taken))
     taken, at = sorted(taken), 0
     for m in GROUPS.finditer(text):
-        start, end = m.span()
-        while at < len(taken) and taken[at][1] <= start:
-            at += 1
-        free = at == len(taken) or taken[at][0] >= end
-        if free and end - start >= LEAST_LENGTH and LEAST_DIGITS <= sum(c.isdigit() for c in m[0]) <= MOST_DIGITS:
-            spans.add((start, end))
+        for start, end, digits in _pieces(m.start(), m[0]):
+            while at < len(taken) and taken[at][1] <= start:
+                at += 1
+            free = at == len(taken) or taken[at][0] >= end
+            if free and end - start >= LEAST_LENGTH and digits >= LEAST_DIGITS:
+                spans.add((start, end))
     return sorted(spans)
 
 
@@ -158,10 +194,29 @@ def _plain_words(text: str, taken: list[tuple[int, int]], contexts: Contexts) ->
             yield start, end, held
 
 
+def _words_before(text: str, start: int) -> list[str]:
+    """The two words before a place, looked for as far back as needed."""
+    size = CONTEXT
+    while True:
+        words = text[max(0, start - size) : start].split()
+        if len(words) > 2 or size >= start:
+            return words[-2:]
+        size *= 4
+
+
+def _word_after(text: str, end: int) -> list[str]:
+    size = CONTEXT
+    while True:
+        words = text[end : end + size].split(None, 2)
+        if len(words) > 1 or end + size >= len(text):
+            return words[:1]
+        size *= 4
+
+
 def _patterns(text: str, start: int, end: int) -> list[str]:
     """Patterns of the words around a span."""
-    left = [w.lower() for w in text[max(0, start - CONTEXT) : start].split()[-2:]]
-    right = [w.lower() for w in text[end : end + CONTEXT].split()[:1]]
+    left = [w.lower() for w in _words_before(text, start)]
+    right = [w.lower() for w in _word_after(text, end)]
     patterns = [f"{' '.join(left)} <>"] if len(left) == 2 else []
     if left and right:
         patterns.append(f"{left[-1]} <> {right[0]}")
@@ -174,6 +229,7 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = set()
         for text in filter(None, batch.column("text").to_pylist()):
             base = [span[1:] for span in known_formats(text)]
+            base += secret_keys(text, base)
             for seed, spans in ((True, base), (False, _candidates(text, base))):
                 links.update((p, text[a:b], seed) for a, b in spans for p in _patterns(text, a, b))
         patterns, values, seeds = zip(*links) if links else ((), (), ())
@@ -200,6 +256,7 @@ def _word_links(batches: Iterator[pa.RecordBatch], trusted: dict[str, tuple[floa
             if not contexts.patterns:
                 break
             taken = [span[1:] for span in known_formats(text)]
+            taken += secret_keys(text, taken)
             taken += _candidates(text, taken)
             for a, b, held in _plain_words(text, taken, contexts):
                 word = text[a:b].lower()
@@ -220,6 +277,8 @@ def trusted_patterns(links: DataFrame, support: int = SUPPORT, trust: float = TR
 
     ``links(pattern, value, seed)`` is the distinct pattern-instance graph.
     """
+    seeds = links.agg(F.count_if("seed")).first()[0]
+    support = max(support, math.ceil(LEAST_SHARE * seeds))
     belief = F.col("seed").cast("double")
     scored = links.select("pattern", "value", "seed", belief.alias("belief"))
     for left in reversed(range(rounds)):
@@ -256,12 +315,15 @@ def learn_contexts(texts: DataFrame) -> tuple[Contexts, Contexts]:
 
 
 def found_by_context(text: str, base: list[tuple[str, int, int]], contexts: tuple[Contexts, Contexts]) -> list[tuple[str, int, int]]:
-    """Spans that trusted patterns add to those of known formats, by start. Of
-    overlapping ones the first and longest counts."""
+    """Secrets, and spans that trusted patterns add to those of known formats, by start.
+    Of overlapping ones the first and longest counts."""
     for_numbers, for_words = contexts
-    if not for_numbers.patterns:
-        return []
     taken = [span[1:] for span in base]
+    keys = secret_keys(text, taken)
+    secrets = [("secret", *span) for span in keys]
+    if not for_numbers.patterns:
+        return secrets
+    taken += keys
     candidates = _candidates(text, taken)
     found = [span for span in candidates if not for_numbers.patterns.isdisjoint(_patterns(text, *span))]
     if for_words.patterns:
@@ -271,7 +333,7 @@ def found_by_context(text: str, base: list[tuple[str, int, int]], contexts: tupl
         if start >= last:
             spans.append(("other", start, end))
             last = end
-    return spans
+    return sorted(spans + secrets, key=lambda span: span[1])
 
 
 def _spans(batches: Iterator[pa.RecordBatch], contexts: tuple[Contexts, Contexts]) -> Iterator[pa.RecordBatch]:
