@@ -1,8 +1,13 @@
 import os
 
+import pytest
+
 from tests.players import make_slots
+from touchline.operators.csv_lines import classify_lines
 from touchline.plans.exports import read_export, reports_from_export, wide_column_load_from_export
+from touchline.plans.ingest import ingest_cells, ingest_lines
 from touchline.sources.sinks import read_quarantine
+from touchline.sources.tables import read_player_csv_lines
 
 
 def _write(path, text):
@@ -62,3 +67,30 @@ def test_export_lines_are_numbered_across_file_splits(spark, scratch):
     want[("big.csv", 1)] = "ID,Name"  # the text reader drops a leading byte-order mark
     want.update({("small.csv", 1): "ID,Name", ("small.csv", 2): "1,A"})
     assert got == want
+
+
+LINES = "file_name string, line_number bigint, line string"
+
+
+def test_a_corrected_file_leaves_no_old_bad_lines(spark, scratch):
+    # Invented export lines.
+    first = [("a.csv", 1, "ID,Name"), ("a.csv", 2, "x,Al"), ("b.csv", 1, "ID"), ("b.csv", 2, "y")]
+    ingest_lines(spark.createDataFrame(first, LINES), quarantine_path=f"{scratch}/bad")
+    assert {r.line for r in read_quarantine(spark, f"{scratch}/bad").collect()} == {"x,Al", "y"}
+    again = [("a.csv", 1, "ID,Name"), ("a.csv", 2, "1,Al")]
+    assert ingest_lines(spark.createDataFrame(again, LINES), quarantine_path=f"{scratch}/bad").count() == 1
+    assert {r.line for r in read_quarantine(spark, f"{scratch}/bad").collect()} == {"y"}
+
+
+def test_a_header_clash_leaves_no_files(spark, scratch):
+    # Invented export lines; two names of one header differ by case only.
+    lines = [("a.csv", 1, "ID,Name"), ("a.csv", 2, "1,Al,x"), ("b.csv", 1, "ID,id"), ("b.csv", 2, "1,2")]
+    with pytest.raises(ValueError, match="b.csv"):
+        ingest_cells(spark.createDataFrame(lines, LINES), lambda cells: cells.write.parquet(f"{scratch}/cells"), f"{scratch}/bad")
+    assert os.listdir(scratch) == []
+
+
+def test_lines_are_not_moved_to_find_their_header(spark, sf0001):
+    classified = classify_lines(read_player_csv_lines(spark, sf0001))
+    plan = classified._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.ranking import materialized
 from touchline.schema import PLAYER_COLUMNS
 
 # One CSV field: a double-quoted field (a doubled quote inside is one quote),
@@ -88,16 +89,27 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+# Header rows that are sent to every executor; more of them are joined by a shuffle.
+SMALL_HEADER_TABLE = 10_000
+
+
+def stored_headers(lines: DataFrame) -> DataFrame:
+    """``file_headers``, computed once and counted, so that a small table of them joins
+    the lines without moving any text."""
+    headers = materialized(file_headers(lines))
+    return F.broadcast(headers) if headers.limit(SMALL_HEADER_TABLE + 1).count() <= SMALL_HEADER_TABLE else headers
+
+
 def _is_integer(v: Column, sql_type: str) -> Column:
     return v.rlike(INTEGER_TEXT) & v.try_cast(sql_type).isNotNull()
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Every line after the header with its kind: 'blank', 'header' (a repeat
     of the header), 'valid' or 'bad'; bad lines carry a reason,
     'field_count' or 'bad_integer'. Valid and bad lines carry their typed
     field values in columns named as the player table."""
-    headers = file_headers(lines)
+    headers = stored_headers(lines) if headers is None else headers
     text = normalized_text(F.col("line"))
     joined = lines.join(headers, "file_name").where(F.col("line_number") != F.col("header_line_number"))
     # The split runs once per line inside a generator: Spark cannot push the
@@ -160,23 +172,24 @@ def quarantined_lines(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("kind") == F.lit("bad")).select("file_name", "line_number", "line", "reason")
 
 
-def named_cells(lines: DataFrame) -> DataFrame:
+def named_cells(lines: DataFrame, headers: DataFrame | None = None, classified: DataFrame | None = None) -> DataFrame:
     """One row per non-null field of every whole line, whatever its content:
     file_name, line_number, column_name and value as text.
 
     Every column that a file's header names is kept under its lower-cased name;
     an empty name becomes '_c' and the field's position from 0. A header whose
-    names become equal makes the job fail.
+    names become equal raises ``ValueError`` at once, before anything is written.
     """
+    headers = stored_headers(lines) if headers is None else headers
+    classified = classify_lines(lines, headers) if classified is None else classified
     names = F.transform(
         "header_names", lambda n, i: F.when(n == "", F.concat(F.lit("_c"), i.cast("string"))).otherwise(F.lower(n))
     )
-    clash = F.raise_error(F.concat(F.lit("column names of one header are equal in "), F.col("file_name")))
-    headers = file_headers(lines).select("file_name", names.alias("_names"))
-    headers = headers.select(
-        "file_name", F.when(F.size(F.array_distinct("_names")) == F.size("_names"), F.col("_names")).otherwise(clash).alias("_names")
-    )
-    whole = classify_lines(lines).where(
+    headers = headers.select("file_name", names.alias("_names"))
+    clash = headers.where(F.size(F.array_distinct("_names")) < F.size("_names")).select("file_name").first()
+    if clash:
+        raise ValueError(f"column names of one header are equal in {clash.file_name}")
+    whole = classified.where(
         F.col("kind").isin("valid", "bad") & F.col("well_formed") & (F.size("fields") == F.col("header_fields"))
     )
     cells = whole.join(headers, "file_name").select("file_name", "line_number", "_names", F.posexplode("fields").alias("_pos", "value"))
@@ -185,10 +198,10 @@ def named_cells(lines: DataFrame) -> DataFrame:
     )
 
 
-def incomplete_lines(lines: DataFrame) -> DataFrame:
+def incomplete_lines(classified: DataFrame) -> DataFrame:
     """Lines that ``named_cells`` can't read: an open quote or another field count."""
     broken = ~F.col("well_formed") | (F.size("fields") != F.col("header_fields"))
-    return quarantined_lines(classify_lines(lines).where(broken))
+    return quarantined_lines(classified.where(broken))
 
 
 def file_summary(lines: DataFrame) -> DataFrame:

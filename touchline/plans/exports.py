@@ -13,7 +13,8 @@ from collections.abc import Mapping
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators.csv_lines import classify_lines, incomplete_lines, named_cells, quarantined_lines, typed_players
+from touchline.operators.csv_lines import classify_lines, quarantined_lines, typed_players
+from touchline.plans.ingest import ingest_cells, ingest_lines
 from touchline.plans.loads import relational_rows
 from touchline.plans.reports import reports_for
 from touchline.session import run_folder
@@ -29,9 +30,7 @@ def read_export(
     a player row are set aside. With ``infer_types`` Spark's CSV reader infers the
     types (one extra pass), which needs files of one layout."""
     if not infer_types:
-        classified = classify_lines(read_export_lines(spark, csv_path))
-        write_quarantine(quarantined_lines(classified), quarantine_dir or run_folder(spark, "quarantine"))
-        return typed_players(classified)
+        return ingest_lines(read_export_lines(spark, csv_path), quarantine_path=quarantine_dir)
     return cast_export_columns(read_player_csv(spark, csv_path, infer_types=infer_types))
 
 
@@ -60,10 +59,11 @@ def relational_load_from_export(
     """Load typed rows from CSV export files into a JDBC table (fails when the
     table exists)."""
     quarantine_dir = quarantine_dir or run_folder(spark, "quarantine")
-    classified = classify_lines(read_export_lines(spark, csv_path)).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = read_export_lines(spark, csv_path)
+    classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_relational(relational_rows(typed_players(classified), unit_aware), url, table, properties)
-        write_quarantine(quarantined_lines(classified), quarantine_dir)
+        write_quarantine(quarantined_lines(classified), quarantine_dir, lines)
     finally:
         classified.unpersist()
 
@@ -78,7 +78,4 @@ def wide_column_load_from_export(
 ) -> None:
     """Copy every field of the CSV export files to a wide-column table, one row
     per cell, under the column name that its own file's header gives it."""
-    quarantine_dir = quarantine_dir or run_folder(spark, "quarantine")
-    lines = read_export_lines(spark, csv_path)
-    write_wide_column(named_cells(lines), keyspace, table, fmt)
-    write_quarantine(incomplete_lines(lines), quarantine_dir)
+    ingest_cells(read_export_lines(spark, csv_path), lambda cells: write_wide_column(cells, keyspace, table, fmt), quarantine_dir)

@@ -20,7 +20,8 @@ from touchline.functions.money import (
     unit_aware_wage,
 )
 from touchline.operators.cleaning import cleaned_players, lowercase_columns
-from touchline.operators.csv_lines import classify_lines, incomplete_lines, named_cells, quarantined_lines, typed_players
+from touchline.operators.csv_lines import classify_lines, quarantined_lines, typed_players
+from touchline.plans.ingest import ingest_cells, ingest_lines
 from touchline.schema import RELATIONAL_COLUMNS
 from touchline.session import run_folder
 from touchline.sources.sinks import CASSANDRA_FORMAT, write_quarantine, write_relational, write_wide_column
@@ -85,9 +86,7 @@ def load_wide_column_to(
 
 
 def _csv_players(spark: SparkSession, data_dir: str, quarantine_dir: str | None) -> DataFrame:
-    classified = classify_lines(read_player_csv_lines(spark, data_dir))
-    write_quarantine(quarantined_lines(classified), quarantine_dir or run_folder(spark, "quarantine"))
-    return typed_players(classified)
+    return ingest_lines(read_player_csv_lines(spark, data_dir), quarantine_path=quarantine_dir)
 
 
 def load_relational_from_csv(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -104,9 +103,9 @@ def load_wide_column_all_csv_columns(spark: SparkSession, data_dir: str, quarant
     """Every field of the raw CSV export lines under the name its file's header
     gives it, known or not, one row per cell. Lines with an open quote or another
     field count are set aside."""
-    lines = read_player_csv_lines(spark, data_dir)
-    write_quarantine(incomplete_lines(lines), quarantine_dir or run_folder(spark, "quarantine"))
-    return named_cells(lines)
+    output = run_folder(spark, "named-cells")
+    ingest_cells(read_player_csv_lines(spark, data_dir), lambda cells: cells.write.parquet(output), quarantine_dir)
+    return spark.read.parquet(output)
 
 
 def load_relational_from_csv_to(
@@ -121,10 +120,11 @@ def load_relational_from_csv_to(
     """Type the raw CSV export lines, write the relational rows over JDBC
     (failing before anything is written when the table exists), then write
     the bad lines to ``quarantine_dir``. The lines are classified once."""
-    classified = classify_lines(read_player_csv_lines(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = read_player_csv_lines(spark, data_dir)
+    classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_relational(relational_rows(typed_players(classified), unit_aware), url, table, properties)
-        write_quarantine(quarantined_lines(classified), quarantine_dir)
+        write_quarantine(quarantined_lines(classified), quarantine_dir, lines)
     finally:
         classified.unpersist()
 
@@ -139,10 +139,11 @@ def load_wide_column_from_csv_to(
 ) -> None:
     """Type the raw CSV export lines, copy every row to the wide-column table
     and write the bad lines to ``quarantine_dir``."""
-    classified = classify_lines(read_player_csv_lines(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = read_player_csv_lines(spark, data_dir)
+    classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_wide_column(wide_column_rows(typed_players(classified)), keyspace, table, fmt)
-        write_quarantine(quarantined_lines(classified), quarantine_dir)
+        write_quarantine(quarantined_lines(classified), quarantine_dir, lines)
     finally:
         classified.unpersist()
 

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import questions
 from touchline.operators.cleaning import cleaned_players
-from touchline.operators.csv_lines import classify_lines, quarantined_lines, typed_players
 from touchline.operators.lineups import strongest_formation_club as _strongest
 from touchline.operators.lineups import strongest_formation_club_distinct as _strongest_distinct
 from touchline.operators.reports import REPORT_NAMES, report_lines
+from touchline.plans.ingest import ingest_lines
 from touchline.schema import SKILLS
 from touchline.session import run_folder
-from touchline.sources.sinks import read_reports, write_quarantine, write_reports
+from touchline.sources.sinks import read_reports, write_reports
 from touchline.sources.tables import read_formation_slots, read_player_csv_lines, read_players
 
 # Columns the six questions read; the cleaned rows keep only these.
@@ -110,6 +110,5 @@ def run_reports_from_csv(
     """As ``run_reports``, starting from the raw CSV export lines: valid lines
     become player rows, and bad lines are written to ``quarantine_dir``."""
     output_dir = output_dir or run_folder(spark, "reports")
-    classified = classify_lines(read_player_csv_lines(spark, data_dir))
-    write_quarantine(quarantined_lines(classified), quarantine_dir or run_folder(spark, "quarantine"))
-    return reports_for(typed_players(classified), read_formation_slots(spark, data_dir), output_dir)
+    players = ingest_lines(read_player_csv_lines(spark, data_dir), quarantine_path=quarantine_dir)
+    return reports_for(players, read_formation_slots(spark, data_dir), output_dir)

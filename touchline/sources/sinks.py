@@ -12,7 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.session import checkpoint_root
+from touchline.operators.ranking import materialized
+from touchline.session import checkpoint_root, matching_paths
 
 __all__ = [
     "CASSANDRA_FORMAT",
@@ -71,9 +72,18 @@ def write_relational(
     df.write.jdbc(url=url, table=table, mode=mode, properties=dict(properties or {}))
 
 
-def write_quarantine(bad_lines: DataFrame, path: str) -> None:
-    """Write quarantined lines partitioned by export file; a rerun replaces
-    the quarantine of the files it read again and keeps the others."""
+def write_quarantine(bad_lines: DataFrame, path: str, lines: DataFrame) -> None:
+    """Write the quarantined ones of ``lines`` partitioned by export file; a rerun
+    replaces the quarantine of the files it read again and keeps the others.
+
+    Only a partition with rows replaces an older one. So a file that had bad lines before
+    and has none now gets one row without a line number, which readers skip."""
+    spark = bad_lines.sparkSession
+    if matching_paths(spark, f"{path}/file_name=*"):
+        before = materialized(spark.read.parquet(path).select("file_name").distinct())
+        read = lines.select("file_name").distinct().join(before, "file_name", "left_semi")
+        emptied = read.join(bad_lines.select("file_name").distinct(), "file_name", "left_anti")
+        bad_lines = bad_lines.unionByName(emptied, allowMissingColumns=True)
     (
         bad_lines.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -85,7 +95,7 @@ def write_quarantine(bad_lines: DataFrame, path: str) -> None:
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The quarantined lines; an empty quarantine has no rows."""
     schema = "line_number bigint, line string, reason string, file_name string"
-    return spark.read.schema(schema).parquet(path).select("file_name", "line_number", "line", "reason")
+    return spark.read.schema(schema).parquet(path).where("line_number is not null").select("file_name", "line_number", "line", "reason")
 
 
 def write_catalog_table(df: DataFrame, table: str, mode: str = "errorifexists", fmt: str = "parquet") -> None:
