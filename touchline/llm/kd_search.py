@@ -14,7 +14,8 @@ block of queries.
 Defined results: vectors that are null or hold null or non-finite components
 take no part. Vectors are compared with vectors of their own length only; an
 empty vector has none. Ties go to the smaller id. Rows that repeat an id are
-separate candidates, and a query never finds rows of its own id.
+separate candidates, and a query never finds rows of its own id. Other columns
+are ignored.
 """
 
 from __future__ import annotations

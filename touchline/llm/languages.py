@@ -10,7 +10,8 @@ scores honest probabilities.
 
 Defined results: a text that is null or has no letter gets ``und`` with score 0,
 and so does every text if there is nothing to learn from. Ties go to the
-language that sorts first.
+language that sorts first. Repeated rows get equal results; other columns are
+ignored.
 """
 
 from __future__ import annotations

@@ -6,7 +6,8 @@ from is recorded. The pieces of the normalised text are then projected back, so
 every piece has a span of bytes in the original text. Decoding is the
 library's own.
 
-Defined results: a null text counts as empty. Rows are independent.
+Defined results: a null text counts as empty. Rows are independent, so repeated
+ones get equal results; other columns are ignored.
 """
 
 from __future__ import annotations

@@ -16,23 +16,25 @@ empty prompt. Other columns are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.places import placed
+
 TEMPLATE_OPEN = "<|{role}|>\n"
 TEMPLATE_CLOSE = "\n<|end|>\n"
 LEARNED_ROLE = "assistant"
 
 
 def _numbered(turns: DataFrame, side: str) -> DataFrame:
-    """Turns of one side with their place in the conversation, from 1."""
-    place = F.row_number().over(Window.partitionBy("pair_id").orderBy("turn", "role", "text"))
-    return turns.where("pair_id is not null").select(
+    """Turns of one side with their place in the conversation, from 0."""
+    turns = turns.where("pair_id is not null").select(
         "pair_id",
         "turn",
         F.coalesce("role", F.lit("user")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
-    ).select("pair_id", place.alias("place"), F.struct("role", "text").alias(side))
+    )
+    return placed(turns, "pair_id", ["turn", "role", "text"]).select("pair_id", "place", F.struct("role", "text").alias(side))
 
 
 def _opening(turn: Column) -> Column:
@@ -69,15 +71,15 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     turns = _numbered(chosen, "chosen").join(_numbered(rejected, "rejected"), ["pair_id", "place"], "full")
     differs = F.when(~F.col("chosen").eqNullSafe(F.col("rejected")), F.col("place"))
     pairs = turns.groupBy("pair_id").agg(
-        (F.coalesce(F.min(differs), F.max("place") + 1) - 1).alias("prompt_turns"),
+        F.coalesce(F.min(differs), F.max("place") + 1).alias("prompt_turns"),
         F.array_sort(F.collect_list(F.struct("place", "chosen", "rejected"))).alias("turns"),
     )
 
     def side(name: str) -> Column:
-        later = F.filter("turns", lambda t: (t["place"] > F.col("prompt_turns")) & t[name].isNotNull())
+        later = F.filter("turns", lambda t: (t["place"] >= F.col("prompt_turns")) & t[name].isNotNull())
         return F.transform(later, lambda t: t[name])
 
-    shared = F.transform(F.filter("turns", lambda t: t["place"] <= F.col("prompt_turns")), lambda t: t["chosen"])
+    shared = F.transform(F.filter("turns", lambda t: t["place"] < F.col("prompt_turns")), lambda t: t["chosen"])
     return pairs.select(
         "pair_id",
         "prompt_turns",

@@ -12,7 +12,8 @@ far more of the toxic texts than chance explains are the examples, words of
 clean texts the counterexamples. A logistic curve turns the four highest scores
 of different words of a text, and its number of words, into a probability.
 
-Defined results: null and empty texts score like a text without any insult. If
+Defined results: null and empty texts score like a text without any insult. Rows are
+scored independently, so repeated rows score alike; other columns are ignored. If
 the labels have one class only, every text scores 0 or 1 accordingly; without
 labels every text scores 0.
 """
@@ -40,7 +41,9 @@ LEAST_EXCESS, LEAST_RATIO = 3.0, 3.0
 STEPS = ((1, 2, 3), (1, 2, 4), (1, 3, 4), (2, 3, 4))
 DECAY = 0.6
 CODE_BITS = 20
-BLOCK = 1 << 19
+# Longer texts and words are read in pieces of this length, which overlap, so that no
+# insult is cut in all of them.
+BLOCK, BLOCK_OVERLAP = 1 << 19, 400
 LONGEST_WORD = 40
 TOP_WORDS = 4
 PENALTY = 10.0
@@ -68,7 +71,8 @@ def read_words(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Letter numbers of a text, each word led by a 1, and where words start.
 
     White space ends a word, but not between characters that stand alone, so that
-    "b a d" is one word. Other characters are skipped. Very long words are cut."""
+    "b a d" is one word. Other characters are skipped. Words of over 40 letters are
+    read as pieces of 40, each of which starts in the middle of the one before."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
     letter = symbols()[codes]
     space = np.concatenate(([True, True], (codes <= 32) | (codes == 160), [True, True]))
@@ -79,7 +83,13 @@ def read_words(text: str) -> tuple[np.ndarray, np.ndarray]:
     starts = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1]))) if len(word) else np.empty(0, np.int64)
     bounds = np.append(starts, len(letter))
     if len(starts) and np.diff(bounds).max() > LONGEST_WORD:
-        starts = np.concatenate([np.arange(a, b, LONGEST_WORD) for a, b in zip(bounds[:-1], bounds[1:])])
+        half, lengths = LONGEST_WORD // 2, np.diff(bounds)
+        pieces = np.where(lengths <= LONGEST_WORD, 1, -(-(lengths - half) // half))
+        number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        begin = np.repeat(starts, pieces) + number * half
+        size = np.minimum(begin + LONGEST_WORD, np.repeat(bounds[1:], pieces)) - begin
+        starts = np.cumsum(size) - size
+        letter = letter[np.repeat(begin - starts, size) + np.arange(size.sum())]
     return np.insert(letter, starts, 1), starts + np.arange(len(starts))
 
 
@@ -114,7 +124,7 @@ def text_features(text: str | None, weights: np.ndarray) -> np.ndarray:
     """Input of the logistic curve: the highest scores of different words, their
     squares, the logarithm of the number of words, and products with it."""
     best, count, text = np.zeros(TOP_WORDS), 0, text or ""
-    for block in range(0, len(text), BLOCK):
+    for block in range(0, max(1, len(text) - BLOCK_OVERLAP), BLOCK - BLOCK_OVERLAP):
         scores = word_scores(text[block : block + BLOCK], weights)
         count += len(scores)
         # Equal scores are nearly always the same word again.
