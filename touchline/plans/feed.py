@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from touchline.functions.money import money_euros_exact
 from touchline.operators import feed, seasons
 from touchline.operators.cleaning import cleaned_players
+from touchline.operators.communities import trading_communities
 from touchline.operators.history import state_history
 from touchline.operators.lineups import strongest_formation_club
 from touchline.session import run_folder
@@ -61,6 +62,12 @@ def club_wage_bill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.wage_bill_history(read_players(spark, data_dir), read_player_updates(spark, data_dir))
 
 
+def club_trading_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clubs in groups that trade players mostly among themselves: the markets within
+    the transfer network."""
+    return trading_communities(feed.club_transfers(read_player_updates(spark, data_dir)))
+
+
 def transfer_value_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (from_club, to_club) pair of the change feed's club moves: how many
     transfers, and the summed unit-aware value in euros that the moving

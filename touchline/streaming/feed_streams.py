@@ -12,21 +12,23 @@ counts use Spark's Parquet file sink, which commits through its own log.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark import StorageLevel, cloudpickle
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from touchline.functions.money import money_euros_exact
-from touchline.operators.feed import UPDATE_COLUMNS, effective_updates
+from touchline.operators.feed import UPDATE_COLUMNS
 from touchline.operators.history import moves_on_arrival, newest_state
+from touchline.schema import UPDATE_FIELDS
 from touchline.session import matching_paths
-from touchline.streaming import state_functions
 from touchline.streaming.keyed_log import KeyedLog
 
-cloudpickle.register_pickle_by_value(state_functions)
+# An update as it is remembered: the greatest one is the latest.
+NEWEST_FIELDS = ["updated_at", "update_id", *UPDATE_FIELDS]
+NEWEST_UPDATE = "struct<updated_at:timestamp,update_id:bigint,club:string,position:string,overall:int,value:string,wage:string>"
 
 UPDATE_SCHEMA = (
     "update_id bigint, player_id bigint, updated_at timestamp, received_at timestamp, "
@@ -73,93 +75,84 @@ def _run(query_writer, checkpoint_dir: str, available_now: bool) -> StreamingQue
 # Upsert of each player's latest update ------------------------------------
 
 
-def latest_updates_stream(updates: DataFrame) -> DataFrame:
-    """Streaming aggregate: per player_id the effective update seen so far.
-    The state store is the keyed table; each micro-batch emits the players
-    it touched with their current effective update."""
-    latest = F.max_by(F.struct(*UPDATE_COLUMNS), F.struct("updated_at", "update_id"))
-    return updates.groupBy("player_id").agg(latest.alias("_u")).select(
-        *[F.col(f"_u.{c}").alias(c) for c in UPDATE_COLUMNS]
-    )
+def _updates_table(spark: SparkSession, table_dir: str) -> KeyedLog:
+    return KeyedLog(spark, table_dir, "player_id", NEWEST_UPDATE)
 
 
 def start_player_updates_upsert(
     updates: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep ``table_dir`` holding every player's latest update."""
-    stream = latest_updates_stream(updates).writeStream.outputMode("update").foreachBatch(_batch_writer(table_dir))
-    return _run(stream, checkpoint_dir, available_now)
+    """Keep ``table_dir`` holding every player's latest update.
+
+    A micro-batch adds the latest update of each player it names; every few batches the
+    table is compacted to one row per player."""
+    table = _updates_table(updates.sparkSession, table_dir)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.store(batch_id, batch.select("player_id", F.struct(*NEWEST_FIELDS).alias("newest")))
+
+    return _run(updates.writeStream.foreachBatch(upsert), checkpoint_dir, available_now)
 
 
 def read_player_updates_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The keyed table: one row per player_id with its effective update.
-    Batches only ever add newer states, so the latest one per player wins."""
-    return effective_updates(spark.read.parquet(table_dir).drop("batch_id"))
+    """The keyed table: one row per player_id with its effective update."""
+    return _updates_table(spark, table_dir).before().select("player_id", "newest.*").select(*UPDATE_COLUMNS)
 
 
 def compact_player_updates_table(spark: SparkSession, table_dir: str, output_dir: str) -> None:
-    """Write the keyed table as one row per player_id to a new folder (it
-    must not exist), e.g. for readers that want plain rows without the
-    per-batch log; the log itself is left as it is."""
+    """Write the keyed table as one row per player_id to a new folder (it must not exist),
+    e.g. for readers that want plain rows."""
     read_player_updates_table(spark, table_dir).write.mode("errorifexists").parquet(output_dir)
 
 
 # De-duplication of redeliveries ---------------------------------------------
 
-DELIVERY_SCHEMA = (
-    "update_id bigint, player_id bigint, updated_at timestamp, club string, position string, "
-    "overall int, value string, wage string, received_at timestamp"
-)
+DELIVERY_COLUMNS = ["update_id", "player_id", "updated_at", *UPDATE_FIELDS, "received_at"]
 
 
-def deduplicated_stream(updates: DataFrame) -> DataFrame:
-    """Each update once: its earliest delivery. A per-update_id state flag
-    remembers what has been passed on."""
-    return updates.groupBy("update_id").applyInPandasWithState(
-        state_functions.first_delivery,
-        DELIVERY_SCHEMA,
-        "seen boolean",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+def _start_on_first_deliveries(
+    updates: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool, report: Callable[[DataFrame], DataFrame]
+) -> StreamingQuery:
+    """Write what ``report`` makes of each update's earliest delivery, once.
+
+    The ids passed on so far are kept under ``output_dir/seen``; a micro-batch is reduced
+    to one row per update before it is compared with them."""
+    root = output_dir.rstrip("/")
+    seen = KeyedLog(updates.sparkSession, f"{root}/seen", "update_id", "boolean")
+    write = _batch_writer(f"{root}/updates")
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        first = batch.groupBy("update_id").agg(F.min_by(F.struct(*DELIVERY_COLUMNS), "received_at").alias("first")).select("first.*")
+        write(report(first.join(seen.before(batch_id), "update_id", "left_anti")), batch_id)
+        seen.store(batch_id, batch.select("update_id", F.lit(True).alias("newest")))
+
+    return _run(updates.writeStream.foreachBatch(pass_on), checkpoint_dir, available_now)
 
 
 def start_dedupe_updates(updates: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    stream = deduplicated_stream(updates).writeStream.outputMode("append").foreachBatch(_batch_writer(output_dir))
-    return _run(stream, checkpoint_dir, available_now)
+    """Pass each update on once: its earliest delivery."""
+    return _start_on_first_deliveries(updates, output_dir, checkpoint_dir, available_now, lambda first: first)
 
 
 def read_deduplicated_updates(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(output_dir).drop("batch_id")
+    """What ``start_dedupe_updates`` or ``start_late_update_alerts`` has written."""
+    return spark.read.parquet(f"{output_dir.rstrip('/')}/updates").drop("batch_id")
 
 
-def late_update_alerts_stream(updates: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
-    """Updates whose first delivery came more than ``lateness_seconds`` after
-    the change, each reported once (a late redelivery of an update that first
-    arrived on time raises no alert)."""
+def late_updates(first: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
+    """Updates whose first delivery came more than ``lateness_seconds`` after the change
+    (a late redelivery of an update that first arrived on time is none)."""
     delay = F.unix_micros("received_at") - F.unix_micros("updated_at")
-    return (
-        deduplicated_stream(updates)
-        .where(delay > F.lit(lateness_seconds * 1000000))
-        .select(
-            "update_id",
-            "player_id",
-            "updated_at",
-            "received_at",
-            F.floor(delay / F.lit(1000000)).cast("bigint").alias("delay_seconds"),
-        )
+    return first.where(delay > F.lit(lateness_seconds * 1000000)).select(
+        "update_id", "player_id", "updated_at", "received_at", F.floor(delay / F.lit(1000000)).cast("bigint").alias("delay_seconds")
     )
 
 
 def start_late_update_alerts(
     updates: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True, lateness_seconds: int = 3600
 ) -> StreamingQuery:
-    stream = (
-        late_update_alerts_stream(updates, lateness_seconds)
-        .writeStream.outputMode("append")
-        .foreachBatch(_batch_writer(output_dir))
-    )
-    return _run(stream, checkpoint_dir, available_now)
+    """Report each late update once, when it arrives."""
+    return _start_on_first_deliveries(updates, output_dir, checkpoint_dir, available_now, lambda first: late_updates(first, lateness_seconds))
 
 
 # Club moves as they arrive ----------------------------------------------------
@@ -312,10 +305,10 @@ def start_club_wage_bill(
     the fixed player table.
 
     The player table is reduced once to per-player base contributions
-    (written under ``output_dir/base``). A per-player state function turns
-    the feed into (old, new) transitions of each player's effective update;
-    each micro-batch turns its transitions into per-club deltas, appended
-    under ``output_dir/deltas`` (replaced on replay). Current bills are the
+    (written under ``output_dir/base``). Each player's latest update is kept under
+    ``output_dir/newest``. A micro-batch compares its own with these, turns the changes
+    into per-club deltas, and appends them under ``output_dir/deltas`` (replaced on
+    replay). Current bills are the
     base totals plus all deltas (``read_club_wage_bills``).
     """
     root, spark = output_dir.rstrip("/"), players.sparkSession
@@ -323,29 +316,22 @@ def start_club_wage_bill(
         # Each attempt has its own folder, so one that was cut short does no harm.
         player_base_contributions(players).write.parquet(f"{root}/base/{uuid.uuid4().hex}")
     base = _base_contributions(spark, root)
-    keyed = updates.select(
-        "player_id", "update_id", F.unix_micros("updated_at").alias("updated_us"), "club", "position", "wage"
-    )
-    transitions = keyed.groupBy("player_id").applyInPandasWithState(
-        state_functions.player_transition,
-        "player_id bigint, had_update boolean, old_club string, old_position string, old_wage string, "
-        "new_club string, new_position string, new_wage string",
-        "updated_us bigint, update_id bigint, club string, position string, wage string",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    write_deltas = _batch_writer(f"{output_dir.rstrip('/')}/deltas")
+    newest = KeyedLog(spark, f"{root}/newest", "player_id", NEWEST_UPDATE)
+    write_deltas = _batch_writer(f"{root}/deltas")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # The transitions are read three times; the state function should run once.
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        latest = batch.groupBy("player_id").agg(F.max(F.struct(*NEWEST_FIELDS)).alias("new"))
+        changes = latest.join(newest.before(batch_id).withColumnRenamed("newest", "old"), "player_id", "left").where("old is null or new > old")
+        states = [F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("old", "new") for c in ("club", "position", "wage")]
+        # The changes are read three times; they should be found once.
+        changes = changes.select("player_id", F.col("old").isNotNull().alias("had_update"), *states).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_deltas(_club_deltas(batch, base), batch_id)
+            write_deltas(_club_deltas(changes, base), batch_id)
+            newest.store(batch_id, latest.withColumnRenamed("new", "newest"))
         finally:
-            batch.unpersist()
+            changes.unpersist()
 
-    stream = transitions.writeStream.outputMode("append").foreachBatch(apply)
-    return _run(stream, checkpoint_dir, available_now)
+    return _run(updates.writeStream.foreachBatch(apply), checkpoint_dir, available_now)
 
 
 def read_club_wage_bills(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -30,8 +30,8 @@ class KeyedLog:
         folders = [path.rpartition("/")[0] for path in matching_paths(self.spark, f"{self.root}/{kind}/*/_SUCCESS")]
         return [(int(folder.rpartition("/")[2].partition("-")[0]), folder) for folder in folders]
 
-    def before(self, batch_id: int) -> DataFrame:
-        """The memory of all batches before ``batch_id``: one row per key."""
+    def before(self, batch_id: float = float("inf")) -> DataFrame:
+        """The memory of all batches before ``batch_id``, or of all: one row per key."""
         start, snapshot = max([s for s in self._folders("snapshots") if s[0] < batch_id], default=(-1, None))
         folders = [folder for n, folder in self._folders("batches") if start < n < batch_id] + [snapshot] * (start >= 0)
         if not folders:
