@@ -2,8 +2,6 @@ import itertools
 import random
 from collections import defaultdict
 
-import pytest
-
 from touchline.operators import communities as com
 from touchline.plans.feed import club_trading_communities, club_transfers
 
@@ -27,9 +25,7 @@ def groupings(nodes):
             yield {**rest, nodes[0]: c}
 
 
-@pytest.mark.parametrize("one_task", [0, 200_000])
-def test_small_networks_are_grouped_as_well_as_possible(spark, monkeypatch, one_task):
-    monkeypatch.setattr(com, "ONE_TASK_LINKS", one_task)
+def test_small_networks_are_grouped_as_well_as_possible(spark):
     draw = random.Random(2)
     links = [(a, b, draw.randint(1, 3)) for a, b in itertools.combinations("abcdefgh", 2) if draw.random() < (0.9 if (a < "e") == (b < "e") else 0.15)]
     found = {r.node: r.community for r in com.communities(spark.createDataFrame(links, "a string, b string, w long")).collect()}

@@ -23,6 +23,8 @@ from touchline.operators.ranking import materialized
 # Links that one task may hold: tens of megabytes.
 ONE_TASK_LINKS = 200_000
 ROUNDS = 16
+# Less than this is rounding.
+LEAST_GAIN = 1e-6
 
 
 def _moved(links: DataFrame, labels: DataFrame, rounds: int) -> DataFrame:
@@ -99,6 +101,14 @@ def _joined(links: DataFrame, labels: DataFrame) -> DataFrame:
     return materialized(links.groupBy(F.col("a_of").alias("a"), F.col("b_of").alias("b")).agg(F.sum("w").alias("w")))
 
 
+def _modularity(network: DataFrame) -> float:
+    """Modularity of a network whose nodes are the communities."""
+    within = F.when(F.col("a") == F.col("b"), F.col("w")).otherwise(0)
+    nodes = network.groupBy("a").agg(F.sum("w").alias("k"), F.sum(within).alias("within"))
+    k, k_squares, within = nodes.agg(F.sum("k"), F.sum(F.col("k").cast("double") ** 2), F.sum("within")).first()
+    return within / k - k_squares / k**2
+
+
 def communities(links: DataFrame) -> DataFrame:
     """``node, community`` for every node of ``links(a, b, w)``, which name each pair of
     nodes once. A community is named after its smallest node."""
@@ -106,19 +116,23 @@ def communities(links: DataFrame) -> DataFrame:
     labels = both.select(F.col("a").alias("node"), F.col("a").alias("community")).distinct()
     if not both.limit(1).count():
         return labels
-    network = both
+    network, reached = both, _modularity(both)
     while True:
-        step = _moved(network, network.select(F.col("a").alias("node"), F.col("a").alias("community")).distinct(), ROUNDS)
-        labels = labels.select("node", F.col("community").alias("of")).join(step.withColumnRenamed("node", "of"), "of").select("node", "community")
-        smaller = _joined(network, step)
-        if smaller.limit(ONE_TASK_LINKS + 1).count() <= ONE_TASK_LINKS:
-            last = smaller.withColumn("all", F.lit(0)).groupBy("all").applyInPandas(_finished, "node string, community string")
+        if network.limit(ONE_TASK_LINKS + 1).count() <= ONE_TASK_LINKS and network is not both:
+            last = network.withColumn("all", F.lit(0)).groupBy("all").applyInPandas(_finished, "node string, community string")
             labels = labels.select("node", F.col("community").alias("of")).join(last.withColumnRenamed("node", "of"), "of").select("node", "community")
             break
-        if smaller.count() == network.count():
+        step = _moved(network, network.select(F.col("a").alias("node"), F.col("a").alias("community")).distinct(), ROUNDS)
+        smaller = _joined(network, step)
+        # Nodes that move at once can undo each other's gain; such a step doesn't count.
+        if (now := _modularity(smaller)) <= reached + LEAST_GAIN:
             break
-        network = smaller
-    labels = _moved(both, materialized(labels), ROUNDS)
+        labels = labels.select("node", F.col("community").alias("of")).join(step.withColumnRenamed("node", "of"), "of").select("node", "community")
+        network, reached = smaller, now
+    labels = materialized(labels)
+    moved = _moved(both, labels, ROUNDS)
+    if _modularity(_joined(both, moved)) > _modularity(_joined(both, labels)) + LEAST_GAIN:
+        labels = moved
     names = labels.groupBy("community").agg(F.min("node").alias("name"))
     return labels.join(names, "community").select("node", F.col("name").alias("community"))
 
