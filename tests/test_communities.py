@@ -43,3 +43,19 @@ def test_clubs_and_their_trades(spark, sf0001):
         assert (r.trades, r.inside_trades) == (len(own), sum(group[t.from_club] == group[t.to_club] for t in own))
     assert len(group) == len(rows) == len({c for t in transfers for c in (t.from_club, t.to_club)})
     assert com.trading_communities(club_transfers(spark, sf0001).limit(0)).count() == 0
+
+
+def test_networks_beyond_one_task_take_few_tables(spark, monkeypatch):
+    draw, links = random.Random(3), defaultdict(int)
+    for _ in range(900):
+        a = draw.randrange(240)
+        b = a // 20 * 20 + draw.randrange(20) if draw.random() < 0.85 else draw.randrange(240)
+        if a != b:
+            links[f"{min(a, b):03}", f"{max(a, b):03}"] += 1
+    links, stored = [(*pair, w) for pair, w in links.items()], []
+    monkeypatch.setattr(com, "ONE_TASK_LINKS", 600)
+    monkeypatch.setattr(com, "materialized", lambda df, store=com.materialized: stored.append(df) or store(df))
+    found = {r.node: r.community for r in com.communities(spark.createDataFrame(links, "a string, b string, w long")).collect()}
+    best = com.group_in_memory([link for a, b, w in links for link in ((a, b, w), (b, a, w))])
+    assert modularity(links, found) >= modularity(links, best) - 0.05
+    assert len(stored) < 50
