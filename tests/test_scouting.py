@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.players import make_players, make_slots
 from touchline.operators import neighbours
 from touchline.operators.budget_lineup import best_lineup_within_budget, best_within_budget
-from touchline.plans.scouting import similar_players, skill_profiles
+from touchline.plans.scouting import signing_recommendations, similar_players, skill_profiles
 from touchline.schema import SKILLS
 from touchline.sources.tables import read_players
 
@@ -92,3 +93,8 @@ def test_only_affordable_priced_players_are_seated(spark):
     assert sorted(tuple(r) for r in rows) == [("2", "F", 2, 80, 1.5e6, 150, 1.9e6), ("2", "K", 5, 70, 4e5, 150, 1.9e6)]
     assert {r.player_id for r in best_lineup_within_budget(players, slots, 3_000_000).collect()} == {1, 2}
     assert best_lineup_within_budget(players, slots, 100).count() == 0
+
+
+def test_offers_are_not_shuffled_with_the_clubs(spark, sf0001):
+    plan = signing_recommendations(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(r"\w+Join\b", plan)[0] == "BroadcastNestedLoopJoin"

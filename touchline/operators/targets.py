@@ -54,20 +54,27 @@ def affordable_signings(cleaned: DataFrame, slots: DataFrame, budget_share: Deci
     """
     price = money_euros_exact("value")
     rows = cleaned.select("position", "club", "player_id", "overall", price.alias("price"))
-    clubs_of = rows.groupBy("player_id").agg(F.collect_set("club").alias("clubs"))
-    for_sale = rows.where("price >= 0").groupBy("position", "overall", "player_id").agg(F.min("price").alias("price")).join(clubs_of, "player_id")
+    offer = F.when(F.col("price") >= 0, F.struct("position", "overall", "price"))
+    for_sale = rows.groupBy("player_id").agg(F.collect_set("club").alias("clubs"), F.collect_set(offer).alias("offers"))
+    for_sale = for_sale.select("player_id", "clubs", F.inline("offers"))
     first = for_sale.groupBy("position", "overall").agg(_cheapest(F.lit(True)).alias("first"))
-    own = for_sale.join(first.select("position", "overall", F.explode("first.clubs").alias("owner")), ["position", "overall"])
+    # One player of each position and rating has few clubs.
+    owners = F.broadcast(first.select("position", "overall", F.explode("first.clubs").alias("owner")))
+    own = for_sale.join(owners, ["position", "overall"])
     other = own.groupBy("position", "overall", "owner").agg(_cheapest(~F.array_contains("clubs", F.col("owner"))).alias("other")).where("other is not null")
     others = other.groupBy("position", "overall").agg(F.collect_list(F.struct("owner", "other.price", "other.player_id")).alias("others"))
     offers = first.join(others, ["position", "overall"], "left").select("position", F.struct("overall", "first", "others").alias("offer"))
-    wanted = slot_candidates(offers, slots).groupBy("formation", "slot").agg(F.collect_list("offer").alias("offers"))
+    wanted = slot_candidates(offers, slots).groupBy("formation", "slot").agg(F.collect_set("position").alias("positions"), F.collect_list("offer").alias("offers"))
 
-    squads = rows.groupBy("club").agg((F.sum("price") * F.lit(budget_share)).alias("budget"))
-    best = slot_candidates(rows.groupBy("club", "position").agg(F.max("overall").alias("overall")), slots)
-    best = best.groupBy("formation", "slot", "club").agg(F.max("overall").alias("current_overall"))
+    squads = rows.groupBy("club", "position").agg(F.sum("price").alias("worth"), F.max("overall").alias("overall"))
+    worth = F.sum("worth").cast(squads.schema["worth"].dataType)
+    # Few bytes hold many clubs, whose choices take long: keep them on all tasks.
+    tasks = int(cleaned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    squads = squads.repartition(tasks, "club").groupBy("club").agg((worth * F.lit(budget_share)).alias("budget"), F.collect_list(F.struct("position", "overall")).alias("best"))
     # A formation table has a few dozen slots, so this pairs each club with each of them.
-    choices = squads.crossJoin(F.broadcast(wanted)).join(best, ["formation", "slot", "club"], "left")
+    # The offers are many times larger than a club: no shuffle may follow.
+    fitting = F.filter("best", lambda b: F.array_contains("positions", b["position"]))
+    choices = squads.crossJoin(F.broadcast(wanted)).withColumn("current_overall", F.array_max(F.transform(fitting, lambda b: b["overall"])))
 
     def for_this_club(offer: Column) -> Column:
         """The offer as (rating, price, player), negated so that the least is best."""
@@ -81,6 +88,8 @@ def affordable_signings(cleaned: DataFrame, slots: DataFrame, budget_share: Deci
 
     better = F.filter("offers", lambda o: F.col("current_overall").isNull() | (o["overall"] > F.col("current_overall")))
     affordable = F.filter(F.transform(better, for_this_club), lambda o: o["price"] <= F.col("budget"))
-    return choices.withColumn("pick", F.array_min(affordable)).where("pick is not null").select(
-        "formation", "club", "slot", "current_overall", "pick.player_id", (-F.col("pick.rank")).alias("overall"), F.col("pick.price").cast("double").alias("price")
+    # Spark would work out a filtered column twice, but not what it makes rows of.
+    picks = choices.select("formation", "club", "slot", "current_overall", F.inline(F.array(F.array_min(affordable))))
+    return picks.where("player_id is not null").select(
+        "formation", "club", "slot", "current_overall", "player_id", (-F.col("rank")).alias("overall"), F.col("price").cast("double").alias("price")
     )
