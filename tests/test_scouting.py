@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.players import make_players, make_slots
-from touchline.operators import neighbours
+from touchline.operators import neighbours, ranking
 from touchline.operators.budget_lineup import best_lineup_within_budget, best_within_budget
 from touchline.plans.scouting import signing_recommendations, similar_players, skill_profiles
 from touchline.schema import SKILLS
@@ -98,3 +98,12 @@ def test_only_affordable_priced_players_are_seated(spark):
 def test_offers_are_not_shuffled_with_the_clubs(spark, sf0001):
     plan = signing_recommendations(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
     assert re.search(r"\w+Join\b", plan)[0] == "BroadcastNestedLoopJoin"
+
+
+def test_vectors_are_stored_once(spark, sf001, monkeypatch):
+    stored = []
+    for module in (neighbours, ranking):
+        monkeypatch.setattr(module, "materialized", lambda df, store=module.materialized: stored.append(df.columns) or store(df))
+    profiles = skill_profiles(read_players(spark, sf001)).where("position = 'ST'")
+    neighbours.nearest_in_group(profiles, "position", "player_id", [F.col(s) for s in SKILLS], 5, block_rows=300)
+    assert sum("vector" in columns and "sum" in columns for columns in stored) == 1
