@@ -68,3 +68,13 @@ def test_role_clusters_cover_every_cleaned_row(spark, sf001):
     gk = clusters.where(F.col("position") == "GK").groupBy("cluster").count().orderBy(F.desc("count")).first()
     share = gk["count"] / clusters.where(F.col("position") == "GK").count()
     assert share > 0.8  # goalkeepers share a skill profile
+
+
+def test_roles_reach_the_rows_without_a_shuffle_by_cluster(spark, sf0001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = models.player_role_clusters(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -114,4 +114,5 @@ def player_role_clusters(spark: SparkSession, data_dir: str, k: int = 8, seed: i
             F.sum("_n").alias("cluster_size"),
         )
     )
-    return assigned.join(role, "cluster").select("player_id", "position", "overall", "cluster", "cluster_role", "cluster_size")
+    # One row per cluster: a shuffle by cluster would send a k-th of all rows to one task.
+    return assigned.join(F.broadcast(role), "cluster").select("player_id", "position", "overall", "cluster", "cluster_role", "cluster_size")
