@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 
 from tests.players import SLOTS_442, make_players, make_slots
 from touchline.operators import lineups
@@ -116,6 +117,15 @@ def test_distinct_lineups_match_brute_force_with_pruning(spark):
     assert got == want
 
 
+def test_players_are_not_shuffled_once_for_every_slot(spark):
+    """Players times slots is many times the player table, and would fill a task's memory."""
+    cleaned = cleaned_players(make_players(spark, _club_rows("Full", FULL, 100)))
+    plan = lineups.distinct_player_lineups(cleaned, make_slots(spark))._jdf.queryExecution().executedPlan().toString()
+    shuffles = re.findall(r"hashpartitioning\(([^)]*)", plan)
+    assert any("club" in keys for keys in shuffles)
+    assert not [keys for keys in shuffles if "club" in keys and ("slot" in keys or "formation" in keys)]
+
+
 def test_best_lineup_per_formation_ranks_within_formation(spark):
     rows = _club_rows("Full", FULL, 100) + _club_rows("Twice", TWICE, 200)
     cleaned = cleaned_players(make_players(spark, rows))

@@ -110,44 +110,39 @@ def distinct_player_lineups(
     that slot's ``slots`` best candidates. (If a slot held a weaker player,
     one of its top candidates would be unused, since the other slots seat at
     most ``slots - 1`` of them, and swapping it in does not lower the total.)
-    So each (formation, club) group reaches the per-club solver with at most
-    slots x slots rows, however large the club is; partitions clustered and
-    sorted by (formation, club) are solved one Arrow batch at a time. ``max_slots`` is the
+    So each position of a club keeps at most ``slots`` players, however large
+    the club is. A club is then one row that holds those players, and it meets
+    each formation as a whole: players are listed once, not once for every
+    slot of every formation that they could fill. ``max_slots`` is the
     largest slot count of any formation; it is read from the slot table when
     not given.
     """
-    counts = slot_counts(slots, formation)
     if max_slots is None:
-        max_slots = counts.agg(F.max("slots")).first()[0] or 0
+        max_slots = slot_counts(slots, formation).agg(F.max("slots")).first()[0] or 0
     # A slot's best candidates are among the best of each of its positions.
-    best_first = [F.col("score").desc(), F.col("player_id")]
-    in_position = Window.partitionBy("club", "position").orderBy(*best_first)
+    in_position = Window.partitionBy("club", "position").orderBy(F.col("score").desc(), F.col("player_id"))
     per_position = (
         cleaned.groupBy("club", "position", "player_id")
         .agg(F.max("overall").alias("score"))
         .withColumn("_place", F.row_number().over(in_position))
         .where(F.col("_place") <= F.lit(max_slots))
-        .drop("_place")
     )
-    cand = (
-        slot_candidates(per_position, slots, formation)
-        .groupBy("formation", "club", "slot", "player_id")
-        .agg(F.max("score").alias("score"))
+    eligible = formation_slots(slots, formation)
+    squads = (
+        per_position.join(eligible, "position", "left_semi")
+        .groupBy("club")
+        .agg(F.collect_list(F.struct("position", "player_id", "score")).alias("_squad"))
     )
-    w = Window.partitionBy("formation", "club", "slot").orderBy(*best_first)
-    pruned = cand.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= F.lit(max_slots))
-    slot_lists = formation_slots(slots, formation).groupBy("formation").agg(
-        F.collect_set("slot").alias("formation_slots"), F.count_distinct("slot").alias("slots")
-    )
-    grouped = pruned.join(slot_lists, "formation").where(F.col("_rn") <= F.col("slots"))
-    # Cluster each (formation, club) group in one partition, sorted, and
-    # solve a whole partition per Python call instead of one call per club.
-    clustered = (
-        grouped.select("formation", "club", "slot", "player_id", "score", "formation_slots")
-        .repartition("formation", "club")
-        .sortWithinPartitions("formation", "club")
-    )
-    return clustered.mapInPandas(
+    formations = eligible.groupBy("formation").agg(F.collect_list(F.struct("slot", "position")).alias("_slots"))
+    return squads.crossJoin(formations).select(
+        "formation",
+        "club",
+        F.col("_slots.slot").alias("slot"),
+        F.col("_slots.position").alias("slot_position"),
+        F.col("_squad.position").alias("position"),
+        F.col("_squad.player_id").alias("player_id"),
+        F.col("_squad.score").alias("score"),
+    ).mapInPandas(
         solve_club_lineups,
         schema="formation string, club string, slots bigint, total_overall bigint",
     )
