@@ -5,6 +5,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from tests.players import make_players
 from touchline.functions.money import money_euros
 from touchline.learning import models
 from touchline.operators.cleaning import cleaned_players
@@ -51,6 +52,22 @@ def test_position_model_beats_majority_twice(spark, sf001):
     assert acc >= 2 * base
 
 
+def test_missing_skills_are_means_and_are_counted(spark):
+    rows = spark.createDataFrame([(1, 2, None), (2, 4, 6), (3, None, None)], "player_id int, a int, b int")
+    got = models._with_features(rows, rows.where("player_id < 3"), ["a", "b"]).orderBy("player_id")
+    assert [r.features.toArray().tolist() for r in got.collect()] == [[2, 6, 1], [4, 6, 0], [3, 6, 2]]
+
+
+def test_position_model_turns_a_row_into_a_vector_once(spark, scratch):
+    """Training reads the rows again and again, so each step on a vector costs much."""
+    rows = [{"player_id": i, "name": f"p{i}", "overall": 70, "potential": 80, "club": "A", "position": "GK" if i % 2 else "ST",
+             "gk_diving": 80 if i % 2 else 10} for i in range(1, 11)]
+    make_players(spark, rows).write.parquet(f"{scratch}/players.parquet")
+    plan = models.position_from_skills(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
+    # One makes the vector, one predicts from it, one names the predicted position.
+    assert plan.count("UDF(") == 3
+
+
 def test_value_model_r2(spark, sf001):
     pred = models.value_from_attributes(spark, sf001).cache()
     mean = pred.agg(F.avg("actual_log_value")).first()[0]

@@ -2,7 +2,7 @@
 
 Training and scoring are distributed Spark ML pipelines: missing skills are
 imputed with column means learned on the training rows, features are
-assembled into vectors, and the estimators (multinomial logistic
+assembled into vectors and standardized, and the estimators (multinomial logistic
 regression, linear regression, k-means) fit on the executors.
 """
 
@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Imputer, IndexToString, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,37 +32,38 @@ def training(df: DataFrame, modulus: int = 5) -> DataFrame:
     return df.where(F.col("player_id") % modulus != 0)
 
 
-def _features(columns: list[str]) -> list:
-    """Cast features to double, impute missing values with training means,
-    add a missing-value count, and assemble a standardized vector."""
-    imputed = [f"{c}_f" for c in columns]
-    return [
-        Imputer(inputCols=[f"{c}_d" for c in columns], outputCols=imputed, strategy="mean"),
-        VectorAssembler(inputCols=imputed + ["missing"], outputCol="raw_features"),
-        StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-    ]
+def _with_features(df: DataFrame, learned_from: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``features``: a vector of the columns, missing values set to the
+    mean over ``learned_from``, and of the row's count of missing values.
 
+    Estimators turn the rows into vectors once for every pass they make, so
+    this is a single array expression, not a stage of its own per step."""
+    means = learned_from.agg(*[F.avg(c) for c in columns]).first()
+    imputed = [F.coalesce(F.col(c).cast("double"), F.lit(mean or 0.0)) for c, mean in zip(columns, means)]
+    missing = F.size(F.filter(F.array(*columns), lambda value: value.isNull()))
+    return df.withColumn("features", array_to_vector(F.array(*imputed, missing.cast("double"))))
 
-def _prepared(df: DataFrame, columns: list[str]) -> DataFrame:
-    missing = sum(F.col(c).isNull().cast("int") for c in columns)
-    return df.select("*", *[F.col(c).cast("double").alias(f"{c}_d") for c in columns], missing.cast("double").alias("missing"))
+
+def _scaler() -> StandardScaler:
+    """Standardize ``features`` for estimators that don't center them themselves."""
+    return StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True)
 
 
 def position_from_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the position code from the 34 skills with a multinomial
     logistic regression trained on rows whose player_id is not divisible by
     5; report predictions for the held-out rows."""
-    cleaned = _prepared(cleaned_players(read_players(spark, data_dir)), SKILLS)
+    cleaned = cleaned_players(read_players(spark, data_dir))
+    featured = _with_features(cleaned, training(cleaned), SKILLS)
     indexer = StringIndexer(inputCol="position", outputCol="label", handleInvalid="keep")
     model = Pipeline(
         stages=[
             indexer,
-            *_features(SKILLS),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.001, family="multinomial"),
         ]
-    ).fit(training(cleaned))
+    ).fit(training(featured))
     labels = model.stages[0].labels
-    scored = model.transform(held_out(cleaned))
+    scored = model.transform(held_out(featured))
     decoded = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels).transform(scored)
     return decoded.select("player_id", "position", "predicted")
 
@@ -86,11 +88,11 @@ def value_from_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
         }
     )
     columns = [*VALUE_FEATURES, "overall_sq", "age_sq", "overall_age", "potential_gap"]
-    prepared = _prepared(with_terms, columns)
+    featured = _with_features(with_terms, training(with_terms), columns)
     model = Pipeline(
-        stages=[*_features(columns), LinearRegression(featuresCol="features", labelCol="label", regParam=0.0)]
-    ).fit(training(prepared))
-    scored = model.transform(held_out(prepared))
+        stages=[_scaler(), LinearRegression(featuresCol="scaled", labelCol="label", regParam=0.0)]
+    ).fit(training(featured))
+    scored = model.transform(held_out(featured))
     return scored.select(
         "player_id", F.col("label").alias("actual_log_value"), F.col("prediction").alias("predicted_log_value")
     )
@@ -100,11 +102,12 @@ def player_role_clusters(spark: SparkSession, data_dir: str, k: int = 8, seed: i
     """Cluster cleaned rows by standardized skill profile with k-means and
     report each row's cluster, with the cluster's most common position code
     as a role label, so roles can be compared across position codes."""
-    cleaned = _prepared(cleaned_players(read_players(spark, data_dir)), SKILLS)
+    cleaned = cleaned_players(read_players(spark, data_dir))
+    featured = _with_features(cleaned, cleaned, SKILLS)
     model = Pipeline(
-        stages=[*_features(SKILLS), KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed)]
-    ).fit(cleaned)
-    assigned = model.transform(cleaned).select("player_id", "position", "overall", F.col("cluster").cast("int"))
+        stages=[_scaler(), KMeans(featuresCol="scaled", predictionCol="cluster", k=k, seed=seed)]
+    ).fit(featured)
+    assigned = model.transform(featured).select("player_id", "position", "overall", F.col("cluster").cast("int"))
     role = (
         assigned.groupBy("cluster", "position")
         .agg(F.count(F.lit(1)).alias("_n"))
