@@ -1,6 +1,7 @@
 import itertools
 import random
 import re
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from tests.players import make_players, make_slots
 from touchline.operators import neighbours, ranking
 from touchline.operators.budget_lineup import best_lineup_within_budget, best_within_budget
+from touchline.operators.cleaning import cleaned_players
+from touchline.operators.targets import affordable_signings
 from touchline.plans.scouting import signing_recommendations, similar_players, skill_profiles
 from touchline.schema import SKILLS
 from touchline.sources.tables import read_players
@@ -100,6 +103,46 @@ def test_offers_are_not_shuffled_with_the_clubs(spark, sf0001):
     assert re.search(r"\w+Join\b", plan)[0] == "BroadcastNestedLoopJoin"
 
 
+def signings_by_hand(rows, formations, share):
+    rows = [(*r[:4], r[4] and r[4] * 1000) for r in rows if r[1] and r[2]]
+    found = {}
+    for (formation, slots), club in itertools.product(formations.items(), {r[1] for r in rows}):
+        squad = [r for r in rows if r[1] == club]
+        budget, members = share * sum(r[4] or 0 for r in squad), {r[0] for r in squad}
+        for slot, positions in slots:
+            current = max((r[3] for r in squad if r[2] in positions), default=None)
+            targets = [(-r[3], r[4], r[0]) for r in rows if r[2] in positions and r[0] not in members and r[4] and r[4] <= budget and r[3] > (current or 0)]
+            if targets:
+                overall, price, player = min(targets)
+                found[formation, club, slot] = (current, player, -overall, price)
+    return found
+
+
+@pytest.mark.parametrize("ids", [12, 40, 300])
+def test_signings_equal_all_combinations(spark, ids):
+    # Made-up players. With few ids, most are listed by several clubs, positions and ratings.
+    draw = random.Random(ids)
+    rows = [
+        (draw.randint(1, ids), draw.choice(["A", "B", "C", "D", "E", None]), draw.choice(["ST", "CF", "GK", "CM", None]), draw.randint(60, 66), draw.choice([None, *range(1, 30)]))
+        for _ in range(90)
+    ]
+    rows += rows[:20]
+    names = ("player_id", "club", "position", "overall", "value")
+    players = make_players(spark, [dict(zip(names, r), name="P", potential=90, value=r[4] and f"€{r[4]}K") for r in rows])
+    formations = {"2": [("F", ["ST", "CF"]), ("K", ["GK"])], "3": [("F", ["ST"]), ("M", ["CM", "CF"]), ("L", ["LB"])]}
+    signings = affordable_signings(cleaned_players(players), make_slots(spark, formations), Decimal("0.1")).collect()
+    found = {(r.formation, r.club, r.slot): tuple(r)[3:] for r in signings}
+    assert len(found) == len(signings)
+    assert found and found == signings_by_hand(rows, formations, Decimal("0.1"))
+
+
+def test_signings_shuffle_rows_once_by_club(spark, sf0001):
+    plan = signing_recommendations(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*?), \d+\)", plan)
+    assert len([k for k in keys if re.match(r"club#", k)]) == 1
+    assert not [k for k in keys if re.fullmatch(r"player_id#\w+", k)]
+
+
 def test_vectors_are_stored_once(spark, sf001, monkeypatch):
     stored = []
     for module in (neighbours, ranking):

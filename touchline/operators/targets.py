signing_recommendations: shuffle squads once, and no players

Symptom: at 0.07 GB of input the query wrote 95 MB of shuffle data and read 193 MB.
Evidence: all players were grouped by id to learn their clubs (49 MB, read three times), and squads were shuffled twice, by club and position and then by club (44 MB).
Fix: only the cheapest player of each position and rating is looked up in the clubs, by a small broadcast table. Other offers are sought only for clubs that list this player in another position or rated lower. A squad is summed up in one aggregate by club.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1814 -> 846 s, shuffle 0.95 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.66 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 9412 -> 3887 s, shuffle 5.93 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 3.97 GB, longest task 53 -> 18 s, peak JVM execution memory of a task 336 -> 201 MB; with hot keys, at 1 GB of input CPU 1806 -> 881 s, shuffle 0.88 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.65 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.money import money_euros_exact
 from touchline.operators.lineups import formation_slots, slot_candidates
+from touchline.operators.ranking import materialized
 
 
 def unbeaten_players(cleaned: DataFrame) -> DataFrame:
@@ -35,9 +36,16 @@ def unbeaten_players(cleaned: DataFrame) -> DataFrame:
     return found.select("position", "player_id", "overall", "age", F.col("price").cast("double").alias("price"))
 
 
-def _cheapest(which: Column) -> Column:
-    offer = F.struct("price", "player_id", "clubs")
-    return F.min(F.when(which, offer))
+def _owners(cleaned: DataFrame, offered: DataFrame) -> DataFrame:
+    """``position, overall, owner``: clubs that have the player offered for a position and
+    rating, and may still want somebody like that.
+
+    A club whose own row of the player has this position and no lower rating does not: it
+    signs only players who are better than that."""
+    own = cleaned.select("player_id", F.col("club").alias("owner"), F.col("position").alias("own_position"), F.col("overall").alias("own_overall"))
+    content = F.coalesce((F.col("own_position") == F.col("position")) & (F.col("own_overall") >= F.col("overall")), F.lit(False))
+    found = own.join(F.broadcast(offered), "player_id").groupBy("position", "overall", "owner").agg(F.bool_or(content).alias("content"))
+    return found.where("not content").drop("content")
 
 
 def affordable_signings(cleaned: DataFrame, slots: DataFrame, budget_share: Decimal) -> DataFrame:
@@ -49,28 +57,24 @@ def affordable_signings(cleaned: DataFrame, slots: DataFrame, budget_share: Deci
     club's own best one; then the cheapest, then the smallest id.
 
     Clubs are not compared with players. Of each position and rating, only the cheapest
-    player can be the answer, or for this player's own clubs the cheapest of the others.
-    These few offers are attached to the slots, and each club picks from them.
+    player can be the answer. A club that has this player already takes the cheapest of
+    the others. These few offers are attached to the slots, and each club picks from them.
     """
-    price = money_euros_exact("value")
-    rows = cleaned.select("position", "club", "player_id", "overall", price.alias("price"))
-    offer = F.when(F.col("price") >= 0, F.struct("position", "overall", "price"))
-    for_sale = rows.groupBy("player_id").agg(F.collect_set("club").alias("clubs"), F.collect_set(offer).alias("offers"))
-    for_sale = for_sale.select("player_id", "clubs", F.inline("offers"))
-    first = for_sale.groupBy("position", "overall").agg(_cheapest(F.lit(True)).alias("first"))
+    rows = cleaned.select("position", "club", "player_id", "overall", money_euros_exact("value").alias("price"))
+    for_sale = rows.where("price >= 0")
+    cheapest = F.min(F.struct("price", "player_id"))
+    first = materialized(for_sale.groupBy("position", "overall").agg(cheapest.alias("first")))
+    owners = materialized(_owners(cleaned, first.select("position", "overall", "first.player_id")))
     # One player of each position and rating has few clubs.
-    owners = F.broadcast(first.select("position", "overall", F.explode("first.clubs").alias("owner")))
-    own = for_sale.join(owners, ["position", "overall"])
-    other = own.groupBy("position", "overall", "owner").agg(_cheapest(~F.array_contains("clubs", F.col("owner"))).alias("other")).where("other is not null")
+    squads_of_owners = cleaned.select("player_id", F.col("club").alias("owner")).join(F.broadcast(owners.select("owner").distinct()), "owner", "left_semi")
+    strangers = for_sale.join(F.broadcast(owners), ["position", "overall"]).join(squads_of_owners, ["player_id", "owner"], "left_anti")
+    other = owners.join(strangers.groupBy("position", "overall", "owner").agg(cheapest.alias("other")), ["position", "overall", "owner"], "left")
     others = other.groupBy("position", "overall").agg(F.collect_list(F.struct("owner", "other.price", "other.player_id")).alias("others"))
     offers = first.join(others, ["position", "overall"], "left").select("position", F.struct("overall", "first", "others").alias("offer"))
     wanted = slot_candidates(offers, slots).groupBy("formation", "slot").agg(F.collect_set("position").alias("positions"), F.collect_list("offer").alias("offers"))
 
-    squads = rows.groupBy("club", "position").agg(F.sum("price").alias("worth"), F.max("overall").alias("overall"))
-    worth = F.sum("worth").cast(squads.schema["worth"].dataType)
-    # Few bytes hold many clubs, whose choices take long: keep them on all tasks.
-    tasks = int(cleaned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    squads = squads.repartition(tasks, "club").groupBy("club").agg((worth * F.lit(budget_share)).alias("budget"), F.collect_list(F.struct("position", "overall")).alias("best"))
+    # One shuffle by club: a squad has few different positions and ratings, however large it is.
+    squads = rows.groupBy("club").agg((F.sum("price") * F.lit(budget_share)).alias("budget"), F.collect_set(F.struct("position", "overall")).alias("best"))
     # A formation table has a few dozen slots, so this pairs each club with each of them.
     # The offers are many times larger than a club: no shuffle may follow.
     fitting = F.filter("best", lambda b: F.array_contains("positions", b["position"]))
@@ -78,8 +82,8 @@ def affordable_signings(cleaned: DataFrame, slots: DataFrame, budget_share: Deci
 
     def for_this_club(offer: Column) -> Column:
         """The offer as (rating, price, player), negated so that the least is best."""
-        owned = F.array_contains(offer["first"]["clubs"], F.col("club"))
         other = F.get(F.filter(offer["others"], lambda o: o["owner"] == F.col("club")), F.lit(0))
+        owned = other.isNotNull()
         return F.struct(
             (-offer["overall"]).alias("rank"),
             F.when(owned, other["price"]).otherwise(offer["first"]["price"]).alias("price"),
