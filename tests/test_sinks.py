@@ -2,12 +2,16 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.players import make_players, make_slots
-from touchline.operators.cleaning import lowercase_columns
+from touchline.operators.cleaning import cleaned_players, lowercase_columns
+from touchline.operators.reports import report_lines
+from touchline.plans import reports
 from touchline.plans.loads import relational_rows, wide_column_rows
 from touchline.plans.reports import reports_for
 from touchline.sources.sinks import write_catalog_table, write_wide_column
+from touchline.sources.tables import read_players
 
 
 def _players(spark):
@@ -32,6 +36,41 @@ def test_reports_are_written_one_line_per_partition(spark, scratch):
     assert spark.read.text(out).count() == len(folders)
 
 
+def test_players_are_read_once_before_the_questions(spark, scratch, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        read.add(1)
+        return value
+
+    read_before = []
+    write = reports.write_reports
+    monkeypatch.setattr(reports, "write_reports", lambda *args: read_before.append(read.value) or write(*args))
+    rows = _players(spark).where("club is not null")
+    reports_for(rows.withColumn("value", counted("value")), make_slots(spark), f"{scratch}/reports")
+    assert read_before == [1] and read.value == 1
+
+
+def test_skill_reports_share_one_read(spark, sf0001):
+    lines = report_lines(cleaned_players(read_players(spark, sf0001)), make_slots(spark))
+    plan = lines._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan parquet") == 5
+
+
+@pytest.mark.parametrize("positions", [["GK"], ["ST"], ["GK", "ST"], ["CM"]])
+def test_skill_reports_name_the_skills_of_their_own_position(spark, positions):
+    # Everybody is best at outfield skills, which must not count for goalkeepers.
+    skills = dict(gk_diving=70, gk_kicking=60, gk_reflexes=None, gk_handling=60, finishing=90, volleys=80, curve=80)
+    rows = [dict(player_id=i, name="A", overall=50, potential=50, club="X", position=p, **skills) for i, p in enumerate(positions * 2)]
+    found = {r.report: r.line for r in report_lines(make_players(spark, rows), make_slots(spark)).collect()}
+    expected = {
+        "GK": ("top_goalkeeper_attributes", "Top goalkeeper attributes: gk_diving,gk_handling,gk_kicking"),
+        "ST": ("top_striker_attributes", "Top striker attributes: finishing,curve,volleys"),
+    }
+    assert {k: v for k, v in found.items() if k.endswith("attributes")} == dict(expected[p] for p in positions if p in expected)
+
+
 def test_relational_load_fails_when_table_exists(spark):
     rows = relational_rows(_players(spark))
     assert rows.columns == ["overall", "position", "nationality", "name", "club", "wage", "value", "joined", "age"]

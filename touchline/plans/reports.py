@@ -88,6 +88,9 @@ def reports_for(players: DataFrame, slots: DataFrame, output_dir: str | None = N
         return report_lines(cleaned, slots)
     cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Keep the rows first. The questions run side by side, and on a cluster several of
+        # them would each read and clean the same players before the rows are kept.
+        cleaned.count()
         write_reports(report_lines(cleaned, slots), output_dir, REPORT_NAMES)
     finally:
         cleaned.unpersist()
