@@ -11,7 +11,7 @@ from tests.players import make_players, make_slots
 from touchline.operators import neighbours, ranking
 from touchline.operators.budget_lineup import best_lineup_within_budget, best_within_budget
 from touchline.operators.cleaning import cleaned_players
-from touchline.operators.targets import affordable_signings
+from touchline.operators.targets import affordable_signings, offers_by_slot
 from touchline.plans.scouting import signing_recommendations, similar_players, skill_profiles
 from touchline.schema import SKILLS
 from touchline.sources.tables import read_players
@@ -136,6 +136,23 @@ def test_signings_equal_all_combinations(spark, ids):
     assert found and found == signings_by_hand(rows, formations, Decimal("0.1"))
 
 
+def test_slots_keep_only_offers_that_somebody_may_choose(spark):
+    schema = "position string, offer struct<overall: int, first: struct<price: int, player_id: int>, others: array<int>>"
+    offers = [
+        ("ST", (90, (50, 1), None)),
+        ("CF", (90, (60, 2), None)),  # the same rating
+        ("CF", (88, (50, 3), None)),  # beaten by player 1
+        ("ST", (87, (20, 4), [7])),  # some club must pay more than 20 for this rating
+        ("CF", (86, (30, 5), None)),
+        ("ST", (85, (30, 6), None)),  # beaten by player 5, but not where only ST fits
+        ("ST", (None, (99, 8), None)),
+        ("GK", (50, (99, 9), None)),
+    ]
+    slots = make_slots(spark, {"1": [("F", ["ST", "CF"]), ("S", ["ST"])]})
+    kept = {r.slot: (set(r.positions), {o.first.player_id for o in r.offers}) for r in offers_by_slot(spark.createDataFrame(offers, schema), slots).collect()}
+    assert kept == {"F": ({"ST", "CF"}, {1, 2, 4, 5, 8}), "S": ({"ST"}, {1, 4, 6, 8})}
+
+
 def test_signings_shuffle_rows_once_by_club(spark, sf0001):
     plan = signing_recommendations(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     keys = re.findall(r"Exchange hashpartitioning\(([^)]*?), \d+\)", plan)

signing_recommendations: leave out offers that nobody would choose

Symptom: after the shuffles, the query still took 1034 task seconds a GB, most of them in one stage.
Evidence: in that stage (58 s of 72 s) each club goes through the offers of every rating for every slot, though most cost no less than a better player.
Fix: an offer is dropped from a slot before the clubs see it if a higher rating costs no more there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1814 -> 846 s, shuffle 0.95 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.66 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 9412 -> 3887 s, shuffle 5.93 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 3.97 GB, longest task 53 -> 18 s, peak JVM execution memory of a task 336 -> 201 MB; with hot keys, at 1 GB of input CPU 1806 -> 881 s, shuffle 0.88 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.65 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -48,6 +48,19 @@ def _owners(cleaned: DataFrame, offered: DataFrame) -> DataFrame:
     return found.where("not content").drop("content")
 
 
+def offers_by_slot(offers: DataFrame, slots: DataFrame) -> DataFrame:
+    """``formation, slot, positions, offers``: what each slot can choose from.
+
+    An offer is left out if a higher rating costs no more, as nobody chooses it. Where a
+    club must take another player than the first, that rating may cost it more, so such an
+    offer rules out no other."""
+    higher = Window.partitionBy("formation", "slot").orderBy(F.desc("offer.overall")).rangeBetween(Window.unboundedPreceding, -1)
+    best_deal = F.min(F.when(F.col("offer.others").isNull(), F.col("offer.first.price"))).over(higher)
+    beaten = F.coalesce(F.col("offer.overall").isNotNull() & (best_deal <= F.col("offer.first.price")), F.lit(False))
+    fitting = slot_candidates(offers, slots).withColumn("offer", F.when(~beaten, F.col("offer")))
+    return fitting.groupBy("formation", "slot").agg(F.collect_set("position").alias("positions"), F.collect_list("offer").alias("offers"))
+
+
 def affordable_signings(cleaned: DataFrame, slots: DataFrame, budget_share: Decimal) -> DataFrame:
     """For every formation, club and slot, whom to sign: ``formation, club, slot,
     current_overall, player_id, overall, price``.
@@ -71,7 +84,7 @@ def affordable_signings(cleaned: DataFrame, slots: DataFrame, budget_share: Deci
     other = owners.join(strangers.groupBy("position", "overall", "owner").agg(cheapest.alias("other")), ["position", "overall", "owner"], "left")
     others = other.groupBy("position", "overall").agg(F.collect_list(F.struct("owner", "other.price", "other.player_id")).alias("others"))
     offers = first.join(others, ["position", "overall"], "left").select("position", F.struct("overall", "first", "others").alias("offer"))
-    wanted = slot_candidates(offers, slots).groupBy("formation", "slot").agg(F.collect_set("position").alias("positions"), F.collect_list("offer").alias("offers"))
+    wanted = offers_by_slot(offers, slots)
 
     # One shuffle by club: a squad has few different positions and ratings, however large it is.
     squads = rows.groupBy("club").agg((F.sum("price") * F.lit(budget_share)).alias("budget"), F.collect_set(F.struct("position", "overall")).alias("best"))
